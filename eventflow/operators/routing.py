@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,16 +42,28 @@ def round_robin(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
-def seeded_shuffle(df: DataFrame, n: int, seed: int, unique: str) -> DataFrame:
+def seeded_shuffle(
+    df: DataFrame, n: int, seed: int, unique: str, group_rows: int = 1_000_000
+) -> DataFrame:
     """Even, pseudo-random placement that depends only on a seed and a unique column.
 
-    A seeded hash of ``unique`` is added to each row before the round-robin
-    exchange; the exchange's local sort then orders rows by that hash, so the
-    placement is random-looking, independent of other keys, balanced, and
-    the same on every run and retry with the same seed.
+    Rows get a seeded hash of ``unique``. They are split by that hash into
+    random groups of about ``group_rows`` rows; inside a group, rows are
+    ranked by the hash (a seeded permutation) and dealt round-robin over the
+    ``n`` targets, starting at a seeded offset per group. Every target
+    therefore receives the same number of rows give or take one per group,
+    the placement ignores every other column (no key skew), and it is a
+    pure function of the data and the seed, so task retries and re-runs
+    place each row identically. Adds ``target`` and moves rows there.
     """
-    salted = df.withColumn("_salt", F.xxhash64(F.col(unique), F.lit(seed)))
-    return salted.repartition(n).drop("_salt")
+    total = df.count()
+    groups = max(1, -(-total // group_rows))
+    salt = F.xxhash64(F.col(unique), F.lit(seed))
+    salted = df.withColumn("_salt", salt).withColumn("_group", F.pmod(F.col("_salt"), F.lit(groups)))
+    rank = F.row_number().over(Window.partitionBy("_group").orderBy("_salt", unique))
+    offset = F.pmod(F.xxhash64(F.col("_group"), F.lit(seed)), F.lit(n))
+    dealt = salted.withColumn("target", F.pmod(rank + offset, F.lit(n)).cast("int"))
+    return dealt.drop("_salt", "_group").repartition(n, "target")
 
 
 def partition_ids(df: DataFrame, name: str = "partition_id") -> DataFrame:
