@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators.running import with_running
-from eventflow.operators.scan import DEFAULT_TARGET_ROWS, Measure
+from eventflow.operators.scan import Measure
 
 
 def follow_ups(df: DataFrame, keys: Sequence[str], fire_at: Column, name: str) -> DataFrame:
@@ -28,7 +28,7 @@ def follow_ups(df: DataFrame, keys: Sequence[str], fire_at: Column, name: str) -
 
 def rising_runs(
     df: DataFrame, key: Sequence[str], order: Sequence[str], value: str,
-    target_rows: int = DEFAULT_TARGET_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Mark rises and number the runs of consecutive rises per key.
 
@@ -143,7 +143,7 @@ def rearming_alerts(
 
 def failure_bursts(
     df: DataFrame, key: Sequence[str], order: Sequence[str], t: str, is_fail: Column, max_gap: int,
-    min_len: int, target_rows: int = DEFAULT_TARGET_ROWS,
+    min_len: int, target_rows: int | None = None,
 ) -> DataFrame:
     """Maximal runs of consecutive failures, each within ``max_gap`` of the previous.
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.operators.scan import DEFAULT_TARGET_ROWS, Measure, running, time_bucket
+from eventflow.operators.scan import Measure, running, time_bucket
 
 
 def earliest_per_id(df: DataFrame, key: str, order: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -78,7 +78,7 @@ def latest_control(
     control_value: str,
     data_cols: Sequence[str],
     name: str = "setting",
-    target_rows: int = DEFAULT_TARGET_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Attach to every data row the latest control value at or before it.
 

@@ -15,18 +15,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.operators.scan import DEFAULT_TARGET_ROWS, Measure, running, time_bucket
+from eventflow.operators.scan import Measure, bucket_width, running, target_rows_for, time_bucket
 
 
-def _bucket(df: DataFrame, order: Sequence[str], target_rows: int) -> Column:
+def _bucket(df: DataFrame, order: Sequence[str], target_rows: int | None) -> Column:
     """Bucket over the first order column (a timestamp or an integer)."""
     first = order[0]
     dtype = dict(df.dtypes)[first]
     if dtype.startswith("timestamp"):
         return time_bucket(df, first, target_rows)
-    from eventflow.operators.scan import bucket_width
-
-    width = bucket_width(df, F.col(first), target_rows)
+    width = bucket_width(df, F.col(first), target_rows_for(df, target_rows))
     return F.floor(F.col(first) / F.lit(width)).cast("long")
 
 
@@ -35,7 +33,7 @@ def with_running(
     key: Sequence[str],
     order: Sequence[str],
     measures: Sequence[Measure],
-    target_rows: int = DEFAULT_TARGET_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Add running measures per key in ``order`` (bucketed over ``order[0]``)."""
     return running(df, key, order, _bucket(df, order, target_rows), measures)
@@ -142,7 +140,7 @@ def count_window_sliding(df, key, order, value: str, size: int, slide: int, **kw
 
 def running_top_k(
     df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, k: int = 3,
-    target_rows: int = DEFAULT_TARGET_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """After every row, the key's ``k`` largest values so far, descending, repeats kept.
 

@@ -13,8 +13,9 @@ join combines the two. Only associative combines are allowed (sum, max,
 min, first, last), which is what makes the split exact.
 
 The bucket width is either given or derived from the data so that a bucket
-holds about ``target_rows`` rows on average: hot keys are spread over many
-buckets and no group grows with the table.
+holds about ``target_rows`` rows on average (default 1,000,000, or the
+session setting ``eventflow.scan.targetRows``): hot keys are spread over
+many buckets and no group grows with the table.
 """
 
 from __future__ import annotations
@@ -27,9 +28,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_TARGET_ROWS = 1_000_000
+TARGET_ROWS_CONF = "eventflow.scan.targetRows"
 KINDS = ("sum", "max", "min", "first", "last")
 
 
+def target_rows_for(df: DataFrame, target_rows: int | None) -> int:
+    """Rows per bucket: the argument, else the session setting, else 1,000,000."""
+    if target_rows:
+        return target_rows
+    conf = df.sparkSession.conf.get(TARGET_ROWS_CONF, None)
+    return int(conf) if conf else DEFAULT_TARGET_ROWS
+
+
 @dataclass(frozen=True)
 class Measure:
     """One running value: ``kind`` of ``value`` over the key's rows so far.
@@ -65,17 +75,17 @@ def bucket_width(df: DataFrame, source: Column, target_rows: int) -> int:
 
 
 def time_bucket(
-    df: DataFrame, ts: str, target_rows: int = DEFAULT_TARGET_ROWS, width: int | None = None
+    df: DataFrame, ts: str, target_rows: int | None = None, width: int | None = None
 ) -> Column:
     """Bucket column over a timestamp column (width in microseconds)."""
     source = F.unix_micros(F.col(ts))
     if width is None:
-        width = bucket_width(df, source, target_rows)
+        width = bucket_width(df, source, target_rows_for(df, target_rows))
     return F.floor(source / F.lit(width)).cast("long")
 
 
 def number_bucket(
-    df: DataFrame, col: str, target_rows: int = DEFAULT_TARGET_ROWS, width: int | None = None
+    df: DataFrame, col: str, target_rows: int | None = None, width: int | None = None
 ) -> Column:
     """Bucket column over an integer order column.
 
@@ -83,7 +93,7 @@ def number_bucket(
     bounds every bucket by ``target_rows`` rows, so no statistics are needed.
     """
     if width is None:
-        width = target_rows
+        width = target_rows_for(df, target_rows)
     return F.floor(F.col(col) / F.lit(width)).cast("long")
 
 

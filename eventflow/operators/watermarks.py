@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import floor_to
-from eventflow.operators.scan import DEFAULT_TARGET_ROWS, Measure, running, time_bucket
+from eventflow.operators.scan import Measure, running, time_bucket
 
 
 def max_time_before(
@@ -27,7 +27,7 @@ def max_time_before(
     time: str,
     order: Sequence[str] = ("arrival_ts", "seq"),
     name: str = "max_before",
-    target_rows: int = DEFAULT_TARGET_ROWS,
+    target_rows: int | None = None,
 ) -> DataFrame:
     """Add the largest ``time`` among rows strictly earlier in ``order`` (null for the first)."""
     bucket = time_bucket(df, order[0], target_rows)
@@ -36,7 +36,7 @@ def max_time_before(
 
 def with_watermark_met(
     df: DataFrame, time: str, delay: int, order: Sequence[str] = ("arrival_ts", "seq"),
-    name: str = "watermark", target_rows: int = DEFAULT_TARGET_ROWS,
+    name: str = "watermark", target_rows: int | None = None,
 ) -> DataFrame:
     """Add the watermark each row met on arrival: ``M - delay - 1`` (null for the first row)."""
     out = max_time_before(df, time, order, "_max_before", target_rows)

@@ -15,7 +15,11 @@ from eventflow.operators.counts import approx_distinct_count, count_rows, distin
 from eventflow.operators.scan import Measure, number_bucket, running
 from eventflow.sources.tables import read_table
 
-IS_PV = F.col("behavior") == F.lit("pv")
+
+
+def is_pv():
+    """A page view: behaviour exactly 'pv' (case and white space matter; null is not)."""
+    return F.col("behavior") == F.lit("pv")
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +31,7 @@ PAGE_VIEW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS pv FROM behavior_log W
 
 def page_view_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of page views over the whole log (resent rows count again)."""
-    return count_rows(_log(spark, root).where(IS_PV), "pv")
+    return count_rows(_log(spark, root).where(is_pv()), "pv")
 
 
 PAGE_VIEWS_PER_EVENT_SQL = """
@@ -45,7 +49,7 @@ def page_views_per_event(spark: SparkSession, root: str) -> DataFrame:
     counts of earlier ranges are added from a small per-range summary.
     """
     log = _log(spark, root).select("seq", "behavior")
-    flagged = log.withColumn("_pv", F.when(IS_PV, 1).otherwise(0).cast("long"))
+    flagged = log.withColumn("_pv", F.when(is_pv(), 1).otherwise(0).cast("long"))
     out = running(
         flagged, [], ["seq"], number_bucket(flagged, "seq"), [Measure("pv_so_far", "sum", F.col("_pv"))]
     )
@@ -59,7 +63,7 @@ UNIQUE_VISITORS_SQL = (
 
 def unique_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Exact number of distinct users with a page view."""
-    return distinct_count(_log(spark, root).where(IS_PV), "user_id", name="uv")
+    return distinct_count(_log(spark, root).where(is_pv()), "user_id", name="uv")
 
 
 UNIQUE_VISITORS_RUNNING_SQL = """
@@ -79,7 +83,7 @@ def unique_visitors_running(spark: SparkSession, root: str) -> DataFrame:
     ``seq``, a unique and evenly spread key; the running sum of that flag is
     a prefix scan over seq ranges.
     """
-    views = _log(spark, root).where(IS_PV).select("seq", "user_id")
+    views = _log(spark, root).where(is_pv()).select("seq", "user_id")
     firsts = views.groupBy("user_id").agg(F.min("seq").alias("seq")).select(
         "seq", F.lit(1).cast("long").alias("_first")
     )
@@ -109,7 +113,7 @@ def distinct_behavior_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_unique_visitors_daily(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct page-view visitors per UTC day (HyperLogLog++, rsd 1%)."""
-    views = _log(spark, root).where(IS_PV).withColumn("view_day", utc_day_of_seconds("ts"))
+    views = _log(spark, root).where(is_pv()).withColumn("view_day", utc_day_of_seconds("ts"))
     return approx_distinct_count(views, "user_id", ["view_day"], "uv_estimate")
 
 
@@ -134,7 +138,7 @@ def _hourly(df: DataFrame) -> DataFrame:
 
 def hourly_page_views(spark: SparkSession, root: str) -> DataFrame:
     """Page views per UTC hour of event time, however late they arrived."""
-    views = _hourly(_log(spark, root).where(IS_PV).select("ts"))
+    views = _hourly(_log(spark, root).where(is_pv()).select("ts"))
     return views.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("pv"))
 
 
@@ -147,7 +151,7 @@ FROM (SELECT (ts // 3600) * 3600 AS h, user_id FROM behavior_log WHERE behavior
 
 def hourly_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct page-view visitors per UTC hour of event time."""
-    views = _hourly(_log(spark, root).where(IS_PV).select("ts", "user_id"))
+    views = _hourly(_log(spark, root).where(is_pv()).select("ts", "user_id"))
     return distinct_count(views, "user_id", ["window_start", "window_end"], "uv")
 
 
@@ -173,7 +177,7 @@ def hot_items_sliding_top3(
     rows per window; Spark runs that limit inside each task before the
     shuffle (a window group limit), so long item tails are cut early.
     """
-    views = _log(spark, root).where(IS_PV & F.col("item_id").isNotNull()).select("item_id", "ts")
+    views = _log(spark, root).where(is_pv() & F.col("item_id").isNotNull()).select("item_id", "ts")
     panes = views.groupBy("item_id", floor_to(F.col("ts"), slide).alias("_pane")).agg(
         F.count(F.lit(1)).alias("_c")
     )

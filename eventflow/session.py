@@ -66,3 +66,30 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Jobs that run package code inside tasks (sink writers, stateful
+    processors) call this once; it zips the package and hands it to
+    ``SparkContext.addPyFile``, which copies it to every executor -- the
+    in-job equivalent of ``spark-submit --py-files``.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    marker = sc.applicationId
+    if marker in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="eventflow-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "eventflow"), "zip", os.path.dirname(package_dir), "eventflow"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(marker)
