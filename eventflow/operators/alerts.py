@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.operators.running import with_running
+from eventflow.operators.running import BUCKET, with_bucket, with_running
+from eventflow.operators.walk import ordered_walk, typed_series
 from eventflow.operators.scan import Measure
 
 
@@ -36,6 +37,7 @@ def rising_runs(
     first row is a rise). ``run_no`` counts non-rises so far, so run ``k``
     is its opening non-rise (for ``k > 0``) followed by the rises after it.
     """
+    df = with_bucket(df, order, target_rows)
     prev = with_running(
         df, key, order, [Measure("_prev", "last", F.col(value), exclusive=True)], target_rows
     )
@@ -46,7 +48,7 @@ def rising_runs(
         marked, key, order,
         [Measure("run_no", "sum", F.when(F.col("rise"), 0).otherwise(1).cast("long"))],
         target_rows,
-    )
+    ).drop(BUCKET)
 
 
 def _run_bounds(runs: DataFrame, key: Sequence[str], t: str) -> DataFrame:
@@ -83,62 +85,72 @@ def alert_once_per_run(
 def rearming_alerts(
     runs: DataFrame, key: Sequence[str], order: Sequence[str], t: str, value: str, duration: int
 ) -> DataFrame:
-    """Alerts of a re-arming rise timer, walked per run.
+    """Alerts of a re-arming rise timer, walked run by run in arrival order.
 
     Inside a run every row after the opening non-rise is a rise. A rise with
     no pending deadline sets ``t + duration``; a row arriving after the
-    deadline first fires it (and the next rise re-arms); the non-rise that
+    deadline first fires it (and, being a rise, re-arms); the non-rise that
     closes the run cancels a deadline it does not pass. A deadline left at
-    the end of the input fires. The walk is a small per-run loop in pandas.
+    the end of the input fires. The level reported is the value of the last
+    row at or before the deadline, which is always the row walked just
+    before the alert fired.
     """
     bounds = _run_bounds(runs, key, t).select(*key, "run_no", "close_t")
     rows = runs.join(bounds, on=[*key, "run_no"], how="inner").select(
-        *key, "run_no", *order, F.col(t).alias("_t"), F.col(value).alias("_v"), "rise", "close_t"
+        *key, "run_no", *[c for c in order if c not in key], F.col(t).alias("_t"),
+        F.col(value).alias("_v"), "rise", "close_t",
     )
-    key_schema = ", ".join(f"{c} {d}" for c, d in runs.dtypes if c in key)
-    order_cols = list(order)
+    key_types = dict(runs.dtypes)
+    key_schema = ", ".join(f"{c} {key_types[c]}" for c in key)
+    key_cols = list(key)
 
     # Self-contained so it pickles by value for the Python workers.
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_cols)
-        times = pdf["_t"].tolist()
-        vals = pdf["_v"].tolist()
-        rises = pdf["rise"].tolist()
-        close = pdf["close_t"].iloc[0]
-        close = None if pd.isna(close) else int(close)
+    def walk(batches):
+        out_keys, out_t, out_v = [], [], []
+        current = None
         deadline = None
-        fired = []
-        for tt, rise in zip(times, rises):
-            if deadline is not None and deadline < tt:
-                fired.append(deadline)
-                deadline = None
-            if rise and deadline is None:
-                deadline = int(tt) + duration
-            elif not rise:
-                deadline = None
-        if deadline is not None and (close is None or deadline < close):
-            fired.append(deadline)
-        out_t, out_v = [], []
-        for d in fired:
-            level = None
-            for tt, v in zip(times, vals):
-                if tt <= d:
-                    level = int(v)
-                else:
-                    break
-            out_t.append(d)
-            out_v.append(level)
-        first = pdf.iloc[0]
-        # Typed columns: an empty result with untyped columns fails the Arrow conversion.
-        return pd.DataFrame(
-            {
-                **{c: pd.Series([first[c]] * len(out_t), dtype=pdf[c].dtype) for c in key},
-                "alert_t": pd.Series(out_t, dtype="int64"),
-                "level": pd.Series(out_v, dtype="Int32"),
-            }
-        )
-
-    return rows.groupBy(*key, "run_no").applyInPandas(walk, f"{key_schema}, alert_t bigint, level int")
+        prev_v = None
+        close = None
+
+        def finish():
+            if deadline is not None and (close is None or deadline < close):
+                out_keys.append(current[:-1])
+                out_t.append(deadline)
+                out_v.append(prev_v)
+
+        for pdf in batches:
+            ids = list(zip(*[pdf[c].tolist() for c in key_cols], pdf["run_no"].tolist()))
+            times = pdf["_t"].tolist()
+            vals = pdf["_v"].tolist()
+            rises = pdf["rise"].tolist()
+            closes = pdf["close_t"].tolist()
+            for gid, tt, v, rise, cl in zip(ids, times, vals, rises, closes):
+                if gid != current:
+                    if current is not None:
+                        finish()
+                    current, deadline, prev_v = gid, None, None
+                    close = None if cl is None or cl != cl else int(cl)
+                if deadline is not None and deadline < tt:
+                    out_keys.append(current[:-1])
+                    out_t.append(deadline)
+                    out_v.append(prev_v)
+                    deadline = None
+                if rise and deadline is None:
+                    deadline = int(tt) + duration
+                elif not rise:
+                    deadline = None
+                prev_v = int(v)
+        if current is not None:
+            finish()
+        columns = {c: typed_series([k[i] for k in out_keys], key_types[c]) for i, c in enumerate(key_cols)}
+        columns["alert_t"] = pd.Series(out_t, dtype="int64")
+        columns["level"] = pd.Series(out_v, dtype="Int32")
+        yield pd.DataFrame(columns)
+
+    return ordered_walk(
+        rows, [*key, "run_no"], [c for c in order if c not in key], walk,
+        f"{key_schema}, alert_t bigint, level int",
+    )
 
 
 def failure_bursts(
@@ -150,7 +162,7 @@ def failure_bursts(
     Any non-failure breaks a run. Returns key, ``first_time``, ``last_time``
     and ``fails`` for runs of at least ``min_len`` failures.
     """
-    marked = df.withColumn("_fail", is_fail)
+    marked = with_bucket(df.withColumn("_fail", is_fail), order, target_rows)
     prev = with_running(
         marked, key, order,
         [Measure("_prev", "last", F.struct(F.col(t).alias("t"), F.col("_fail").alias("f")), exclusive=True)],

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators.scan import Measure, bucket_width, running, target_rows_for, time_bucket
+from eventflow.operators.walk import ordered_walk, typed_series
 
 
 def _bucket(df: DataFrame, order: Sequence[str], target_rows: int | None) -> Column:
@@ -28,6 +29,19 @@ def _bucket(df: DataFrame, order: Sequence[str], target_rows: int | None) -> Col
     return F.floor(F.col(first) / F.lit(width)).cast("long")
 
 
+BUCKET = "_scan_bucket"
+
+
+def with_bucket(df: DataFrame, order: Sequence[str], target_rows: int | None = None) -> DataFrame:
+    """Add the scan bucket column once, for several scans over the same order.
+
+    Chained scans (a scan whose input is another scan's output) then share
+    one bucketing and one statistics pass instead of re-deriving it from a
+    recomputed input.
+    """
+    return df.withColumn(BUCKET, _bucket(df, order, target_rows))
+
+
 def with_running(
     df: DataFrame,
     key: Sequence[str],
@@ -35,8 +49,12 @@ def with_running(
     measures: Sequence[Measure],
     target_rows: int | None = None,
 ) -> DataFrame:
-    """Add running measures per key in ``order`` (bucketed over ``order[0]``)."""
-    return running(df, key, order, _bucket(df, order, target_rows), measures)
+    """Add running measures per key in ``order`` (bucketed over ``order[0]``).
+
+    Uses the bucket column added by :func:`with_bucket` when present.
+    """
+    bucket = BUCKET if BUCKET in df.columns else _bucket(df, order, target_rows)
+    return running(df, key, order, bucket, measures)
 
 
 def running_sum(df, key, order, value: str, name: str, **kw) -> DataFrame:
@@ -144,51 +162,70 @@ def running_top_k(
 ) -> DataFrame:
     """After every row, the key's ``k`` largest values so far, descending, repeats kept.
 
-    Three steps, each bounded: the top-k of every (key, bucket); a per-key
-    fold over those small lists giving the top-k carried into each bucket;
-    and a per-(key, bucket) pandas pass that walks the bucket's rows in
-    order holding only ``k`` values. Returns key, ``seq`` and ``top<k>``.
+    Three steps, each bounded: the top-k of every (key, bucket); an ordered
+    walk over those small lists giving the top-k carried into each bucket;
+    and an ordered walk over each (key, bucket)'s rows holding only ``k``
+    values. Returns key, ``seq`` and ``top<k>``.
     """
+    if "seq" not in order:
+        raise ValueError("order must include seq")
     key = list(key)
     name = f"top{k}"
     bucket = _bucket(df, order, target_rows)
     rows = df.withColumn("_bucket", bucket).select(*key, "_bucket", *order, F.col(value).alias("_v"))
-    if "seq" not in order:
-        raise ValueError("order must include seq")
     summary = rows.groupBy(*key, "_bucket").agg(
         F.slice(F.sort_array(F.collect_list("_v"), asc=False), 1, k).alias("_top")
     )
-
-    # The functions shipped to Python workers use only their arguments and
-    # pandas, so they pickle by value and need no package on the workers.
-    def carry_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_bucket")
-        held: list[int] = []
-        carried = []
-        for top in pdf["_top"]:
-            carried.append(list(held))
-            held = sorted(held + [int(v) for v in top], reverse=True)[:k]
-        return pdf.assign(_carry=carried)[[*key, "_bucket", "_carry"]]
-
-    key_schema = ", ".join(f"{c} {t}" for c, t in rows.dtypes if c in key)
-    carry = summary.groupBy(*key).applyInPandas(
-        carry_fold, f"{key_schema}, _bucket bigint, _carry array<int>"
+    types = dict(rows.dtypes)
+    key_schema = ", ".join(f"{c} {types[c]}" for c in key)
+
+    # The walkers are self-contained so they pickle by value for the workers.
+    def carry_walk(batches):
+        out = {c: [] for c in key}
+        buckets, carried = [], []
+        current, held = None, []
+        for pdf in batches:
+            keys = list(zip(*[pdf[c].tolist() for c in key]))
+            for kv, b, top in zip(keys, pdf["_bucket"].tolist(), pdf["_top"].tolist()):
+                if kv != current:
+                    current, held = kv, []
+                for i, c in enumerate(key):
+                    out[c].append(kv[i])
+                buckets.append(b)
+                carried.append(list(held))
+                held = sorted(held + [int(v) for v in top], reverse=True)[:k]
+        cols = {c: typed_series(out[c], types[c]) for c in key}
+        cols["_bucket"] = typed_series(buckets, "bigint")
+        cols["_carry"] = pd.Series(carried, dtype="object")
+        yield pd.DataFrame(cols)
+
+    carry = ordered_walk(
+        summary, key, ["_bucket"], carry_walk, f"{key_schema}, _bucket bigint, _carry array<int>"
     )
     seeded = rows.join(carry, on=[*key, "_bucket"], how="inner")
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order))
-        held = [int(v) for v in pdf["_carry"].iloc[0]]
-        out = []
-        for v in pdf["_v"]:
-            if len(held) < k or v > held[-1]:
-                held = sorted(held + [int(v)], reverse=True)[:k]
-            out.append(list(held))
-        return pd.DataFrame({**{c: pdf[c].values for c in key}, "seq": pdf["seq"].values, name: out})
-
-    return seeded.groupBy(*key, "_bucket").applyInPandas(
-        walk, f"{key_schema}, seq bigint, {name} array<int>"
-    )
+    rest = [c for c in order if c not in key]
+
+    def row_walk(batches):
+        out = {c: [] for c in key}
+        seqs, tops = [], []
+        current, held = None, []
+        for pdf in batches:
+            keys = list(zip(*[pdf[c].tolist() for c in [*key, "_bucket"]]))
+            for kv, carry_in, s, v in zip(keys, pdf["_carry"].tolist(), pdf["seq"].tolist(), pdf["_v"].tolist()):
+                if kv != current:
+                    current, held = kv, [int(x) for x in carry_in]
+                if len(held) < k or v > held[-1]:
+                    held = sorted(held + [int(v)], reverse=True)[:k]
+                for i, c in enumerate(key):
+                    out[c].append(kv[i])
+                seqs.append(s)
+                tops.append(list(held))
+        cols = {c: typed_series(out[c], types[c]) for c in key}
+        cols["seq"] = typed_series(seqs, "bigint")
+        cols[name] = pd.Series(tops, dtype="object")
+        yield pd.DataFrame(cols)
+
+    return ordered_walk(seeded, [*key, "_bucket"], rest, row_walk, f"{key_schema}, seq bigint, {name} array<int>")
 
 
 def first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str], fields: Sequence[str]) -> DataFrame:

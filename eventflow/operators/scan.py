@@ -148,17 +148,20 @@ def running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | str,
     measures: Sequence[Measure],
 ) -> DataFrame:
     """Add one column per measure holding its running value in ``order`` per key.
 
-    ``bucket`` must be non-decreasing in ``order`` within a key (see
-    :func:`time_bucket` and :func:`number_bucket`); ``order`` must be a total
-    order within a key (end it with a unique column).
+    ``bucket`` (a column or the name of one) must be non-decreasing in
+    ``order`` within a key (see :func:`time_bucket` and
+    :func:`number_bucket`); ``order`` must be a total order within a key
+    (end it with a unique column).
     """
     keys = list(keys)
     part = keys + ["_bucket"]
+    if isinstance(bucket, str):
+        bucket = F.col(bucket)
     base = df.withColumn("_bucket", bucket).select(
         "*", *[m.value.alias(f"_v_{m.name}") for m in measures]
     )
@@ -191,7 +194,7 @@ def running(
     )
     joined = within.join(carry, on=part, how="inner")
     out = joined.select(
-        *[c for c in df.columns],
+        *[c for c in df.columns if c != "_bucket"],
         *[
             _combine(m.kind, F.col(f"_c_{m.name}"), F.col(f"_w_{m.name}")).alias(m.name)
             for m in measures

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import alerts as A
+from eventflow.session import materialize
 from eventflow.sources.tables import read_table
 
 ARRIVAL = ["arrival_ts", "seq"]
@@ -60,7 +61,8 @@ def _runs(spark: SparkSession, root: str) -> DataFrame:
     rows = _readings(spark, root).where(F.col("vc").isNotNull()).select(
         "id", "seq", "arrival_ts", "vc", F.unix_micros("arrival_ts").alias("t")
     )
-    return A.rising_runs(rows, KEY, ARRIVAL, "vc")
+    # The runs feed three branches (run bounds, closers, rows); compute them once.
+    return materialize(A.rising_runs(rows, KEY, ARRIVAL, "vc"))
 
 
 def rising_level_alerts(spark: SparkSession, root: str, duration_s: int = 5) -> DataFrame:

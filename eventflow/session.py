@@ -93,3 +93,14 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(marker)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    it is computed a single time, and its lineage is cut, so a lost
+    executor costs a re-read of the checkpoint rather than a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
