@@ -7,7 +7,6 @@ malformed file fails fast instead of silently changing types.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,5 +89,13 @@ def from_rows(
     return spark.createDataFrame(list(rows), schema)
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(path)
+def stream_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded stream of text lines from files dropped into ``folder``: one ``value`` per line.
+
+    A replayable stand-in for a socket: files are remembered in the
+    checkpoint, so a restarted query neither skips nor re-reads a line.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder)
