@@ -88,3 +88,61 @@ def test_fan_out_consumers_agree(spark):
     table = out.where(F.col("consumer") == "table").select("seq")
     assert topic.count() == table.count() == 1500
     assert topic.exceptAll(table).count() == 0
+
+
+def _arrival_parts(src_root, parts=3):
+    """A fresh folder with the readings split, in arrival order, into several files."""
+    table = pq.read_table(os.path.join(src_root, "sensor_readings.parquet")).sort_by(
+        [("arrival_ts", "ascending"), ("seq", "ascending")]
+    )
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    step = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"sensor_readings-{i}.parquet"))
+    return folder
+
+
+def _drain(df, work, mode="append"):
+    query = (
+        df.writeStream.outputMode(mode).format("parquet")
+        .option("path", os.path.join(work, "out")).option("checkpointLocation", os.path.join(work, "ck"))
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination(300)
+    assert query.exception() is None
+
+
+def test_keyed_running_state_matches_batch(spark):
+    from eventflow.plans import sensors as batch
+    from eventflow.session import ship_package
+    from eventflow.sources.tables import stream_table
+    from eventflow.streaming import keyed
+
+    ship_package(spark)
+    src = data_root("odd")
+    folder = _arrival_parts(src)
+    work = tempfile.mkdtemp(prefix="keyed-")
+    _drain(keyed.running_levels(stream_table(spark, folder, "sensor_readings", 1)), work)
+    got = spark.read.parquet(os.path.join(work, "out"))
+    assert got.select("seq", "id", "ts", "running_sum").exceptAll(batch.running_level_sum(spark, src)).count() == 0
+    assert got.select("seq", "id", "top3").exceptAll(batch.running_top3_levels(spark, src)).count() == 0
+    jumps = got.where(F.abs(F.col("vc") - F.col("prev_vc")) > 10).select("seq", "id", "prev_vc", "vc")
+    assert jumps.exceptAll(batch.level_jump_alerts(spark, src)).count() == 0
+    assert got.count() == batch.running_level_sum(spark, src).count()
+
+
+def test_keyed_first_per_level_matches_batch(spark):
+    from eventflow.plans import sensors as batch
+    from eventflow.session import ship_package
+    from eventflow.sources.tables import stream_table
+    from eventflow.streaming import keyed
+
+    ship_package(spark)
+    src = data_root("sf0.001")
+    folder = _arrival_parts(src)
+    work = tempfile.mkdtemp(prefix="first-")
+    _drain(keyed.first_per_level(stream_table(spark, folder, "sensor_readings", 1)), work)
+    got = spark.read.parquet(os.path.join(work, "out"))
+    expected = batch.first_reading_per_level(spark, src)
+    assert got.count() == expected.count()
+    assert got.select(*expected.columns).exceptAll(expected).count() == 0
