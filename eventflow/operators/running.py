@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.scan import Measure, bucket_width, running, target_rows_for, time_bucket
@@ -173,7 +173,13 @@ def running_top_k(
     name = f"top{k}"
     bucket = _bucket(df, order, target_rows)
     rows = df.withColumn("_bucket", bucket).select(*key, "_bucket", *order, F.col(value).alias("_v"))
-    summary = rows.groupBy(*key, "_bucket").agg(
+    # Top k of each (key, bucket): a ranked filter that Spark applies inside
+    # each task before the shuffle (window group limit), so at most k values
+    # per group are ever collected.
+    ranked = rows.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*key, "_bucket").orderBy(F.col("_v").desc()))
+    ).where(F.col("_r") <= k)
+    summary = ranked.groupBy(*key, "_bucket").agg(
         F.slice(F.sort_array(F.collect_list("_v"), asc=False), 1, k).alias("_top")
     )
     types = dict(rows.dtypes)
