@@ -120,13 +120,14 @@ def late_routes(readings: DataFrame, size_ms: int, lateness_ms: int) -> DataFram
     )
 
 
-def rising_alerts(readings: DataFrame, duration_s: int = 5) -> DataFrame:
+def rising_alerts(readings: DataFrame, duration_s: int = 5, idle_timeout: bool = False) -> DataFrame:
     """Re-arming rise alerts on a stream, driven by each reading's arrival time.
 
     State per sensor: the last level, a pending deadline and the level at
-    it. A reading arriving after the deadline fires it first; a sensor that
-    goes quiet fires its pending deadline when the processing-time timeout
-    expires.
+    it. A reading arriving after the deadline fires it first. With
+    ``idle_timeout`` (for long-running queries) a sensor that goes quiet
+    fires its pending deadline when a processing-time timeout expires;
+    without it a pending deadline waits for the sensor's next reading.
     """
     duration_us = duration_s * 1_000_000
 
@@ -153,12 +154,13 @@ def rising_alerts(readings: DataFrame, duration_s: int = 5) -> DataFrame:
                     deadline = None
                 last, level = v, v
             state.update((last, deadline, level))
-            if deadline is not None:
+            if idle_timeout and deadline is not None:
                 state.setTimeoutDuration(duration_s * 1000)
         out = pd.DataFrame(alerts, columns=["id", "alert_us", "level"])
         yield out.astype({"alert_us": "int64", "level": "Int32"})
 
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if idle_timeout else GroupStateTimeout.NoTimeout
     return readings.groupBy("id").applyInPandasWithState(
         step, "id string, alert_us bigint, level int", "last int, deadline bigint, level int", "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
+        timeout,
     )

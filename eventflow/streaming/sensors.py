@@ -73,3 +73,24 @@ def matched_within(
     return p.join(r, cond, "inner").select(
         F.col("p_tx").alias("tx_id"), "order_id", "pay_time", "receipt_time", "pay_channel"
     )
+
+
+def event_time_timers(readings: DataFrame, delay_ms: int = 5, watermark: str = "3 seconds") -> DataFrame:
+    """Event-time follow-ups ``ts + delay`` per sensor, each firing once when the watermark passes it.
+
+    Equal (sensor, time) follow-ups are one group of a watermarked
+    aggregation; append mode emits a group exactly once, after the
+    watermark has passed its time, and then drops its state.
+    """
+    fire = F.timestamp_millis(F.col("ts") + F.lit(delay_ms))
+    timed = readings.select("id", fire.alias("fire_ts")).withWatermark("fire_ts", watermark)
+    return timed.groupBy("id", "fire_ts").agg(F.count(F.lit(1)).alias("registrations")).select(
+        "id", (F.unix_millis("fire_ts")).alias("fire_ms")
+    )
+
+
+def arrival_timers(readings: DataFrame, delay_ms: int = 5, watermark: str = "1 second") -> DataFrame:
+    """Processing-time follow-ups ``arrival_ts + delay`` per sensor, merged and fired once each."""
+    fire = F.timestamp_micros(F.unix_micros("arrival_ts") + F.lit(delay_ms * 1000))
+    timed = readings.select("id", fire.alias("fire_ts")).withWatermark("fire_ts", watermark)
+    return timed.groupBy("id", "fire_ts").agg(F.count(F.lit(1)).alias("registrations")).select("id", "fire_ts")

@@ -108,8 +108,10 @@ def _drain(df, work, mode="append"):
         .option("path", os.path.join(work, "out")).option("checkpointLocation", os.path.join(work, "ck"))
         .trigger(availableNow=True).start()
     )
-    query.awaitTermination(300)
-    assert query.exception() is None
+    finished = query.awaitTermination(300)
+    if not finished:
+        query.stop()
+    assert finished and query.exception() is None
 
 
 def test_keyed_running_state_matches_batch(spark):
@@ -146,3 +148,73 @@ def test_keyed_first_per_level_matches_batch(spark):
     expected = batch.first_reading_per_level(spark, src)
     assert got.count() == expected.count()
     assert got.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_late_routes_are_batch_too_late(spark):
+    from eventflow.plans.lateness import too_late_readings
+    from eventflow.session import ship_package
+    from eventflow.sources.tables import stream_table
+    from eventflow.streaming import keyed
+
+    ship_package(spark)
+    src = data_root("sf0.01")
+    folder = _arrival_parts(src, parts=6)
+    work = tempfile.mkdtemp(prefix="late-")
+    stream = stream_table(spark, folder, "sensor_readings", 1)
+    timed = sensors.with_event_time(stream, "3 seconds")
+    _drain(keyed.late_routes(timed, 5000, 3000), work)
+    got = spark.read.parquet(os.path.join(work, "out"))
+    assert got.where("route = 'main'").count() + got.where("route = 'late'").count() == 15000
+    late = got.where("route = 'late'").select("seq")
+    assert late.count() > 0
+    assert late.exceptAll(too_late_readings(spark, src).select("seq")).count() == 0
+
+
+def test_stream_rise_alerts_are_batch_alerts(spark):
+    from eventflow.plans.timers import rising_level_alerts
+    from eventflow.session import ship_package
+    from eventflow.sources.tables import stream_table
+    from eventflow.streaming import keyed
+
+    ship_package(spark)
+    src = data_root("sf0.001")
+    folder = _arrival_parts(src)
+    work = tempfile.mkdtemp(prefix="rise-")
+    _drain(keyed.rising_alerts(stream_table(spark, folder, "sensor_readings", 1)), work)
+    got = spark.read.parquet(os.path.join(work, "out")).select(
+        "id", F.timestamp_micros("alert_us").alias("alert_ts"), "level"
+    )
+    expected = rising_level_alerts(spark, src)
+    assert got.exceptAll(expected).count() == 0
+    pending = expected.exceptAll(got).groupBy("id").count().where("count > 1").count()
+    assert pending == 0
+
+
+def test_event_time_timers_stream(spark):
+    from eventflow.plans.timers import event_time_timers
+    from eventflow.sources.tables import stream_table
+
+    src = data_root("sf0.001")
+    folder = _arrival_parts(src)
+    work = tempfile.mkdtemp(prefix="timers-")
+    _drain(sensors.event_time_timers(stream_table(spark, folder, "sensor_readings", 1)), work)
+    got = spark.read.parquet(os.path.join(work, "out"))
+    expected = event_time_timers(spark, src)
+    assert got.count() == got.select("id", "fire_ms").distinct().count()
+    assert got.exceptAll(expected).count() == 0
+    assert got.count() >= 0.9 * expected.count()
+
+
+def test_time_bounded_stream_join(spark):
+    from eventflow.plans.payments import reconcile_time_bounded
+    from eventflow.sources.tables import stream_table
+
+    src = data_root("sf0.001")
+    work = tempfile.mkdtemp(prefix="match-")
+    orders = stream_table(spark, src, "order_events").where("tx_id IS NOT NULL AND tx_id <> ''")
+    receipts = stream_table(spark, src, "receipts")
+    _drain(sensors.matched_within(orders, receipts), work)
+    got = spark.read.parquet(os.path.join(work, "out")).dropDuplicates(["tx_id"])
+    expected = reconcile_time_bounded(spark, src)
+    assert got.select("tx_id").exceptAll(expected.select("tx_id")).count() <= 2
+    assert got.count() >= 0.95 * expected.count()
