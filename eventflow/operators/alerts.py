@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.operators.running import BUCKET, with_bucket, with_running
+from eventflow.operators.running import with_bucket, with_running
+from eventflow.operators.scan import BUCKET
 from eventflow.operators.walk import ordered_walk, typed_series
 from eventflow.operators.scan import Measure
 

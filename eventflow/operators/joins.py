@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.operators.scan import Measure, running, time_bucket
+from eventflow.operators.scan import BUCKET, Measure, running, with_order_bucket
 
 
 def earliest_per_id(df: DataFrame, key: str, order: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -97,9 +97,8 @@ def latest_control(
         F.col(control_value).cast("string").alias("_ctl"),
         *[F.lit(None).cast(t).alias(n) for n, t in data.select(*data_cols).dtypes],
     )
-    merged = d.unionByName(c)
-    bucket = time_bucket(merged, "_t", target_rows)
-    out = running(merged, [], ["_t", "_rank", "_seq"], bucket, [Measure(name, "last", F.col("_ctl"))])
+    merged = with_order_bucket(d.unionByName(c), "_t", target_rows)
+    out = running(merged, [], ["_t", "_rank", "_seq"], BUCKET, [Measure(name, "last", F.col("_ctl"))])
     return out.where(F.col("_rank") == 1).select(*data_cols, name)
 
 

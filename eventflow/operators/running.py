@@ -15,31 +15,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.scan import Measure, bucket_width, running, target_rows_for, time_bucket
+from eventflow.operators.scan import BUCKET, Measure, running, with_order_bucket
 from eventflow.operators.walk import ordered_walk, typed_series
 
 
-def _bucket(df: DataFrame, order: Sequence[str], target_rows: int | None) -> Column:
-    """Bucket over the first order column (a timestamp or an integer)."""
-    first = order[0]
-    dtype = dict(df.dtypes)[first]
-    if dtype.startswith("timestamp"):
-        return time_bucket(df, first, target_rows)
-    width = bucket_width(df, F.col(first), target_rows_for(df, target_rows))
-    return F.floor(F.col(first) / F.lit(width)).cast("long")
-
-
-BUCKET = "_scan_bucket"
-
-
 def with_bucket(df: DataFrame, order: Sequence[str], target_rows: int | None = None) -> DataFrame:
     """Add the scan bucket column once, for several scans over the same order.
 
-    Chained scans (a scan whose input is another scan's output) then share
-    one bucketing and one statistics pass instead of re-deriving it from a
-    recomputed input.
+    Buckets are quantile ranges of ``order[0]``. Chained scans (a scan whose
+    input is another scan's output) then share one bucketing instead of
+    re-deriving it from a recomputed input.
     """
-    return df.withColumn(BUCKET, _bucket(df, order, target_rows))
+    return with_order_bucket(df, order[0], target_rows)
 
 
 def with_running(
@@ -53,8 +40,9 @@ def with_running(
 
     Uses the bucket column added by :func:`with_bucket` when present.
     """
-    bucket = BUCKET if BUCKET in df.columns else _bucket(df, order, target_rows)
-    return running(df, key, order, bucket, measures)
+    if BUCKET in df.columns:
+        return running(df, key, order, BUCKET, measures)
+    return running(with_bucket(df, order, target_rows), key, order, BUCKET, measures).drop(BUCKET)
 
 
 def running_sum(df, key, order, value: str, name: str, **kw) -> DataFrame:
@@ -171,8 +159,9 @@ def running_top_k(
         raise ValueError("order must include seq")
     key = list(key)
     name = f"top{k}"
-    bucket = _bucket(df, order, target_rows)
-    rows = df.withColumn("_bucket", bucket).select(*key, "_bucket", *order, F.col(value).alias("_v"))
+    rows = with_bucket(df, order, target_rows).select(
+        *key, F.col(BUCKET).alias("_bucket"), *order, F.col(value).alias("_v")
+    )
     # Top k of each (key, bucket): a ranked filter that Spark applies inside
     # each task before the shuffle (window group limit), so at most k values
     # per group are ever collected.

@@ -12,10 +12,13 @@ window over buckets, the value carried in from all earlier buckets; one
 join combines the two. Only associative combines are allowed (sum, max,
 min, first, last), which is what makes the split exact.
 
-The bucket width is either given or derived from the data so that a bucket
-holds about ``target_rows`` rows on average (default 1,000,000, or the
-session setting ``eventflow.scan.targetRows``): hot keys are spread over
-many buckets and no group grows with the table.
+Buckets are ranges of the order column with about ``target_rows`` rows each
+(default 1,000,000, or the session setting ``eventflow.scan.targetRows``):
+their bounds are approximate quantiles of the order column, so bursts of
+arrivals get narrow buckets and quiet periods wide ones, hot keys are
+spread over many buckets, and no group grows with the table. For a unique
+integer order (an arrival ``seq``) fixed-width ranges already bound every
+bucket, and no statistics are needed.
 """
 
 from __future__ import annotations
@@ -24,11 +27,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_TARGET_ROWS = 1_000_000
 TARGET_ROWS_CONF = "eventflow.scan.targetRows"
+BUCKET = "_scan_bucket"
 KINDS = ("sum", "max", "min", "first", "last")
 
 
@@ -74,10 +79,38 @@ def bucket_width(df: DataFrame, source: Column, target_rows: int) -> int:
     return max(1, math.ceil(span * target_rows / int(row["n"])))
 
 
+def with_order_bucket(df: DataFrame, column: str, target_rows: int | None = None) -> DataFrame:
+    """Add ``_scan_bucket``: ranges of ``column`` holding about ``target_rows`` rows each.
+
+    ``column`` is a timestamp or a number. One count decides how many
+    buckets are needed; with more than one, approximate quantiles of the
+    column give the bounds (a single pass with a fixed-size sketch per
+    task, returning one number per bucket to the driver) and Spark's
+    ``Bucketizer`` assigns each row by binary search over them.
+    """
+    target = target_rows_for(df, target_rows)
+    dtype = dict(df.dtypes)[column]
+    value = F.unix_micros(F.col(column)) if dtype.startswith("timestamp") else F.col(column)
+    staged = df.withColumn("_order_value", value.cast("double"))
+    rows = staged.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    pieces = math.ceil(rows / target) if rows else 1
+    if pieces <= 1:
+        return staged.drop("_order_value").withColumn(BUCKET, F.lit(0).cast("long"))
+    probabilities = [i / pieces for i in range(1, pieces)]
+    cuts = staged.approxQuantile("_order_value", probabilities, min(0.01, 1.0 / (4 * pieces)))
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    bucketed = Bucketizer(
+        splits=splits, inputCol="_order_value", outputCol="_order_bucket", handleInvalid="keep"
+    ).transform(staged)
+    return bucketed.withColumn(BUCKET, F.col("_order_bucket").cast("long")).drop(
+        "_order_value", "_order_bucket"
+    )
+
+
 def time_bucket(
     df: DataFrame, ts: str, target_rows: int | None = None, width: int | None = None
 ) -> Column:
-    """Bucket column over a timestamp column (width in microseconds)."""
+    """Fixed-width bucket column over a timestamp column (width in microseconds)."""
     source = F.unix_micros(F.col(ts))
     if width is None:
         width = bucket_width(df, source, target_rows_for(df, target_rows))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import floor_to
-from eventflow.operators.scan import Measure, running, time_bucket
+from eventflow.operators.scan import BUCKET, Measure, running, with_order_bucket
 
 
 def max_time_before(
@@ -30,8 +30,10 @@ def max_time_before(
     target_rows: int | None = None,
 ) -> DataFrame:
     """Add the largest ``time`` among rows strictly earlier in ``order`` (null for the first)."""
-    bucket = time_bucket(df, order[0], target_rows)
-    return running(df, [], list(order), bucket, [Measure(name, "max", F.col(time), exclusive=True)])
+    bucketed = with_order_bucket(df, order[0], target_rows)
+    return running(
+        bucketed, [], list(order), BUCKET, [Measure(name, "max", F.col(time), exclusive=True)]
+    ).drop(BUCKET)
 
 
 def with_watermark_met(
