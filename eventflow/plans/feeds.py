@@ -76,10 +76,14 @@ def adclick_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, root: str, topic: str, rows_path: str, quarantine_path: str) -> None:
-    """Write one topic's typed rows and its quarantine as Parquet tables (overwrite)."""
+    """Write one topic's typed rows and its quarantine as new Parquet tables.
+
+    The raw feed is parsed once (persisted) for both writes; existing
+    folders are never replaced (the write fails instead).
+    """
     parsed = FD.parse(read_table(spark, root, "raw_lines"), FD.FORMATS[topic]).persist()
     try:
-        FD.valid_rows(parsed, FD.FORMATS[topic]).write.mode("overwrite").parquet(rows_path)
-        FD.quarantine_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
+        FD.valid_rows(parsed, FD.FORMATS[topic]).write.mode("error").parquet(rows_path)
+        FD.quarantine_rows(parsed).write.mode("error").parquet(quarantine_path)
     finally:
         parsed.unpersist()

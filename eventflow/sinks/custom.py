@@ -4,21 +4,25 @@ The caller provides a *connection factory*: called once per task with the
 (partition id, batch id), it returns an object with ``insert(row)`` and
 ``close()``. The writer opens it once per task, inserts each row, and closes
 it in a ``finally`` block so a failing task still releases its connection.
-Connections decide what a batch id means for idempotence; the file
-connection below owns one output file per (batch, partition) and publishes
-it with an atomic rename, so a retried task replaces its own earlier file.
+Connections decide what a batch id means for idempotence. The file
+connection below writes each task attempt to its own file, named by
+(batch, partition, attempt), made visible by an atomic rename once
+complete; its reader keeps one attempt per (batch, partition), so a retried
+task or batch is read once and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import time
 import uuid
 from urllib.parse import urlparse
 from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_with(df: DataFrame, connect: Callable[[int, int], Any], batch_id: int) -> None:
@@ -47,13 +51,15 @@ def local_path(folder: str) -> str:
 
 
 class FileConnection:
-    """A JSON-lines file per (batch, partition), made visible by atomic rename."""
+    """A JSON-lines file per (batch, partition, attempt), made visible by atomic rename."""
 
     def __init__(self, folder: str, partition_id: int, batch_id: int):
         folder = local_path(folder)
         os.makedirs(folder, exist_ok=True)
-        self.final = os.path.join(folder, f"batch-{batch_id:08d}-part-{partition_id:05d}.jsonl")
-        self.temp = f"{self.final}.{uuid.uuid4().hex}.tmp"
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        name = f"batch-{batch_id:08d}-part-{partition_id:05d}-attempt-{attempt}.jsonl"
+        self.final = os.path.join(folder, name)
+        self.temp = os.path.join(folder, f".{name}.tmp")
         self.handle = open(self.temp, "w", encoding="utf-8")
 
     def insert(self, row: dict) -> None:
@@ -61,7 +67,7 @@ class FileConnection:
 
     def close(self) -> None:
         self.handle.close()
-        os.replace(self.temp, self.final)
+        os.rename(self.temp, self.final)
 
 
 def file_connector(folder: str) -> Callable[[int, int], FileConnection]:
@@ -69,8 +75,16 @@ def file_connector(folder: str) -> Callable[[int, int], FileConnection]:
 
 
 def read_files(spark, folder: str, schema: str) -> DataFrame:
-    """Read back what file connections wrote."""
-    return spark.read.schema(schema).json(os.path.join(folder, "*.jsonl"))
+    """Read back what file connections wrote, one attempt per (batch, partition)."""
+    rows = spark.read.schema(schema).json(os.path.join(folder, "batch-*.jsonl"))
+    name = F.input_file_name()
+    tagged = rows.select(
+        "*",
+        F.regexp_extract(name, r"batch-(\d+)-part-(\d+)-attempt-", 0).alias("_task"),
+        F.regexp_extract(name, r"attempt-([0-9a-f-]+)\.jsonl", 1).alias("_attempt"),
+    )
+    newest = tagged.groupBy("_task").agg(F.max("_attempt").alias("_attempt"))
+    return tagged.join(newest, ["_task", "_attempt"], "left_semi").drop("_task", "_attempt")
 
 
 class ForeachConnection:

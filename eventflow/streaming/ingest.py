@@ -2,16 +2,18 @@
 
 The feed is read as a stream from its earliest offsets with a fixed
 schema. Each micro-batch is parsed once (persisted), then its valid rows
-and its malformed lines are written to ``batch_id=<id>`` folders of the two
-tables with overwrite. Progress is committed to the checkpoint only after
-both writes, and a replayed batch rewrites the same folders, so after any
-number of restarts every message is in exactly one table, once.
+and its malformed lines are written as new attempt folders of the batch in
+the two tables (:mod:`eventflow.sinks.files`). Progress is committed to the
+checkpoint only after both writes, and readers keep one attempt per batch,
+so after any number of restarts every message is in exactly one table,
+once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventflow.sinks import files
 from eventflow.sources import feed as FD
 from eventflow.sources.tables import stream_table
 from eventflow.streaming.runner import run_available
@@ -47,10 +49,8 @@ def write_split(fmt: FD.FeedFormat, rows_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = FD.parse(batch, fmt).persist()
         try:
-            FD.valid_rows(parsed, fmt).write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}")
-            FD.quarantine_rows(parsed).write.mode("overwrite").parquet(
-                f"{quarantine_path}/batch_id={batch_id}"
-            )
+            files.write_batch(FD.valid_rows(parsed, fmt), rows_path, batch_id)
+            files.write_batch(FD.quarantine_rows(parsed), quarantine_path, batch_id)
         finally:
             parsed.unpersist()
 
@@ -68,5 +68,5 @@ def run_feed_ingest(
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """An ingest table without its batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+    """An ingest table (each batch once) without its batch column."""
+    return files.read_batches(spark, path).drop("batch_id")
