@@ -94,3 +94,27 @@ def arrival_timers(readings: DataFrame, delay_ms: int = 5, watermark: str = "1 s
     fire = F.timestamp_micros(F.unix_micros("arrival_ts") + F.lit(delay_ms * 1000))
     timed = readings.select("id", fire.alias("fire_ts")).withWatermark("fire_ts", watermark)
     return timed.groupBy("id", "fire_ts").agg(F.count(F.lit(1)).alias("registrations")).select("id", "fire_ts")
+
+
+def sliding_window_counts(
+    readings: DataFrame, size: str = "6 seconds", slide: str = "3 seconds", delay: str = "3 seconds"
+) -> DataFrame:
+    """Readings per sensor in sliding event-time windows, each emitted once when closed."""
+    timed = with_event_time(readings, delay)
+    win = F.window("event_ts", size, slide)
+    return timed.groupBy("id", win.alias("w")).agg(F.count(F.lit(1)).alias("n")).select(
+        "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"
+    )
+
+
+def session_counts(readings: DataFrame, gap: str = "3 seconds", delay: str = "3 seconds") -> DataFrame:
+    """Readings per sensor in event-time sessions, each emitted once the watermark closes it.
+
+    Spark's session windows end at the last event plus the gap and merge
+    events exactly one gap apart, the same rule as the batch job.
+    """
+    timed = with_event_time(readings, delay)
+    session = F.session_window("event_ts", gap)
+    return timed.groupBy("id", session.alias("s")).agg(F.count(F.lit(1)).alias("n")).select(
+        "id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "n"
+    )

@@ -218,3 +218,31 @@ def test_time_bounded_stream_join(spark):
     expected = reconcile_time_bounded(spark, src)
     assert got.select("tx_id").exceptAll(expected.select("tx_id")).count() <= 2
     assert got.count() >= 0.95 * expected.count()
+
+
+def test_stream_sessions_are_batch_sessions(spark):
+    from eventflow.plans.sensors import sensor_event_sessions
+    from eventflow.sources.tables import stream_table
+
+    src = data_root("sf0.001")
+    folder = _arrival_parts(src)
+    work = tempfile.mkdtemp(prefix="sessions-")
+    # A one-day delay keeps late readings in their sessions, as the batch job does.
+    _drain(sensors.session_counts(stream_table(spark, folder, "sensor_readings", 1), delay="1 day"), work)
+    got = spark.read.parquet(os.path.join(work, "out"))
+    expected = sensor_event_sessions(spark, src)
+    assert got.count() > 0
+    assert got.exceptAll(expected).count() == 0
+
+
+def test_stream_word_windows_are_batch_windows(spark):
+    from eventflow.plans.words import word_arrival_tumbling
+    from eventflow.sources.tables import stream_table
+
+    src = data_root("sf0.001")
+    work = tempfile.mkdtemp(prefix="words-")
+    _drain(stream_words.arrival_window_counts(stream_table(spark, src, "text_lines")), work)
+    got = spark.read.parquet(os.path.join(work, "out"))
+    expected = word_arrival_tumbling(spark, src)
+    assert got.count() > 0.9 * expected.count()
+    assert got.exceptAll(expected).count() == 0
