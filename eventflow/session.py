@@ -41,6 +41,28 @@ def build_session(
     return builder.getOrCreate()
 
 
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` (on-disk Parquet).
+
+    Scan splits and shuffle partitions both target ``partition_bytes`` so a
+    task's share fits in executor memory with room to sort; adaptive
+    execution then merges small shuffle partitions and splits skewed ones.
+    Broadcasts stay capped at 64 MB, above which joins shuffle instead.
+    Pass the result as ``extra`` to :func:`build_session`.
+    """
+    # Parquet expands several-fold in memory and in shuffle files.
+    shuffle_partitions = max(200, -(-4 * input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide checkpoint folder, setting it up if needed.
 
