@@ -68,40 +68,55 @@ def counts_dropping_late(
     )
 
 
-def lateness_firings(
-    df: DataFrame, keys: Sequence[str], time: str, size: int, delay: int, lateness: int,
-    order: Sequence[str] = ("arrival_ts", "seq"), to_ts=F.timestamp_millis,
-) -> tuple[DataFrame, DataFrame]:
-    """Window firings with allowed lateness, and the too-late rows.
-
-    Per (keys, window): firing 0 carries the count of on-time rows (only if
-    there are any); each accepted late row, in arrival order, adds firing
-    1, 2, ... with the corrected count. Rows past the lateness go to the
-    second result with their ``window_start``.
-    """
+def _classified(
+    df: DataFrame, time: str, size: int, delay: int, lateness: int, order: Sequence[str]
+) -> DataFrame:
+    """Rows with ``_s`` (window start) and ``_class``: 0 on time, 1 accepted late, 2 too late."""
     marked = with_watermark_met(df, time, delay, order)
     start = floor_to(F.col(time), size)
     end = start + F.lit(size)
     wm = F.col("watermark")
-    marked = marked.withColumn("_s", start).withColumn(
+    return marked.withColumn("_s", start).withColumn(
         "_class",
         F.when(on_time(wm, end), F.lit(0)).when(within_lateness(wm, end, lateness), F.lit(1)).otherwise(F.lit(2)),
     )
-    on = marked.where(F.col("_class") == 0).groupBy(*keys, "_s").agg(F.count(F.lit(1)).alias("_c0"))
-    late = marked.where(F.col("_class") == 1).withColumn(
-        "firing", F.row_number().over(Window.partitionBy(*keys, "_s").orderBy(*order))
-    )
-    late = late.join(on, on=[*keys, "_s"], how="left").select(
-        *keys, "_s", F.col("firing").cast("int").alias("firing"),
-        (F.coalesce(F.col("_c0"), F.lit(0)) + F.col("firing")).cast("long").alias("n"),
-    )
-    first = on.select(*keys, "_s", F.lit(0).alias("firing"), F.col("_c0").cast("long").alias("n"))
-    firings = first.unionByName(late).select(
-        *keys, to_ts(F.col("_s")).alias("window_start"), to_ts(F.col("_s") + F.lit(size)).alias("window_end"),
-        "firing", "n",
+
+
+def lateness_firings(
+    df: DataFrame, keys: Sequence[str], time: str, size: int, delay: int, lateness: int,
+    order: Sequence[str] = ("arrival_ts", "seq"), to_ts=F.timestamp_millis,
+) -> DataFrame:
+    """Window firings with allowed lateness.
+
+    Per (keys, window): firing 0 carries the count of on-time rows (only if
+    there are any); each accepted late row, in arrival order, adds firing
+    1, 2, ... with the corrected count. With the window's counted rows
+    ordered on-time first, then late ones by arrival, a late row's corrected
+    count is its row number and its firing number is that minus the on-time
+    count, so one window pass over (keys, window) gives every firing.
+    """
+    rows = _classified(df, time, size, delay, lateness, order).where(F.col("_class") < 2)
+    part = Window.partitionBy(*keys, "_s")
+    rn = F.row_number().over(part.orderBy("_class", *order))
+    on_count = F.sum(F.when(F.col("_class") == 0, 1).otherwise(0)).over(part)
+    ranked = rows.select(*keys, "_s", "_class", rn.alias("_rn"), on_count.alias("_c0"))
+    fired = ranked.where((F.col("_class") == 1) | (F.col("_rn") == 1)).select(
+        *keys,
+        to_ts(F.col("_s")).alias("window_start"),
+        to_ts(F.col("_s") + F.lit(size)).alias("window_end"),
+        F.when(F.col("_class") == 0, F.lit(0)).otherwise(F.col("_rn") - F.col("_c0")).cast("int").alias("firing"),
+        F.when(F.col("_class") == 0, F.col("_c0")).otherwise(F.col("_rn")).cast("long").alias("n"),
     )
-    too_late = marked.where(F.col("_class") == 2).withColumn("window_start", to_ts(F.col("_s")))
-    return firings, too_late.drop("_s", "_class", "watermark")
+    return fired
+
+
+def too_late(
+    df: DataFrame, time: str, size: int, delay: int, lateness: int,
+    order: Sequence[str] = ("arrival_ts", "seq"), to_ts=F.timestamp_millis,
+) -> DataFrame:
+    """Rows that arrived after their window's allowed lateness, with ``window_start``."""
+    rows = _classified(df, time, size, delay, lateness, order).where(F.col("_class") == 2)
+    return rows.withColumn("window_start", to_ts(F.col("_s"))).drop("_s", "_class", "watermark")
 
 
 def sliding_counts_with_lateness(

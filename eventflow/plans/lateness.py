@@ -88,8 +88,7 @@ def allowed_lateness_counts(
     spark: SparkSession, root: str, size_ms: int = 5000, delay_ms: int = 3000, lateness_ms: int = 3000
 ) -> DataFrame:
     """Window firings with 3 s delay and 3 s allowed lateness (one corrected count per late reading)."""
-    firings, _ = WM.lateness_firings(_readings(spark, root), KEY, "ts", size_ms, delay_ms, lateness_ms)
-    return firings
+    return WM.lateness_firings(_readings(spark, root), KEY, "ts", size_ms, delay_ms, lateness_ms)
 
 
 TOO_LATE_READINGS_SQL = f"""
@@ -102,7 +101,7 @@ def too_late_readings(
     spark: SparkSession, root: str, size_ms: int = 5000, delay_ms: int = 3000, lateness_ms: int = 3000
 ) -> DataFrame:
     """The late output: readings that arrived after their window's allowed lateness."""
-    _, late = WM.lateness_firings(_readings(spark, root), KEY, "ts", size_ms, delay_ms, lateness_ms)
+    late = WM.too_late(_readings(spark, root), "ts", size_ms, delay_ms, lateness_ms)
     return late.select("seq", "id", "ts", "vc", "window_start")
 
 

@@ -124,9 +124,10 @@ def test_watermarks_and_lateness(spark):
     df = readings(spark, [1] * 7, times=times).withColumn("ts", F.col("ts") - F.lit(BASE_MS))
     marked = WM.with_watermark_met(df, "ts", 3, target_rows=2)
     assert [r[0] for r in by_seq(marked, "watermark")] == [None, -3, 3, 3, 4, 4, 7]
-    firings, late = WM.lateness_firings(df, ["id"], "ts", 5, 3, 3, to_ts=lambda c: c)
+    firings = WM.lateness_firings(df, ["id"], "ts", 5, 3, 3, to_ts=lambda c: c)
     got = sorted((r["window_start"], r["firing"], r["n"]) for r in firings.collect())
     assert (0, 0, 2) in got and (0, 1, 3) in got
+    late = WM.too_late(df, "ts", 5, 3, 3, to_ts=lambda c: c)
     assert [r["ts"] for r in late.collect()] == [4]
 
 
