@@ -64,21 +64,6 @@ class Measure:
             raise ValueError(f"unknown running kind {self.kind!r}")
 
 
-def bucket_width(df: DataFrame, source: Column, target_rows: int) -> int:
-    """Width of ``source`` ranges holding about ``target_rows`` rows each.
-
-    Runs one small aggregation (min, max, count) and returns a single number
-    to the driver.
-    """
-    row = df.agg(
-        F.min(source).alias("lo"), F.max(source).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, math.ceil(span * target_rows / int(row["n"])))
-
-
 def with_order_bucket(df: DataFrame, column: str, target_rows: int | None = None) -> DataFrame:
     """Add ``_scan_bucket``: ranges of ``column`` holding about ``target_rows`` rows each.
 
@@ -95,9 +80,16 @@ def with_order_bucket(df: DataFrame, column: str, target_rows: int | None = None
     rows = staged.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     pieces = math.ceil(rows / target) if rows else 1
     if pieces <= 1:
-        return staged.drop("_order_value").withColumn(BUCKET, F.lit(0).cast("long"))
+        # One bucket (nulls apart, as Bucketizer keeps them): still a column
+        # expression, so the scan keeps a keyed exchange instead of a
+        # constant partitioning that the optimizer would fold away.
+        one = F.when(F.col("_order_value").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+        return staged.withColumn(BUCKET, one).drop("_order_value")
     probabilities = [i / pieces for i in range(1, pieces)]
-    cuts = staged.approxQuantile("_order_value", probabilities, min(0.01, 1.0 / (4 * pieces)))
+    # Rank error of a quarter bucket (at least a millionth of the rows, which
+    # keeps the merged sketch small on the largest inputs).
+    error = max(1e-6, min(0.01, 0.25 / pieces))
+    cuts = staged.approxQuantile("_order_value", probabilities, error)
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     bucketed = Bucketizer(
         splits=splits, inputCol="_order_value", outputCol="_order_bucket", handleInvalid="keep"
@@ -107,16 +99,6 @@ def with_order_bucket(df: DataFrame, column: str, target_rows: int | None = None
     )
 
 
-def time_bucket(
-    df: DataFrame, ts: str, target_rows: int | None = None, width: int | None = None
-) -> Column:
-    """Fixed-width bucket column over a timestamp column (width in microseconds)."""
-    source = F.unix_micros(F.col(ts))
-    if width is None:
-        width = bucket_width(df, source, target_rows_for(df, target_rows))
-    return F.floor(source / F.lit(width)).cast("long")
-
-
 def number_bucket(
     df: DataFrame, col: str, target_rows: int | None = None, width: int | None = None
 ) -> Column:
@@ -187,7 +169,7 @@ def running(
     """Add one column per measure holding its running value in ``order`` per key.
 
     ``bucket`` (a column or the name of one) must be non-decreasing in
-    ``order`` within a key (see :func:`time_bucket` and
+    ``order`` within a key (see :func:`with_order_bucket` and
     :func:`number_bucket`); ``order`` must be a total order within a key
     (end it with a unique column).
     """
