@@ -40,15 +40,19 @@ def approx_distinct_count(
     value: str,
     keys: Sequence[str | Column] = (),
     name: str = "n",
-    rsd: float = 0.01,
+    lg_config_k: int = 14,
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per group, as double.
-
-    Sketches are built per task and merged, so memory per group stays
-    fixed (a few KB) whatever the number of distinct values. ``rsd`` is the
-    relative standard deviation; 0.01 keeps estimates well inside 5%.
+    """HyperLogLog estimate of distinct ``value`` per group, as double.
+
+    Each task builds a fixed-size sketch per group (2^lg_config_k
+    registers) and the sketches are merged, so memory per group stays
+    constant whatever the number of distinct values. With the default
+    2^14 registers the relative standard error is about 0.8%, so estimates
+    stay well inside 5%. The sketches are mergeable (``hll_union``), which
+    lets daily sketches roll up into longer periods without rescanning.
     """
-    agg = F.approx_count_distinct(F.col(value), rsd).cast("double").alias(name)
+    sketch = F.hll_sketch_agg(F.col(value), lg_config_k)
+    agg = F.hll_sketch_estimate(sketch).cast("double").alias(name)
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
 
 

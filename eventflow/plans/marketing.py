@@ -65,7 +65,7 @@ def ad_clicks_by_province(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_clickers_by_province(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct clicking users per province (HyperLogLog++, rsd 1%)."""
+    """Estimated distinct clicking users per province (HyperLogLog, 2^14 registers)."""
     clicks = read_table(spark, root, "ad_clicks")
     return approx_distinct_count(clicks, "user_id", ["province"], "users_estimate")
 

@@ -112,7 +112,7 @@ def distinct_behavior_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_unique_visitors_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct page-view visitors per UTC day (HyperLogLog++, rsd 1%)."""
+    """Estimated distinct page-view visitors per UTC day (HyperLogLog, 2^14 registers)."""
     views = _log(spark, root).where(is_pv()).withColumn("view_day", utc_day_of_seconds("ts"))
     return approx_distinct_count(views, "user_id", ["view_day"], "uv_estimate")
 

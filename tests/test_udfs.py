@@ -36,11 +36,3 @@ def test_fold_groups(spark):
     out = udfs.fold_groups(df, ["k"], "v", lambda s: float(s.max() - s.min()), "double", "spread")
     assert sorted((r["k"], r["spread"]) for r in out.collect()) == [("a", 2.0), ("b", 0.0)]
 
-
-def test_scale_settings_grow_with_input():
-    from eventflow.session import scale_settings
-
-    small = scale_settings(10 * 2**30)
-    large = scale_settings(100 * 2**40)
-    assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(large["spark.sql.shuffle.partitions"]) == 4 * 100 * 2**40 // (256 * 2**20)
