@@ -25,6 +25,12 @@ def channel_behavior_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_by(events, ["channel", "behavior"])
 
 
+CHANNEL_BEHAVIOR_LABELS_SQL = """
+SELECT concat_ws('-', channel, behavior) AS label, CAST(count(*) AS BIGINT) AS n
+FROM marketing_events GROUP BY channel, behavior
+"""
+
+
 def channel_behavior_labels(spark: SparkSession, root: str) -> DataFrame:
     """The same counts keyed by one ``channel-behavior`` label, as dashboards show them."""
     counts = channel_behavior_counts(spark, root)

@@ -102,3 +102,33 @@ def control_config_enrichment(spark: SparkSession, root: str) -> DataFrame:
     control = read_table(spark, root, "control_lines")
     tagged = J.latest_control(data, control, "arrival_ts", "setting", ["seq", "id"])
     return tagged.select("seq", "id", J.config_of(F.col("setting")).alias("config"))
+
+
+RECEIPT_DELAY_BY_CHANNEL_SQL = f"""
+WITH {_CHOSEN},
+m AS (SELECT r.pay_channel, r.receipt_time - p.pay_time AS delay FROM p JOIN r ON p.tx_id = r.tx_id)
+SELECT pay_channel, CAST(count(*) AS BIGINT) AS matched, min(delay) AS min_delay_s, max(delay) AS max_delay_s,
+       avg(delay) AS avg_delay_s, CAST(sum(CASE WHEN delay < 0 THEN 1 ELSE 0 END) AS BIGINT) AS receipts_first,
+       CAST(sum(CASE WHEN abs(delay) > 900 THEN 1 ELSE 0 END) AS BIGINT) AS beyond_15_min
+FROM m GROUP BY pay_channel
+"""
+
+
+def receipt_delay_by_channel(spark: SparkSession, root: str, bound_s: int = 900) -> DataFrame:
+    """Settlement delay per payment channel over matched transactions.
+
+    For every channel: matched transactions, the smallest, largest and mean
+    receipt-minus-payment delay in seconds, how many receipts came before
+    their payment, and how many fell outside the 15-minute matching bound
+    (the ones a time-bounded matcher would miss).
+    """
+    matched = order_receipt_reconcile(spark, root)
+    delay = F.col("receipt_time") - F.col("pay_time")
+    return matched.groupBy("pay_channel").agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.min(delay).alias("min_delay_s"),
+        F.max(delay).alias("max_delay_s"),
+        F.avg(delay).alias("avg_delay_s"),
+        F.count_if(delay < 0).alias("receipts_first"),
+        F.count_if(F.abs(delay) > bound_s).alias("beyond_15_min"),
+    )

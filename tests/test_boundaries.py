@@ -191,3 +191,20 @@ def test_control_tie_goes_to_control(spark):
     got = [(r["seq"], r["config"]) for r in out.select("seq", J.config_of(F.col("setting")).alias("config"))
            .orderBy("seq").collect()]
     assert got == [(10, "other"), (11, "config 1"), (12, "config 0"), (13, "other"), (14, "other")]
+
+
+def test_window_apply_hands_whole_windows(spark):
+    import pandas as pd
+
+    from eventflow.operators.windows import window_apply
+
+    rows = [("a", 0, 1), ("a", 0, 3), ("b", 0, 2), ("a", 5, 4), ("a", 0, 2)]
+    df = spark.createDataFrame(rows, "word string, start long, seq long").withColumn("end", F.col("start") + 5)
+
+    def report(pdf):
+        return pd.DataFrame({"word": [pdf["word"].iat[0]], "start": [pdf["start"].iat[0]],
+                             "seqs": [",".join(str(s) for s in pdf["seq"])]})
+
+    out = window_apply(df.repartition(3), ["word"], "start", "end", report, "word string, start long, seqs string",
+                       order=["seq"])
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 0, "1,2,3"), ("a", 5, "4"), ("b", 0, "2")]
