@@ -7,12 +7,13 @@ is ascending ``seq``; event time ``ts`` is in epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.time import floor_to, hour_window_of_seconds, utc_day_of_seconds
+from eventflow.functions.time import hour_window_of_seconds, utc_day_of_seconds
 from eventflow.operators.counts import approx_distinct_count, count_rows, distinct_count
 from eventflow.operators.scan import Measure, number_bucket, running
+from eventflow.operators.windows import sliding_top_k
 from eventflow.sources.tables import read_table
 
 
@@ -171,30 +172,10 @@ def hot_items_sliding_top3(
 ) -> DataFrame:
     """The k most viewed items per one-hour window sliding every five minutes.
 
-    Views are first counted per (item, 5-minute pane); each pane count is
-    then added to the 12 windows holding it, so the expansion multiplies
-    pane rows rather than raw views. The per-window ranking keeps only k
-    rows per window; Spark runs that limit inside each task before the
-    shuffle (a window group limit), so long item tails are cut early.
+    Views are counted per (item, 5-minute pane); only items that can still
+    reach a window's top k are counted for that window (see
+    :func:`eventflow.operators.windows.sliding_top_k`), and the per-window
+    ranking keeps k rows per window.
     """
     views = _log(spark, root).where(is_pv() & F.col("item_id").isNotNull()).select("item_id", "ts")
-    panes = views.groupBy("item_id", floor_to(F.col("ts"), slide).alias("_pane")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    first = floor_to(F.col("_pane") - F.lit(size), slide) + F.lit(slide)
-    per_window = (
-        panes.select("item_id", "_c", F.explode(F.sequence(first, F.col("_pane"), F.lit(slide))).alias("_s"))
-        .groupBy("_s", "item_id")
-        .agg(F.sum("_c").cast("long").alias("views"))
-    )
-    ranked = per_window.withColumn(
-        "item_rank",
-        F.row_number().over(Window.partitionBy("_s").orderBy(F.col("views").desc(), F.col("item_id"))),
-    ).where(F.col("item_rank") <= k)
-    return ranked.select(
-        F.timestamp_seconds("_s").alias("window_start"),
-        F.timestamp_seconds(F.col("_s") + F.lit(size)).alias("window_end"),
-        F.col("item_rank").cast("int").alias("item_rank"),
-        "item_id",
-        "views",
-    )
+    return sliding_top_k(views, "item_id", "ts", size, slide, k)

@@ -208,3 +208,17 @@ def test_window_apply_hands_whole_windows(spark):
     out = window_apply(df.repartition(3), ["word"], "start", "end", report, "word string, start long, seqs string",
                        order=["seq"])
     assert sorted(tuple(r) for r in out.collect()) == [("a", 0, "1,2,3"), ("a", 5, "4"), ("b", 0, "2")]
+
+
+def test_sliding_top_k_pruning_is_exact(spark, odd):
+    """The pruned path and the plain path give the same ranking."""
+    import os
+
+    from eventflow.operators.windows import sliding_top_k
+
+    log = spark.read.parquet(os.path.join(odd, "behavior_log.parquet"))
+    views = log.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull()).select("item_id", "ts")
+    plain = sliding_top_k(views, "item_id", "ts", 3600, 300, 3)
+    pruned = sliding_top_k(views, "item_id", "ts", 3600, 300, 3, prune_above=0)
+    assert plain.count() == pruned.count()
+    assert plain.exceptAll(pruned).count() == 0
