@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?[0-9]+\z"
 
 
 @dataclass(frozen=True)

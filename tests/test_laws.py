@@ -163,3 +163,21 @@ def test_custom_sink_retry_writes_once(spark, small):
     rows = spark.read.parquet(os.path.join(small, "sensor_readings.parquet")).select("seq", "id", "ts", "vc")
     assert again.count() == 1500
     assert again.exceptAll(rows).count() == 0 and rows.exceptAll(again).count() == 0
+
+
+def test_feed_numbers_are_strict(spark):
+    from eventflow.sources import feed as FD
+
+    # Made-up feed lines for the test: good ones, and numbers with stray characters.
+    rows = [
+        ("sensor", 0, 1, "ws-1,100,5"), ("sensor", 0, 2, "ws-1,+100,-5"), ("sensor", 0, 3, "ws-1,100\n,5"),
+        ("sensor", 0, 4, "ws-1, 100,5"), ("sensor", 0, 5, "ws-1,100,99999999999"), ("sensor", 0, 6, ",100,5"),
+        ("sensor", 0, 7, "ws-1,100,5,"), ("sensor", 0, 8, "ws-1;100;5"), ("sensor", 0, 9, "ws 1,7,٣"),
+    ]
+    feed = spark.createDataFrame(
+        [(t, p, o, None, pl) for t, p, o, pl in rows],
+        "topic string, feed_partition int, feed_offset bigint, arrival_ts timestamp, payload string",
+    )
+    good, bad = FD.split_feed(feed, FD.SENSOR)
+    assert sorted(r["feed_offset"] for r in good.collect()) == [1, 2]
+    assert sorted(r["feed_offset"] for r in bad.collect()) == [3, 4, 5, 6, 7, 8, 9]
