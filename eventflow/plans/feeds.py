@@ -9,6 +9,7 @@ earliest offsets and writing both tables with exactly-once batches) is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventflow.sources import feed as FD
 from eventflow.sources.tables import read_table
@@ -33,7 +34,8 @@ def _feed_sql(fmt: FD.FeedFormat) -> str:
             values.append(f"NULLIF(p[{i}], '') AS {name}")
     return f"""
 SELECT feed_partition, feed_offset, {', '.join(values)}
-FROM (SELECT feed_partition, feed_offset, string_split(payload, ',') AS p FROM raw_lines WHERE topic = '{fmt.topic}')
+FROM (SELECT feed_partition, feed_offset, string_split(payload, ',') AS p FROM raw_lines WHERE topic = '{fmt.topic}'
+      QUALIFY row_number() OVER (PARTITION BY feed_partition, feed_offset ORDER BY arrival_ts, payload) = 1)
 WHERE {' AND '.join(checks)}
 """
 
@@ -81,9 +83,11 @@ def ingest(spark: SparkSession, root: str, topic: str, rows_path: str, quarantin
     The raw feed is parsed once (persisted) for both writes; existing
     folders are never replaced (the write fails instead).
     """
-    parsed = FD.parse(read_table(spark, root, "raw_lines"), FD.FORMATS[topic]).persist()
+    fmt = FD.FORMATS[topic]
+    feed = read_table(spark, root, "raw_lines").where(F.col("topic") == F.lit(topic))
+    parsed = FD.parse(FD.one_copy_per_position(feed), fmt).persist()
     try:
-        FD.valid_rows(parsed, FD.FORMATS[topic]).write.mode("error").parquet(rows_path)
+        FD.valid_rows(parsed, fmt).write.mode("error").parquet(rows_path)
         FD.quarantine_rows(parsed).write.mode("error").parquet(quarantine_path)
     finally:
         parsed.unpersist()

@@ -56,6 +56,22 @@ def _field(parts: Column, i: int, rule: str) -> tuple[Column, Column]:
     return F.when(raw != F.lit(""), raw), raw.isNotNull()
 
 
+POSITION = ("topic", "feed_partition", "feed_offset")
+
+
+def one_copy_per_position(feed: DataFrame) -> DataFrame:
+    """Keep the first-arrived copy of every feed position (topic, partition, offset).
+
+    A redelivered message may appear again at the same position; it is the
+    same message and must be ingested once. The reduction is a map-side
+    combined ``min`` per position, spread evenly by the unique positions.
+    """
+    first = F.min(F.struct("arrival_ts", "payload"))
+    return feed.groupBy(*POSITION).agg(first.alias("_m")).select(
+        *POSITION, F.col("_m.arrival_ts").alias("arrival_ts"), F.col("_m.payload").alias("payload")
+    )
+
+
 def parse(feed: DataFrame, fmt: FeedFormat) -> DataFrame:
     """Add ``_valid`` and the typed fields to the feed rows of one topic."""
     rows = feed.where(F.col("topic") == F.lit(fmt.topic))
@@ -82,6 +98,6 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
 
 
 def split_feed(feed: DataFrame, fmt: FeedFormat) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, quarantined lines) of one topic; each message lands in exactly one."""
-    parsed = parse(feed, fmt)
+    """(typed rows, quarantined lines) of one topic; each message lands in exactly one, once."""
+    parsed = parse(one_copy_per_position(feed.where(F.col("topic") == F.lit(fmt.topic))), fmt)
     return valid_rows(parsed, fmt), quarantine_rows(parsed)

@@ -47,7 +47,9 @@ def write_split(fmt: FD.FeedFormat, rows_path: str, quarantine_path: str):
     """``foreachBatch`` writer for one topic: typed rows and quarantine per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = FD.parse(batch, fmt).persist()
+        # Copies of one position inside a batch are ingested once; across
+        # batches the source's offsets already deliver each position once.
+        parsed = FD.parse(FD.one_copy_per_position(batch), fmt).persist()
         try:
             files.write_batch(FD.valid_rows(parsed, fmt), rows_path, batch_id)
             files.write_batch(FD.quarantine_rows(parsed), quarantine_path, batch_id)
@@ -63,7 +65,8 @@ def run_feed_ingest(
 ) -> None:
     """Ingest every feed message available now for one topic, resuming from the checkpoint."""
     feed = stream_table(spark, root, "raw_lines", max_files_per_trigger)
-    writer = feed.writeStream.foreachBatch(write_split(FD.FORMATS[topic], rows_path, quarantine_path))
+    rows = feed.where(feed["topic"] == topic)
+    writer = rows.writeStream.foreachBatch(write_split(FD.FORMATS[topic], rows_path, quarantine_path))
     run_available(writer, checkpoint)
 
 
