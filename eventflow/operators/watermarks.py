@@ -121,15 +121,17 @@ def too_late(
 
 def sliding_counts_with_lateness(
     df: DataFrame, keys: Sequence[str], time: str, size: int, slide: int, delay: int, lateness: int,
-    to_ts=F.timestamp_millis,
+    to_ts=F.timestamp_millis, marked: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Sliding-window counts with allowed lateness, plus rows late for every window.
 
     A row counts in each of its windows whose lateness has not expired when
     it arrives; it is late only when all of its windows have expired (that
-    is, the latest of them).
+    is, the latest of them). ``marked`` may pass in ``df`` already carrying
+    its ``watermark`` column (for instance persisted, to feed both outputs).
     """
-    marked = with_watermark_met(df, time, delay)
+    if marked is None:
+        marked = with_watermark_met(df, time, delay)
     last = floor_to(F.col(time), slide)
     first = floor_to(F.col(time) - F.lit(size), slide) + F.lit(slide)
     wm = F.col("watermark")

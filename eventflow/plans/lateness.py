@@ -172,3 +172,20 @@ def sensor_window_avg(spark: SparkSession, root: str, size_ms: int = 10000) -> D
         F.timestamp_millis(F.col("_s") + F.lit(size_ms)).alias("window_end"),
         "n", "total", (F.col("total") / F.col("n")).alias("avg_vc"),
     )
+
+
+def write_sliding_with_late(spark: SparkSession, root: str, counts_path: str, late_path: str) -> None:
+    """Write the sliding-window counts and the late output as two new Parquet tables.
+
+    The watermark replay is computed once (persisted) and feeds both writes.
+    """
+    readings = _readings(spark, root)
+    marked = WM.with_watermark_met(readings, "ts", 2000).persist()
+    try:
+        counts, late = WM.sliding_counts_with_lateness(
+            marked.drop("watermark"), KEY, "ts", 30000, 5000, 2000, 2000, marked=marked
+        )
+        counts.write.mode("error").parquet(counts_path)
+        late.select("seq", "id", "ts", "vc").write.mode("error").parquet(late_path)
+    finally:
+        marked.unpersist()

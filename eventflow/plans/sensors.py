@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.time import HOUR_MS, floor_to, hour_window_of_ms
 from eventflow.operators import running as R
-from eventflow.operators.routing import tag_routes
+from eventflow.operators.routing import split_routes, tag_routes
 from eventflow.operators.windows import sessions, sliding_counts, tumbling
 from eventflow.sources.tables import read_table
 
@@ -181,6 +181,23 @@ def low_level_side_output(spark: SparkSession, root: str, limit: int = 5) -> Dat
     return tagged.select("route", "seq", "id", "ts", "vc")
 
 
+def write_low_level_routes(
+    spark: SparkSession, root: str, main_path: str, side_path: str, limit: int = 5
+) -> None:
+    """Write the main and side outputs as two new Parquet tables from one pass.
+
+    The readings are tagged once and persisted; each output is a filter of
+    the tagged rows.
+    """
+    tagged = tag_routes(readings(spark, root), {"main": F.lit(True), "side": F.col("vc") <= limit}).persist()
+    try:
+        routes = split_routes(tagged, ["main", "side"])
+        routes["main"].write.mode("error").parquet(main_path)
+        routes["side"].write.mode("error").parquet(side_path)
+    finally:
+        tagged.unpersist()
+
+
 SENSOR_LEVEL_TOTALS_SQL = """
 SELECT id, CAST(count(*) AS BIGINT) AS n, CAST(sum(vc) AS BIGINT) AS total, avg(vc) AS avg_vc, max(vc) AS max_vc
 FROM sensor_readings GROUP BY id

@@ -203,3 +203,17 @@ def test_feed_copies_at_one_position_are_ingested_once(spark):
     good, bad = FD.split_feed(feed, FD.SENSOR)
     assert sorted((r["feed_partition"], r["feed_offset"]) for r in good.collect()) == [(0, 1), (1, 1)]
     assert bad.count() == 1
+
+
+def test_two_output_writers(spark, small):
+    from eventflow.plans import lateness, sensors
+
+    work = tempfile.mkdtemp(prefix="outputs-")
+    main, side = os.path.join(work, "main"), os.path.join(work, "side")
+    sensors.write_low_level_routes(spark, small, main, side)
+    assert spark.read.parquet(main).count() == 1500
+    assert spark.read.parquet(side).where("vc > 5 OR vc IS NULL").count() == 0
+    counts, late = os.path.join(work, "counts"), os.path.join(work, "late")
+    lateness.write_sliding_with_late(spark, small, counts, late)
+    assert spark.read.parquet(counts).exceptAll(lateness.sliding_counts_with_lateness(spark, small)).count() == 0
+    assert spark.read.parquet(late).exceptAll(lateness.sliding_late_output(spark, small)).count() == 0
