@@ -4,9 +4,9 @@
   its key; timers with equal key and time fire once. Over a finished log
   every timer fires, so the firings are the distinct (key, time) pairs.
 * Rising alerts: a key's level keeps rising for a duration. Rows are cut
-  into *runs* of consecutive rises (a non-rise closes a run), found with two
-  bucketed prefix scans; runs are independent, so the per-run timer logic
-  is a grouped job over (key, run) rather than over a whole hot key.
+  into *runs* of consecutive rises (a non-rise closes a run), numbered in
+  one bucketed ordered pass; runs are independent, so the per-run timer
+  logic works over (key, run) groups rather than over a whole hot key.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.operators.running import with_bucket, with_running
-from eventflow.operators.scan import BUCKET
+from eventflow.operators.running import segments_by_previous
 from eventflow.operators.walk import ordered_walk, typed_series
-from eventflow.operators.scan import Measure
 
 
 def follow_ups(df: DataFrame, keys: Sequence[str], fire_at: Column, name: str) -> DataFrame:
@@ -37,19 +35,14 @@ def rising_runs(
     A row is a rise when its value exceeds the key's previous value (the
     first row is a rise). ``run_no`` counts non-rises so far, so run ``k``
     is its opening non-rise (for ``k > 0``) followed by the rises after it.
+    Both come from one ordered pass (:func:`segments_by_previous`).
     """
-    df = with_bucket(df, order, target_rows)
-    prev = with_running(
-        df, key, order, [Measure("_prev", "last", F.col(value), exclusive=True)], target_rows
-    )
-    marked = prev.withColumn(
-        "rise", F.col("_prev").isNull() | (F.col(value) > F.col("_prev"))
-    ).drop("_prev")
-    return with_running(
-        marked, key, order,
-        [Measure("run_no", "sum", F.when(F.col("rise"), 0).otherwise(1).cast("long"))],
-        target_rows,
-    ).drop(BUCKET)
+
+    def non_rise(prev: Column, cur: Column) -> Column:
+        return prev.isNotNull() & (cur[value] <= prev[value])
+
+    runs = segments_by_previous(df, key, order, [value], non_rise, "run_no", target_rows)
+    return runs.withColumn("rise", ~F.col("opened")).drop("opened")
 
 
 def _run_bounds(runs: DataFrame, key: Sequence[str], t: str) -> DataFrame:
@@ -160,22 +153,18 @@ def failure_bursts(
 ) -> DataFrame:
     """Maximal runs of consecutive failures, each within ``max_gap`` of the previous.
 
-    Any non-failure breaks a run. Returns key, ``first_time``, ``last_time``
-    and ``fails`` for runs of at least ``min_len`` failures.
+    Any non-failure breaks a run. A failure opens a burst unless the key's
+    previous row is a failure at most ``max_gap`` earlier; bursts are
+    numbered in one ordered pass (:func:`segments_by_previous`). Returns
+    key, ``first_time``, ``last_time`` and ``fails`` for runs of at least
+    ``min_len`` failures.
     """
-    marked = with_bucket(df.withColumn("_fail", is_fail), order, target_rows)
-    prev = with_running(
-        marked, key, order,
-        [Measure("_prev", "last", F.struct(F.col(t).alias("t"), F.col("_fail").alias("f")), exclusive=True)],
-        target_rows,
-    )
-    opens = F.col("_fail") & (
-        F.col("_prev").isNull() | ~F.col("_prev.f") | (F.col(t) - F.col("_prev.t") > max_gap)
-    )
-    numbered = with_running(
-        prev.withColumn("_opens", opens), key, order,
-        [Measure("_burst", "sum", F.col("_opens").cast("long"))], target_rows,
-    )
+    marked = df.withColumn("_fail", is_fail)
+
+    def opens(prev: Column, cur: Column) -> Column:
+        return cur["_fail"] & (prev.isNull() | ~prev["_fail"] | (cur[t] - prev[t] > max_gap))
+
+    numbered = segments_by_previous(marked, key, order, [t, "_fail"], opens, "_burst", target_rows)
     bursts = numbered.where(F.col("_fail")).groupBy(*key, "_burst").agg(
         F.min(t).alias("first_time"), F.max(t).alias("last_time"), F.count(F.lit(1)).alias("fails")
     )

@@ -9,7 +9,7 @@ scan in :mod:`eventflow.operators.scan`, so a hot key is spread over many
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -241,3 +241,63 @@ def last_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str], fi
     return df.groupBy(*group).agg(best.alias("_row")).select(
         *group, *[F.col("_row")[f].alias(f) for f in fields if f not in group]
     )
+
+
+def segments_by_previous(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    fields: Sequence[str],
+    opens: Callable[[Column, Column], Column],
+    name: str = "segment",
+    target_rows: int | None = None,
+) -> DataFrame:
+    """Number the segments of each key where a row opens a segment by comparing
+    it with the key's previous row, in one shuffle of the data.
+
+    ``opens(prev, cur)`` gets two structs of ``fields`` (``prev`` is null for
+    the key's first row) and returns whether ``cur`` opens a new segment.
+    Adds ``name`` (openings so far, counting this row) and ``opened``.
+
+    Inside a (key, bucket) group the previous row is a ``lag``; only each
+    bucket's first row needs the row carried in from the previous bucket.
+    So a per-bucket summary (first row, last row, openings after the first
+    row) is enough to finish every bucket: one window over the summary per
+    key gives each bucket's carried-in previous row and openings before it.
+    """
+    bucketed = df if BUCKET in df.columns else with_bucket(df, order, target_rows)
+    part = [*key, BUCKET]
+    w = Window.partitionBy(*part).orderBy(*order)
+    cur = F.struct(*[F.col(f).alias(f) for f in fields])
+    rn = F.row_number().over(w)
+    prev_in = F.lag(cur).over(w)
+    staged = bucketed.select("*", cur.alias("_cur"), prev_in.alias("_prev_in"), rn.alias("_rn"))
+    local = F.when(F.col("_rn") > 1, opens(F.col("_prev_in"), F.col("_cur"))).otherwise(F.lit(False))
+    staged = staged.withColumn("_open_local", local).withColumn(
+        "_opens_in",
+        F.sum(F.col("_open_local").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    order_struct = F.struct(*[F.col(c) for c in order])
+    summary = staged.groupBy(*part).agg(
+        F.min_by("_cur", order_struct).alias("_first"),
+        F.max_by("_cur", order_struct).alias("_last"),
+        F.max("_opens_in").alias("_local"),
+    )
+    sw = Window.partitionBy(*key).orderBy(BUCKET) if key else Window.orderBy(BUCKET)
+    carry = summary.select(*part, "_first", "_local", F.lag("_last").over(sw).alias("_prev_last"))
+    carry = carry.withColumn("_first_open", opens(F.col("_prev_last"), F.col("_first")).cast("long"))
+    carry = carry.withColumn(
+        "_before",
+        F.coalesce(
+            F.sum(F.col("_local") + F.col("_first_open")).over(sw.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select(*part, "_prev_last", "_first_open", "_before")
+    joined = staged.join(carry, on=part, how="inner")
+    opened = F.when(F.col("_rn") == 1, F.col("_first_open") == 1).otherwise(F.col("_open_local"))
+    out = joined.withColumn("opened", opened).withColumn(
+        name, F.col("_before") + F.col("_first_open") + F.col("_opens_in")
+    )
+    drop = ["_cur", "_prev_in", "_rn", "_open_local", "_opens_in", "_prev_last", "_first_open", "_before"]
+    out = out.drop(*drop)
+    return out if BUCKET in df.columns else out.drop(BUCKET)

@@ -72,3 +72,26 @@ def test_global_scan_matches_fold(spark, rows, width):
             best = v if best is None else max(best, v)
         expected.append((total, prev_best))
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, target=st.integers(min_value=1, max_value=12))
+def test_segments_match_fold(spark, rows, target):
+    from eventflow.operators.running import segments_by_previous
+
+    values = [0 if v is None else v for _, v in rows]
+    pdf = pd.DataFrame({"k": [r[0] for r in rows], "seq": list(range(len(rows))), "v": values})
+    df = spark.createDataFrame(pdf, "k string, seq long, v long")
+
+    def opens(prev, cur):
+        return prev.isNotNull() & (cur["v"] <= prev["v"])
+
+    out = segments_by_previous(df, ["k"], ["seq"], ["v"], opens, "seg", target_rows=target)
+    got = [(r["seg"], r["opened"]) for r in out.orderBy("seq").collect()]
+    last, count, expected = {}, {}, []
+    for (key, _), v in zip(rows, values):
+        opened = key in last and v <= last[key]
+        count[key] = count.get(key, 0) + int(opened)
+        last[key] = v
+        expected.append((count[key], opened))
+    assert got == expected
