@@ -79,22 +79,20 @@ def unique_visitors_running(spark: SparkSession, root: str) -> DataFrame:
     """On every page view in seq order, the distinct visitors so far.
 
     A view raises the count exactly when it is its user's first view. The
-    first views are found by a ``min(seq)`` aggregation per user (map-side
-    combined, so the crawler user costs nothing extra) and matched back by
-    ``seq``, a unique and evenly spread key; the running sum of that flag is
-    a prefix scan over seq ranges.
+    first views come from a ``min(seq)`` aggregation per user (map-side
+    combined, so the crawler user costs nothing extra). They are merged into
+    the views as +1 events placed just before the view at the same seq (a
+    union, not a join), and a prefix scan over seq ranges sums them.
     """
     views = _log(spark, root).where(is_pv()).select("seq", "user_id")
     firsts = views.groupBy("user_id").agg(F.min("seq").alias("seq")).select(
-        "seq", F.lit(1).cast("long").alias("_first")
-    )
-    flagged = views.join(firsts, "seq", "left").select(
-        "seq", F.coalesce(F.col("_first"), F.lit(0).cast("long")).alias("_first")
+        "seq", F.lit(0).alias("_kind"), F.lit(1).cast("long").alias("_first")
     )
+    events = views.select("seq", F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("_first")).unionByName(firsts)
     out = running(
-        flagged, [], ["seq"], number_bucket(flagged, "seq"), [Measure("uv_so_far", "sum", F.col("_first"))]
+        events, [], ["seq", "_kind"], number_bucket(events, "seq"), [Measure("uv_so_far", "sum", F.col("_first"))]
     )
-    return out.select("seq", "uv_so_far")
+    return out.where(F.col("_kind") == 1).select("seq", "uv_so_far")
 
 
 DISTINCT_BEHAVIOR_COUNTS_SQL = """
