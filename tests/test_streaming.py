@@ -98,7 +98,11 @@ def _arrival_parts(src_root, parts=3):
     folder = tempfile.mkdtemp(prefix="arrivals-")
     step = -(-table.num_rows // parts)
     for i in range(parts):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"sensor_readings-{i}.parquet"))
+        path = os.path.join(folder, f"sensor_readings-{i}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        # The file source takes files in modification-time order (millisecond
+        # precision); space them out so the parts arrive in order.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     return folder
 
 
