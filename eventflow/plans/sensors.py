@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.time import HOUR_MS, floor_to, hour_window_of_ms
+from eventflow.functions.time import hour_window_of_ms
 from eventflow.operators import running as R
 from eventflow.operators.routing import split_routes, tag_routes
 from eventflow.operators.windows import sessions, sliding_counts, tumbling
