@@ -250,3 +250,21 @@ def test_stream_word_windows_are_batch_windows(spark):
     expected = word_arrival_tumbling(spark, src)
     assert got.count() > 0.9 * expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_replayed_fan_out_batch_changes_nothing(spark):
+    from eventflow.plans.delivery import local_database_url
+    from eventflow.sinks import sql, topic
+    from eventflow.streaming.delivery import fan_out_batch
+
+    src = data_root("sf0.001")
+    batch = spark.read.parquet(os.path.join(src, "sensor_readings.parquet"))
+    work = tempfile.mkdtemp(prefix="replay-")
+    url, table, topic_path = local_database_url(spark), "replayed", os.path.join(work, "topic")
+    write = fan_out_batch(topic_path, url, table)
+    write(batch, 0)
+    write(batch, 0)
+    write(batch.limit(10), 1)
+    assert topic.read_topic(spark, topic_path).where("batch_id = 0").count() == 1500
+    stored = sql.read_table(spark, url, table)
+    assert stored.count() == stored.select("seq").distinct().count() == 1500
