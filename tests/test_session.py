@@ -8,3 +8,13 @@ def test_scale_settings_grow_with_input():
     large = scale_settings(100 * 2**40)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(large["spark.sql.shuffle.partitions"]) == 4 * 100 * 2**40 // (256 * 2**20)
+
+
+def test_fresh_paths_live_under_the_checkpoint_folder(spark):
+    from eventflow.session import fresh_path, materialize, shared_dir
+
+    base = shared_dir(spark)
+    a, b = fresh_path(spark, "x"), fresh_path(spark, "x")
+    assert a != b and a.startswith(base) and b.startswith(base)
+    df = materialize(spark.range(10).selectExpr("id * 2 AS v"))
+    assert sorted(r["v"] for r in df.collect()) == list(range(0, 20, 2))
