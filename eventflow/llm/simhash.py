@@ -184,6 +184,17 @@ def simhash_groups(
     return prints.join(labelled, "bits").select(F.col("_doc").alias(doc), "bits", "component")
 
 
+def drop_near_copies(df: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep one row of each near-copy group: that with the least id, then the least hash of its text.
+
+    Rows that repeat both id and text are one document. A null id counts as
+    the least, and is told apart from other null ids by its text.
+    """
+    keyed = df.withColumn("_key", F.struct(F.col(doc), F.xxhash64(text)))
+    kept = simhash_groups(keyed, "_key", text).select(F.col("component").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "leftsemi").dropDuplicates(["_key"]).select(*df.columns)
+
+
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     groups = simhash_groups(read_table(spark, root, "documents"))

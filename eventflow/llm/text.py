@@ -74,19 +74,27 @@ def text_udf(make: Callable[[], Callable[[str], tuple]], schema: str):
     return apply
 
 
-def number_rows(
-    df: DataFrame, keys: list[str], name: str, order: list[Column], salts: int, amount: Column | None = None
+def place_rows(
+    df: DataFrame, keys: list[str], order: list[Column], amounts: dict[str, Column], salts: int = 1024
 ) -> DataFrame:
-    """Add ``name``: how many rows (or how much ``amount``) of the key come before this row.
+    """Add one column per amount: how much of it the key's rows before this one hold.
 
-    Rows of a key are dealt over ``salts`` ordered groups by a hash of
-    ``order``, so a key that holds most rows is still numbered by many
-    tasks; equal rows get different numbers.
+    An amount of 1 numbers the rows from 0. A key's rows follow each other
+    in an arbitrary but repeatable order: they are dealt over ``salts``
+    ordered groups by a hash of ``order``, so a key that holds most rows is
+    still handled by many tasks. Equal rows get different places; null keys
+    are a key of their own.
     """
-    measures = [Measure("_upto", "sum", F.lit(1) if amount is None else amount)]
-    staged = df.select("*", F.pmod(F.xxhash64(*order), F.lit(salts)).alias("_salt"), *[
-        c.alias(f"_order{i}") for i, c in enumerate(order)
-    ])
-    numbered = running(staged, keys, ["_salt", *[f"_order{i}" for i in range(len(order))]], "_salt", measures)
-    before = F.col("_upto") - (F.lit(1) if amount is None else amount)
-    return numbered.select(*df.columns, before.alias(name))
+    named = {f"_order{i}": c for i, c in enumerate(order)}
+    staged = df.withColumns(
+        {"_key": F.struct(*keys) if keys else F.lit(0), "_salt": F.pmod(F.xxhash64(*order), F.lit(salts)), **named}
+    )
+    measures = [Measure(f"_upto_{name}", "sum", amount) for name, amount in amounts.items()]
+    placed = running(staged, ["_key"], ["_salt", *named], "_salt", measures)
+    before = [(F.col(f"_upto_{name}") - amount).alias(name) for name, amount in amounts.items()]
+    return placed.select(*df.columns, *before)
+
+
+def word_count(text: Column) -> Column:
+    """Number of words of a text (null: 0)."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
