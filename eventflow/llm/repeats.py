@@ -13,7 +13,7 @@ thinned out first: of the grams within a passage only the one with the
 least identifier counts, which equal passages share. Most texts end there,
 because their grams occur once. Neighbouring passages with the same least
 gram form a block; blocks are compared as a whole, and only those that
-differ somewhere are compared passage by passage.
+differ somewhere are compared in pieces, and pieces passage by passage.
 
 To compare buckets across the cluster, texts are packed into batches. A
 batch sends its distinct identifiers, dealt over slots by value, and learns
@@ -41,10 +41,12 @@ WIDTH = 200
 GRAM = 64
 #: Passages of a block at most, so that its first and last one cover it.
 BLOCK = 128
+#: Passages of a piece at most.
+PIECE = 16
 #: Text bytes in a packed batch; one text alone may be longer.
 BATCH_BYTES = 1_000_000
-#: Passages looked at together, which bounds memory for a very long text.
-STEP = 1_000_000
+#: Passages looked at together, few enough for their identifiers to stay in a processor's cache.
+STEP = 100_000
 #: Text bytes per slot of a collection that needs one slot; slots grow with the root of the size.
 SLOT_BYTES = 16_384
 
@@ -73,17 +75,61 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+@dataclass
+class Runs:
+    """Runs of neighbouring passages: blocks, or pieces of them.
+
+    Equal passages always lie in runs of equal ``group``; runs with equal
+    ``ids`` hold the same passages. ``settled`` runs are known to occur
+    again and only speak for others.
+    """
+
+    first: np.ndarray
+    length: np.ndarray
+    group: np.ndarray
+    ids: np.ndarray
+    settled: np.ndarray
+
+    def pick(self, chosen: np.ndarray) -> Runs:
+        return Runs(*(column[chosen] for column in vars(self).values()))
+
+    def places(self) -> np.ndarray:
+        """Every passage's place."""
+        before = np.cumsum(self.length) - self.length
+        return np.arange(self.length.sum()) + np.repeat(self.first - before, self.length)
+
+
 @dataclass
 class Passages:
-    """The passages of a stretch of text, in blocks that share their least gram."""
+    """Identifiers of the passages in a stretch of text that begins ``at``, and their blocks."""
 
     at: int
     ids: np.ndarray
-    first: np.ndarray
-    length: np.ndarray
-    gram: np.ndarray
-    whole: np.ndarray
+    blocks: Runs
     anchors: np.ndarray
+    anchor_ids: np.ndarray
+
+    def pieces(self, blocks: Runs) -> Runs:
+        """Cut blocks where the distance to the first least gram passes a multiple of PIECE."""
+        places = blocks.places()
+        values, rank = np.unique(self.anchor_ids, return_inverse=True)
+        anchors = np.sort((rank << 32) + self.anchors)
+        wanted = np.repeat(np.searchsorted(values, blocks.group), blocks.length)
+        anchor = anchors[np.searchsorted(anchors, (wanted << 32) + places)] & 0xFFFFFFFF if len(places) else places
+        part = (anchor - places) // PIECE
+        new = np.ones(len(places), bool)
+        new[1:] = (np.diff(places) != 1) | (np.diff(anchor) != 0) | (np.diff(part) != 0)
+        new[(np.cumsum(blocks.length) - blocks.length)[blocks.length > 0]] = True
+        start = np.flatnonzero(new)
+        length = np.diff(np.append(start, len(places)))
+        block = np.repeat(np.arange(len(blocks.length)), blocks.length)[start]
+        group = _mix(blocks.group[block], part[start].astype(np.uint64), 4)
+        return Runs(places[start], length, group, _whole(self.ids, places[start], length), blocks.settled[block])
+
+
+def _whole(ids: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Identifier of a run short enough for its first and last passage to cover it."""
+    return _mix(ids[first], ids[first + length - 1], 3) + length.astype(np.uint64)
 
 
 def passages(data: np.ndarray, ends: np.ndarray) -> Iterator[Passages]:
@@ -112,13 +158,9 @@ def passages(data: np.ndarray, ends: np.ndarray) -> Iterator[Passages]:
             first = np.concatenate([np.arange(a, a + c, BLOCK) for a, c in zip(first, length, strict=True)])
             length = np.diff(np.append(first, n))
         first, length = first[inside[first]], length[inside[first]]
-        whole = _mix(full[first], full[first + length - 1], 3) + length.astype(np.uint64)
-        yield Passages(at, full, first, length, least[first], whole, grams[reach == grams])
-
-
-def _within(length: np.ndarray) -> np.ndarray:
-    """0, 1, ... for each of the lengths."""
-    return np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+        blocks = Runs(first, length, least[first], _whole(full, first, length), np.zeros(len(first), bool))
+        anchors = np.flatnonzero(reach == grams)
+        yield Passages(at, full, blocks, anchors, grams[anchors])
 
 
 @dataclass
@@ -137,63 +179,69 @@ class Shared:
     def find(self, ids: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.keys, ids)
 
-    def has(self, ids: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros(len(ids), bool)
-        at = np.minimum(self.find(ids), len(self.keys) - 1)
-        return self.again[at] & (self.keys[at] == ids)
-
-
-def gram_keys(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """First refinement: the least grams and whole blocks of a batch."""
-    found = [np.concatenate([p.anchors, p.whole]) for p in passages(data, ends)]
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
-
-
-def _places(p: Passages, blocks: np.ndarray) -> np.ndarray:
-    length = p.length[blocks]
-    return np.repeat(p.first[blocks], length) + _within(length)
-
-
-def _split(p: Passages, grams: Shared) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks that occur again as a whole, and others whose passages may occur again one by one."""
-    whole = grams.has(p.whole)
-    return whole, grams.has(p.gram) & ~whole
-
-
-def passage_keys(data: np.ndarray, ends: np.ndarray, grams: Shared) -> np.ndarray:
-    """Last refinement: single passages of blocks whose gram occurs again in another setting.
-
-    A block that occurs again as a whole is settled itself, but others may
-    share a part of it. One batch speaks for it then: its lead, if some
-    batch has the gram without the block, and any batch that has both.
-    """
-    blocks = list(passages(data, ends))
-    if not blocks:
-        return np.empty(0, np.uint64)
-    pairs = np.unique(np.stack([np.concatenate([p.gram for p in blocks]), np.concatenate([p.whole for p in blocks])]), axis=1)
-    mixed = np.unique(pairs[0][1:][pairs[0][1:] == pairs[0][:-1]])
-    found = []
-    for p in blocks:
-        whole, rest = _split(p, grams)
-        at, gram = grams.find(p.whole), grams.find(p.gram)
-        speaks = grams.lead[at] & (grams.batches[gram] > grams.batches[at]) | np.isin(p.gram, mixed)
-        found.append(p.ids[_places(p, rest | whole & speaks)])
-    return np.concatenate(found)
-
-
-def covered_bytes(data: np.ndarray, ends: np.ndarray, grams: Shared, singles: Shared) -> np.ndarray:
-    """Whether each byte lies in a passage that occurs again."""
-    change = np.zeros(len(data) + 1, np.int64)
-    for p in passages(data, ends):
-        whole, rest = _split(p, grams)
-        places = _places(p, rest)
-        places = places[singles.has(p.ids[places])]
-        np.add.at(change, p.at + p.first[whole], 1)
-        np.add.at(change, p.at + p.first[whole] + p.length[whole] + WIDTH - 1, -1)
-        np.add.at(change, p.at + places, 1)
-        np.add.at(change, p.at + places + WIDTH, -1)
-    return np.cumsum(change[:-1]) > 0
+    def open(self, runs: Runs, mixed: np.ndarray) -> np.ndarray:
+        """Runs whose passages the next refinement has to compare.
+
+        These are runs that occur once while their group occurs again. A run
+        that occurs again is settled itself, but others of its group may
+        share a part of it. One batch speaks for it then: its lead, if some
+        batch has the group without the run, and any batch that has both.
+        """
+        at, group = self.find(runs.ids), self.find(runs.group)
+        speaks = self.lead[at] & (self.batches[group] > self.batches[at]) | np.isin(runs.group, mixed)
+        return self.again[group] & (speaks | ~self.again[at] & ~runs.settled)
+
+
+def _join(arrays: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate(arrays) if arrays else np.empty(0, np.uint64)
+
+
+def _mixed(runs: list[Runs]) -> np.ndarray:
+    """Groups of which a batch has different runs."""
+    pairs = np.unique(np.stack([_join([r.group for r in runs]), _join([r.ids for r in runs])]), axis=1)[0]
+    return np.unique(pairs[1:][pairs[1:] == pairs[:-1]])
+
+
+class Refinement:
+    """The passages of one batch, refined as far as the answers of other batches are known."""
+
+    def __init__(self, data: np.ndarray, ends: np.ndarray, answers: list[list | None], slots: int):
+        self.parts = list(passages(data, ends))
+        self.runs = [p.blocks for p in self.parts]
+        self.again = np.zeros(len(data) + 1, np.int64)
+        self.keys = _join([np.concatenate([p.anchor_ids, p.blocks.ids]) for p in self.parts])
+        for level, answer in enumerate(answers):
+            known = _shared(self.keys, answer, slots)
+            if level < 2:
+                self._cover([r.pick(known.again[known.find(r.ids)] & ~r.settled) for r in self.runs])
+                mixed = _mixed(self.runs)
+                chosen = []
+                for run in self.runs:
+                    run.settled = run.settled | known.again[known.find(run.ids)]
+                    chosen.append(run.pick(known.open(run, mixed)))
+                self.runs = chosen
+            if level == 0:
+                self.runs = [p.pieces(r) for p, r in zip(self.parts, self.runs, strict=True)]
+                self.keys = _join([np.concatenate([r.group, r.ids]) for r in self.runs])
+            elif level == 1:
+                self.keys = _join([p.ids[r.places()] for p, r in zip(self.parts, self.runs, strict=True)])
+            else:
+                self._cover([self._singles(p, r, known) for p, r in zip(self.parts, self.runs, strict=True)])
+
+    @staticmethod
+    def _singles(part: Passages, runs: Runs, known: Shared) -> Runs:
+        places = runs.pick(~runs.settled).places()
+        places = places[known.again[known.find(part.ids[places])]]
+        return Runs(places, np.ones_like(places), places, places, places)
+
+    def _cover(self, found: list[Runs]) -> None:
+        for part, runs in zip(self.parts, found, strict=True):
+            np.add.at(self.again, part.at + runs.first, 1)
+            np.add.at(self.again, part.at + runs.first + runs.length + WIDTH - 1, -1)
+
+    def covered(self) -> np.ndarray:
+        """Whether each byte lies in a passage that occurs again."""
+        return np.cumsum(self.again[:-1]) > 0
 
 
 def _slots(keys: np.ndarray, slots: int) -> np.ndarray:
@@ -264,20 +312,39 @@ def _answer(table: pa.Table) -> pa.Table:
     return pa.table({"slot": table.column("slot"), "batch": table.column("batch")} | {k: pa.array(v, pa.binary()) for k, v in columns.items()})
 
 
+def _keep_by_batch(packed: DataFrame, parts: int) -> DataFrame:
+    """Write the batches once, dealt so that later joins on ``batch`` leave them where they are.
+
+    Spark forgets how a written table was dealt if adaptive execution made
+    it, so that is off for this one step.
+    """
+    conf = packed.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return materialize(packed.repartition(parts, "batch"))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield {name: batch.column(name)[row].as_py() for name in batch.schema.names}
+
+
 def _ask(packed: DataFrame, find: Callable[[dict], np.ndarray], slots: int) -> DataFrame:
     """(batch, answers): what is known across batches of the identifiers found in each."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                one = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
-                keys = np.unique(find(one))
-                slot, start = np.unique(_slots(keys, slots), return_index=True)
-                blobs = [k.astype("<u8").tobytes() for k in np.split(keys, start[1:])] if len(keys) else []
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(slot.astype(np.int32)), pa.array([one["batch"]] * len(slot), pa.int64()), pa.array(blobs, pa.binary())],
-                    names=["slot", "batch", "keys"],
-                )
+        for row in _rows(batches):
+            keys = np.unique(find(row))
+            slot, start = np.unique(_slots(keys, slots), return_index=True)
+            blobs = [k.astype("<u8").tobytes() for k in np.split(keys, start[1:])] if len(keys) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(slot.astype(np.int32)), pa.array([row["batch"]] * len(slot), pa.int64()), pa.array(blobs, pa.binary())],
+                names=["slot", "batch", "keys"],
+            )
 
     sent = packed.mapInArrow(send, "slot int, batch bigint, keys binary")
     answers = sent.groupBy("slot").applyInArrow(
@@ -301,45 +368,39 @@ def remove_repeats(df: DataFrame, text: str = "text", result: str = "repeats") -
     ship_package(spark)
     df = df.drop(result)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = materialize(df.mapInArrow(_pack(text), "batch bigint, n_bytes bigint, rows binary").repartition(parts, "batch"))
+    packed = _keep_by_batch(df.mapInArrow(_pack(text), "batch bigint, n_bytes bigint, rows binary"), parts)
     total = packed.agg(F.sum("n_bytes")).first()[0] or 0
     slots = max(1, math.ceil(math.sqrt(total / SLOT_BYTES)))
+    asked = packed.select("batch", "rows")
+    levels = ["grams", "pieces", "singles"]
 
-    def first(row: dict) -> np.ndarray:
-        return gram_keys(*_unpack(row["rows"], text)[1:])
-
-    grams = _ask(packed.select("batch", "rows"), first, slots).withColumnRenamed("answers", "grams")
-    asked = packed.select("batch", "rows").join(grams, "batch", "left")
+    def refined(row: dict) -> tuple[pa.Table, np.ndarray, np.ndarray, Refinement]:
+        table, data, ends = _unpack(row["rows"], text)
+        return table, data, ends, Refinement(data, ends, [row[level] for level in levels if level in row], slots)
 
-    def second(row: dict) -> np.ndarray:
-        _, data, ends = _unpack(row["rows"], text)
-        return passage_keys(data, ends, _shared(gram_keys(data, ends), row["grams"], slots))
-
-    singles = _ask(asked, second, slots).withColumnRenamed("answers", "singles")
+    for level in levels:
+        answers = _ask(asked, lambda row: refined(row)[3].keys, slots)
+        asked = asked.join(answers.withColumnRenamed("answers", level), "batch", "left")
     span = pa.struct([("start", pa.int64()), ("length", pa.int64())])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                one = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
-                table, data, ends = _unpack(one["rows"], text)
-                grams = _shared(gram_keys(data, ends), one["grams"], slots)
-                singles = _shared(passage_keys(data, ends, grams), one["singles"], slots)
-                gone = covered_bytes(data, ends, grams, singles)
-                spans, kept = [], []
-                for start, end in zip([0, *ends[:-1]], ends, strict=True):
-                    own = gone[start:end]
-                    turns = np.flatnonzero(np.diff(own, prepend=False, append=False))
-                    spans.append([{"start": a, "length": b - a} for a, b in turns.reshape(-1, 2).tolist()])
-                    kept.append(data[start:end][~own].tobytes())
-                sizes = pa.array(np.diff(ends, prepend=0), pa.int64())
-                found = pa.StructArray.from_arrays(
-                    [sizes, pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary())], names=["n_bytes", "spans", "kept"]
-                )
-                yield from table.append_column(result, found).to_batches()
+        for row in _rows(batches):
+            table, data, ends, refinement = refined(row)
+            gone = refinement.covered()
+            spans, kept = [], []
+            for start, end in zip([0, *ends[:-1]], ends, strict=True):
+                own = gone[start:end]
+                turns = np.flatnonzero(np.diff(own, prepend=False, append=False))
+                spans.append([{"start": a, "length": b - a} for a, b in turns.reshape(-1, 2).tolist()])
+                kept.append(data[start:end][~own].tobytes())
+            sizes = pa.array(np.diff(ends, prepend=0), pa.int64())
+            found = pa.StructArray.from_arrays(
+                [sizes, pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary())], names=["n_bytes", "spans", "kept"]
+            )
+            yield from table.append_column(result, found).to_batches()
 
     kind = T._parse_datatype_string("n_bytes bigint, spans array<struct<start: bigint, length: bigint>>, kept binary")
-    return asked.join(singles, "batch", "left").mapInArrow(finish, T.StructType([*df.schema.fields, T.StructField(result, kind)]))
+    return asked.mapInArrow(finish, T.StructType([*df.schema.fields, T.StructField(result, kind)]))
 
 
 def without_repeats(df: DataFrame, text: str = "text") -> DataFrame:

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from eventflow.llm import repeats
 from eventflow.llm.repeats import WIDTH, remove_repeats
@@ -48,12 +50,43 @@ def test_long_texts_are_cut_into_steps(monkeypatch):
     texts = [t or "" for t in made_up_texts()]
     data = [t.encode() for t in texts]
     joined, ends = np.frombuffer(b"".join(data), np.uint8), np.cumsum([len(d) for d in data])
-    grams = repeats._shared(repeats.gram_keys(joined, ends), None, 1)
-    singles = repeats._shared(repeats.passage_keys(joined, ends, grams), None, 1)
-    gone = repeats.covered_bytes(joined, ends, grams, singles)
+    gone = repeats.Refinement(joined, ends, [None, None, None], 1).covered()
     kept = [joined[a:b][~gone[a:b]].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
     assert kept == [k for k, _ in kept_by_hand(texts)]
 
 
+@pytest.mark.parametrize("seed", range(25))
+def test_batches_agree_with_one_look_at_all(seed):
+    """The refinement of many small batches, with answers exchanged here instead of by Spark."""
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choice("abc") for _ in range(rng.randint(1, 6))).encode()
+    base = [b" ".join(word() for _ in range(rng.randint(40, 150))) for _ in range(3)] + [rng.choice([b"ab", b"q", b"xyz"]) * 150]
+    texts = []
+    for _ in range(40):
+        text = bytearray(b"".join(rng.choice(base)[rng.randint(0, 90) :][: rng.randint(150, 500)] for _ in range(rng.randint(1, 3))))
+        for _ in range(rng.choice([0, 0, 1, 3])):
+            text[rng.randrange(len(text))] = rng.choice(b"abc #")
+        texts.append(bytes(text))
+    batches, answers, slots = [texts[i::9] for i in range(9)], [[] for _ in range(9)], 3
+    joined = [(np.frombuffer(b"".join(b), np.uint8), np.cumsum([len(t) for t in b])) for b in batches]
+    for _ in range(3):
+        sent = []
+        for i, batch in enumerate(joined):
+            keys = np.unique(repeats.Refinement(*batch, answers[i], slots).keys)
+            of = repeats._slots(keys, slots)
+            sent += [(slot, i, keys[of == slot].tobytes()) for slot in range(slots) if (of == slot).any()]
+        found = []
+        for slot in {row[0] for row in sent}:
+            columns = zip(*[row for row in sent if row[0] == slot])
+            found += repeats._answer(pa.table(dict(zip(["slot", "batch", "keys"], map(list, columns))))).to_pylist()
+        for i in range(9):
+            answers[i].append([row for row in found if row["batch"] == i])
+    for i, (data, ends) in enumerate(joined):
+        gone = repeats.Refinement(data, ends, answers[i], slots).covered()
+        kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
+        everywhere = dict(zip(texts, (k for k, _ in kept_by_hand([t.decode() for t in texts]))))
+        assert kept == [everywhere[t] for t in batches[i]]
+
+
 def test_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "text string, n int")).count() == 0
