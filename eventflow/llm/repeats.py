@@ -55,7 +55,8 @@ _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np
 
 def _mix(first: np.ndarray, later: np.ndarray, level: int) -> np.ndarray:
     """Identifier of a string from those of its two parts."""
-    ids = first * (_ODD[level % 3] + np.uint64(2 * level)) + later
+    ids = first * (_ODD[level % 3] + np.uint64(2 * level))
+    ids += later
     ids ^= ids >> np.uint64(32)
     ids *= _ODD[(level + 1) % 3]
     ids ^= ids >> np.uint64(29)
@@ -154,13 +155,14 @@ def passages(data: np.ndarray, ends: np.ndarray) -> Iterator[Passages]:
         reach = _slide(np.concatenate([edge, least, edge]), WIDTH - GRAM + 1, np.maximum)
         first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
         length = np.diff(np.append(first, n))
-        if (length > BLOCK).any():
-            first = np.concatenate([np.arange(a, a + c, BLOCK) for a, c in zip(first, length, strict=True)])
-            length = np.diff(np.append(first, n))
+        cuts = -(-length // BLOCK)
+        first = np.repeat(first - BLOCK * (np.cumsum(cuts) - cuts), cuts) + BLOCK * np.arange(cuts.sum())
+        length = np.diff(np.append(first, n))
         first, length = first[inside[first]], length[inside[first]]
-        blocks = Runs(first, length, least[first], _whole(full, first, length), np.zeros(len(first), bool))
+        # Least values crowd near zero; multiplied by an odd number they spread over all slots.
+        blocks = Runs(first, length, least[first] * _ODD[0], _whole(full, first, length), np.zeros(len(first), bool))
         anchors = np.flatnonzero(reach == grams)
-        yield Passages(at, full, blocks, anchors, grams[anchors])
+        yield Passages(at, full, blocks, anchors, grams[anchors] * _ODD[0])
 
 
 @dataclass
@@ -198,8 +200,10 @@ def _join(arrays: list[np.ndarray]) -> np.ndarray:
 
 def _mixed(runs: list[Runs]) -> np.ndarray:
     """Groups of which a batch has different runs."""
-    pairs = np.unique(np.stack([_join([r.group for r in runs]), _join([r.ids for r in runs])]), axis=1)[0]
-    return np.unique(pairs[1:][pairs[1:] == pairs[:-1]])
+    group, ids = _join([r.group for r in runs]), _join([r.ids for r in runs])
+    order = np.argsort(group)
+    group, ids = group[order], ids[order]
+    return np.unique(group[1:][(group[1:] == group[:-1]) & (ids[1:] != ids[:-1])])
 
 
 class Refinement:
@@ -236,8 +240,8 @@ class Refinement:
 
     def _cover(self, found: list[Runs]) -> None:
         for part, runs in zip(self.parts, found, strict=True):
-            np.add.at(self.again, part.at + runs.first, 1)
-            np.add.at(self.again, part.at + runs.first + runs.length + WIDTH - 1, -1)
+            self.again[part.at + runs.first] += 1
+            self.again[part.at + runs.first + runs.length + WIDTH - 1] -= 1
 
     def covered(self) -> np.ndarray:
         """Whether each byte lies in a passage that occurs again."""
