@@ -8,6 +8,8 @@ their sizes are, which rules most pairs out before anything is compared.
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,24 +28,26 @@ ANCHORS = frozenset(
 )
 #: Content words in a signature.
 CHAIN = 2
-EDGE = ".,;:!?\"'()[]"
+#: Content words after which a stretch counts as one without anchors.
+GAP = 10
+EDGE = string.punctuation + "“”„«»‘’¿¡…"
 
 
 def spot_signatures(text: str, chain: int = CHAIN) -> np.ndarray:
     """Sorted distinct 32-bit signatures of a text.
 
-    Case and punctuation at a word's edges don't count. Chains at the end of
-    the text may be shorter. In a text without anchors every word is one, so
-    that only texts without words have no signatures.
+    Case and punctuation at a word's edges don't count. Where no anchor
+    follows within GAP content words, as in lists or at the end of a text,
+    each word is one, so that only texts without words have no signatures.
     """
     import xxhash
 
-    words = [w.strip(EDGE) or w for w in WORD.findall(text.lower())]
-    anchored = not ANCHORS.isdisjoint(words)
-    found, after = set(), [""] * chain
-    for word in reversed(words):
+    found, after, since = set(), [""] * chain, GAP
+    for word in reversed(WORD.findall(text.lower())):
+        word = word.strip(EDGE) or word
         common = word in ANCHORS
-        if common or not anchored:
+        since = 0 if common else since + 1
+        if common or since > GAP:
             found.add(" ".join([word, *after]))
         if not common:
             after = [word, *after[:-1]]

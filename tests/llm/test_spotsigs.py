@@ -12,7 +12,7 @@ from eventflow.llm.spotsigs import edited_fingerprints, jaccard, spot_signatures
 def test_signatures_follow_anchors():
     import xxhash
 
-    spots = {"the cat sat", "on mat ", "the mat "}
+    spots = {"the cat sat", "on mat ", "the mat ", "mat  "}
     assert set(spot_signatures("The cat sat on the mat.").tolist()) == {xxhash.xxh32_intdigest(s) for s in spots}
     assert len(spot_signatures("xyzzy plugh")) == 2 and not len(spot_signatures(" \n"))
 
@@ -25,7 +25,7 @@ def test_pruned_likeness_equals_plain(least):
         one, other = ({x for x in whole if rng.random() < rng.choice([0.5, 0.95, 1])} for _ in range(2))
         plain = len(one & other) / len(one | other) if one | other else 1.0
         found = jaccard(*(np.array(sorted(s), np.uint32) for s in (one, other)), least)
-        assert found == (plain if plain >= least else pytest.approx(0.0)) or plain < least and found == plain
+        assert found in ((plain,) if plain >= least else (plain, 0.0))
 
 
 def test_documents_meet_their_followers(spark, tmp_path):
