@@ -8,7 +8,6 @@ smoothing, and background counts scaled to the size of the target's.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.text import WordTokens, text_udf
+from eventflow.llm.text import text_udf, word_tokens
 from eventflow.session import ship_package
 from eventflow.sources.tables import read_table
 
-VOCABULARY = "word_bpe_49k.json"
 #: Ids of the vocabulary, and one more that stands before a text's first token.
 TOKENS = 49_409
 #: Token pairs are counted in this many cells, chosen by a hash. It bounds the model, not the texts counted.
@@ -32,15 +30,6 @@ STRETCH = 1 << 12
 PRIOR = 50.0
 
 
-def _tokens(vocabulary: str | None) -> WordTokens:
-    from tokenizers import Tokenizer
-
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    tokenizer.encode_special_tokens = True
-    return WordTokens(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
-
-
 def _cells(ids: np.ndarray) -> np.ndarray:
     """Cell of each token together with the one before it."""
     before = np.concatenate(([TOKENS - 1], ids[:-1]))
@@ -76,7 +65,7 @@ def fit_models(df: DataFrame, target: Column, text: str = "text", vocabulary: st
     extent = CELLS + -(-TOKENS // STRETCH) * STRETCH
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, counts = _tokens(vocabulary), np.zeros((2, extent), np.uint32)
+        tokens, counts = word_tokens(vocabulary), np.zeros((2, extent), np.uint32)
         for batch in batches:
             for value, wanted in zip(batch.column(0), batch.column(1), strict=True):
                 ids = np.frombuffer(tokens.ids(value.as_py() or ""), "<u4")
@@ -117,7 +106,7 @@ def score_texts(df: DataFrame, models: Models, text: str = "text", result: str =
     shared = df.sparkSession.sparkContext.broadcast(models)
 
     def make():
-        tokens = _tokens(vocabulary)
+        tokens = word_tokens(vocabulary)
 
         def each(value: str) -> tuple:
             ids = np.frombuffer(tokens.ids(value), "<u4")

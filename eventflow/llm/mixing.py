@@ -30,6 +30,8 @@ GOLDEN = (math.sqrt(5) - 1) / 2
 CELLS = 4096
 #: Slots ranked together.
 STRETCH = 100_000
+#: Parts of a source that are joined to its figures apart.
+PARTS = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -107,8 +109,12 @@ def mix_sources(
     blocks = slots.groupBy("_source").agg(F.count("*").alias("n")).join(targets, "_source")
     blocks = blocks.select("_source", "source_size", "target", owed.alias("_owed"), F.ceil(owed / F.col("n")).alias("_block"))
 
+    # One row per source meets all the source's rows; parts keep those of a large source apart.
+    placed = placed.withColumn("_part", F.pmod("_row", F.lit(PARTS)))
+    blocks = blocks.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
     # Each time a row comes round, its words up to what the source owes fall into one block or several.
-    turns = placed.select("_source", "_row", "_start", "_size").join(blocks, "_source")
+    turns = placed.select("_source", "_part", "_row", "_start", "_size").join(blocks, ["_source", "_part"])
     turns = turns.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(most) - 1))))
     turns = turns.withColumn("_from", F.col("_start") + F.col("_turn") * F.col("source_size"))
     turns = turns.withColumn("_to", F.least(F.col("_from") + F.col("_size"), F.col("_owed")))
@@ -117,7 +123,7 @@ def mix_sources(
     filled = pieces.join(slots, ["_source", "rank"]).groupBy("_source", "_row").agg(
         F.sum(length).alias("taken"), F.sum(F.expr("int(rank = _from div _block)")).alias("times")
     )
-    judged = placed.select("_source", "_row").join(blocks, "_source").join(filled, ["_source", "_row"], "left")
+    judged = placed.select("_source", "_part", "_row").join(blocks, ["_source", "_part"]).join(filled, ["_source", "_row"], "left")
     mix = F.struct("source_size", "target", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("taken", "times")])
     return placed.join(judged.select("_source", "_row", mix.alias(result)), ["_source", "_row"]).select(*df.columns, result)
 

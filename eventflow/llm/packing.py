@@ -11,7 +11,6 @@ each length then tell every piece its place in the plan.
 
 from __future__ import annotations
 
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -22,11 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.text import WordTokens, place_rows, text_udf
+from eventflow.llm.text import place_rows, text_udf, word_tokens
 from eventflow.session import materialize, ship_package
 from eventflow.sources.tables import read_table
 
-VOCABULARY = "word_bpe_49k.json"
 SEQUENCE = 4096
 END_ID = 1
 #: Pieces up to this share of a sequence are short.
@@ -211,12 +209,7 @@ def token_pieces(spark: SparkSession, text: Column, capacity: int = SEQUENCE, vo
     ship_package(spark)
 
     def make():
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_file(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-        tokenizer.encode_special_tokens = True
-        tokens = WordTokens(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+        tokens = word_tokens(vocabulary)
 
         def each(value: str) -> tuple:
             ids = tokens.ids(value) + END_ID.to_bytes(4, "little")

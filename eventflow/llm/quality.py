@@ -12,6 +12,7 @@ import os
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -89,17 +90,23 @@ def fertility_measures(ids: np.ndarray, n_chars: int, is_byte: np.ndarray) -> tu
     return n_chars / len(ids), float(is_byte[ids].mean()), abs(float((shares * np.log2(shares)).sum()))
 
 
+@lru_cache(maxsize=2)
+def piece_tokens(vocabulary: str | None = None) -> tuple[WordTokens, np.ndarray]:
+    """Tokens by a vocabulary with byte fallback, and which of its ids are bytes; shared by a worker's tasks."""
+    import sentencepiece
+
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+    is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
+    return WordTokens(lambda words: pieces.encode(words, num_threads=1)), is_byte
+
+
 def measure_texts(spark: SparkSession, text: Column, vocabulary: str | None = None) -> Column:
     """Struct of all measures of a text column (null: as the empty text)."""
     ship_package(spark)
 
     def make():
-        import sentencepiece
-
-        path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-        pieces = sentencepiece.SentencePieceProcessor(model_file=path)
-        is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
-        tokens = WordTokens(lambda words: pieces.encode(words, num_threads=1))
+        tokens, is_byte = piece_tokens(vocabulary)
 
         def each(value: str) -> tuple:
             base = base_measures(value)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,8 +18,12 @@ from eventflow.operators.scan import Measure, running
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD = re.compile(WORD_PATTERN)
 
-#: Words whose tokens a Python worker remembers before it starts afresh (about 60 MB).
-CACHED_WORDS = 300_000
+#: Words whose tokens a Python worker remembers before it starts afresh (about 200 MB).
+CACHED_WORDS = 1_000_000
+#: File of the vocabulary that counts and cuts training text.
+WORD_VOCABULARY = "word_bpe_49k.json"
+#: Marks that end a word and are tokenised by themselves if a letter or digit comes before them.
+MARKS = ".,;:!?%$#*&|"
 
 
 class WordTokens:
@@ -25,25 +32,53 @@ class WordTokens:
     ``encode`` turns a list of words into one list of ids per word. The
     vocabularies used here never join characters across white space, so the
     ids of a text are those of its words in order, and frequent words are
-    tokenised once per task instead of once per use.
+    tokenised once instead of once per use. With ``marks``, a word and the
+    marks at its end are remembered apart, and ASCII words in lower case.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = CACHED_WORDS):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], marks: str = "", limit: int = CACHED_WORDS):
         self.encode = encode
+        self.marks = marks
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
+    def _parts(self, word: str) -> tuple[str, ...]:
+        stem = word.rstrip(self.marks)
+        if not self.marks or not stem or not stem[-1].isalnum():
+            return (word,)
+        small = stem.lower() if stem.isascii() else stem
+        return (small, word[len(stem) :]) if len(stem) < len(word) else (small,)
+
+    def _learn(self, words: Iterable[str]) -> None:
+        parts = {word: self._parts(word) for word in words}
+        new = list({part for own in parts.values() for part in own if part not in self.known})
+        for part, ids in zip(new, self.encode(new), strict=True):
+            self.known[part] = array("I", ids).tobytes()
+        for word, own in parts.items():
+            self.known[word] = b"".join([self.known[part] for part in own])
+
     def ids(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
+        """The text's ids as unsigned 32-bit integers in the machine's order, which is little-endian on all that Spark runs on."""
         words = WORD.findall(text)
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > self.limit:
+        try:
+            return b"".join([self.known[word] for word in words])
+        except KeyError:
+            distinct = set(words)
+            if len(self.known) + len(distinct) > self.limit:
                 self.known = {}
-                new = list(set(words))
-            for word, ids in zip(new, self.encode(new), strict=True):
-                self.known[word] = b"".join(i.to_bytes(4, "little") for i in ids)
-        return b"".join([self.known[w] for w in words])
+            self._learn(distinct.difference(self.known))
+            return b"".join([self.known[word] for word in words])
+
+
+@lru_cache(maxsize=2)
+def word_tokens(vocabulary: str | None = None) -> WordTokens:
+    """Tokens by the word vocabulary (a path, or its file in TOKENIZER_DIR), shared by all tasks of a Python worker."""
+    from tokenizers import Tokenizer
+
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
+    tokenizer.encode_special_tokens = True
+    return WordTokens(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], MARKS)
 
 
 def text_udf(make: Callable[[], Callable[[str], tuple]], schema: str):

@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventflow.llm.lm_scores import PRIOR, TOKENS, _tokens, fit_models, score_texts
+from eventflow.llm.lm_scores import PRIOR, TOKENS, fit_models, score_texts
+from eventflow.llm.text import word_tokens
 
 
 def made_up(rng, wanted):
@@ -26,7 +27,7 @@ def test_losses_and_held_out_accuracy(spark):
     frame = spark.createDataFrame(rows, "doc_id int, text string, scores boolean").repartition(3)
     models = fit_models(frame.where("doc_id < 200 or doc_id >= 900"), F.col("scores"))
 
-    tokens = _tokens(None)
+    tokens = word_tokens()
     ids = {i: np.frombuffer(tokens.ids(t or ""), "<u4").tolist() for i, t, _ in rows}
     single, pairs = [Counter(), Counter()], [Counter(), Counter()]
     for i, _, wanted in rows:

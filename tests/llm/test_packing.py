@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from eventflow.llm.packing import VOCABULARY, pack_pieces, pack_texts, place_table, plan_sequences
+from eventflow.llm.packing import pack_pieces, pack_texts, place_table, plan_sequences
+from eventflow.llm.text import WORD_VOCABULARY
 from eventflow.sources.tables import read_table
 
 
@@ -68,9 +69,9 @@ def test_pieces_get_places(spark):
 
 def test_texts_are_tokenised_whole(spark, odd):
     documents = read_table(spark, odd, "documents").select("doc_id", "text")
-    odd_texts = ["don't  STOP <|endoftext|> now", "é x ́y", "", None, "\t\n", "a" * 5000, "1 2" * 9000]
+    odd_texts = ["It's 5%. ²! x). A.B.!? ΟΔΟΣ, İx. don'T' e\u0301!", "don't  STOP <|endoftext|> now", "é x ́y", "", None, "\t\n", "a" * 5000, "1 2" * 9000]
     documents = documents.union(spark.createDataFrame([(10**6 + i, t) for i, t in enumerate(odd_texts)], "doc_id bigint, text string"))
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
     tokenizer.encode_special_tokens = True
     expected = []
     for doc, text in documents.collect():
