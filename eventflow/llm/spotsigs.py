@@ -8,6 +8,7 @@ their sizes are, which rules most pairs out before anything is compared.
 
 from __future__ import annotations
 
+import hashlib
 import string
 
 import numpy as np
@@ -100,7 +101,7 @@ def likeness(one: Column, other: Column, least: float = 0.0) -> Column:
 
 
 def deal_in_order(df: DataFrame, order: str) -> DataFrame:
-    """Deal rows over ranges of descending ``order`` (``_range``), with the row that follows each range.
+    """Put rows in ranges of descending ``order`` (``_range``), with the row that follows each range.
 
     The first row of a range is also given to the range before it, marked
     as ``_guest``, and that of the first range to the last. So every row
@@ -123,27 +124,38 @@ def deal_in_order(df: DataFrame, order: str) -> DataFrame:
     stays = F.array(F.struct(F.col("_range").alias("at"), F.lit(0).alias("guest")))
     visit = F.array(F.struct(F.col("_before").alias("at"), F.lit(1).alias("guest")))
     dealt = both.withColumn("_in", F.explode(F.when(F.col("_before").isNull(), stays).otherwise(F.concat(stays, visit))))
-    dealt = dealt.select(*df.columns, F.col("_in")["at"].alias("_range"), F.col("_in")["guest"].alias("_guest"))
-    return dealt.repartition(parts, "_range")
+    return dealt.select(*df.columns, F.col("_in")["at"].alias("_range"), F.col("_in")["guest"].alias("_guest"))
 
 
 def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's fingerprint, and how alike it stays when its second half is overwritten."""
+    """Every document's fingerprint, and how alike it stays when its second half is overwritten.
+
+    The overwriting text is the beginning of the next document. All figures
+    of a document come from one function, so that a task needs one worker.
+    """
+    ship_package(spark)
     text = F.coalesce("text", F.lit(""))
     documents = read_table(spark, root, "documents").select("doc_id", text.alias("text"))
-    marked = deal_in_order(documents, "doc_id").withColumn("spots", signatures(spark, F.col("text")))
     order = Window.partitionBy("_range").orderBy("_guest", F.col("doc_id").desc_nulls_last(), "text")
-    pairs = marked.withColumn("next", F.lead(F.struct("text", "spots")).over(order)).where("_guest = 0")
-    half = F.floor(F.length("text") / 2).cast("int")
-    kept = F.col("text").substr(F.lit(1), F.length("text") - half)
-    pairs = pairs.withColumn("edited", F.concat(kept, F.col("next")["text"].substr(F.lit(1), half)))
-    pairs = pairs.withColumn("edited_spots", signatures(spark, F.col("edited")))
-    return pairs.select(
-        "doc_id",
-        F.length("text").cast("bigint").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.lower(F.hex("spots")).alias("fingerprint"),
-        F.lower(F.hex("edited_spots")).alias("edited_fingerprint"),
-        likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
-        likeness(F.col("spots"), F.col("next")["spots"]).alias("near_next"),
+    pairs = deal_in_order(documents, "doc_id").withColumn("next", F.lead("text").over(order)).where("_guest = 0")
+
+    @F.arrow_udf(
+        returnType="struct<n_chars: bigint, edited_sha256: string, fingerprint: string, edited_fingerprint: string, "
+        "near_edited: double, near_next: double>"
     )
+    def compare(texts: pa.Array, followers: pa.Array) -> pa.Array:
+        rows = []
+        for own, after in zip(texts, followers, strict=True):
+            own, after = own.as_py(), after.as_py()
+            half = len(own) // 2
+            edited = own[: len(own) - half] + after[:half]
+            spots, changed, other = (spot_signatures(t) for t in (own, edited, after))
+            digest = hashlib.sha256(edited.encode()).hexdigest()
+            prints = [s.astype("<u4").tobytes().hex() for s in (spots, changed)]
+            rows.append((len(own), digest, *prints, jaccard(spots, changed), jaccard(spots, other)))
+        kinds = [pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
+        names = ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+        columns = list(zip(*rows, strict=True)) or [()] * len(names)
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+    return pairs.select("doc_id", compare("text", "next").alias("found")).select("doc_id", "found.*")

@@ -5,8 +5,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from eventflow.llm.spotsigs import edited_fingerprints, jaccard, spot_signatures
+from eventflow.llm.spotsigs import edited_fingerprints, jaccard, likeness, signatures, spot_signatures
 
 
 def test_signatures_follow_anchors():
@@ -47,6 +48,13 @@ def test_documents_meet_their_followers(spark, tmp_path):
     assert all(r.near_edited == 1 for r in found if r.fingerprint == r.edited_fingerprint)
 
 
+def test_column_functions(spark):
+    frame = spark.createDataFrame([("the cat sat on the mat", "the cat sat on a mat"), (None, "the end"), ("a b", "a b")], "one string, other string")
+    spots = frame.select(signatures(spark, F.col("one")).alias("one"), signatures(spark, F.col("other")).alias("other"))
+    found = [r.near for r in spots.select(likeness(F.col("one"), F.col("other"), 0.1).alias("near")).collect()]
+    assert 0.1 < found[0] < 1 and found[1:] == [0.0, 1.0]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "the one and only text")]])
 def test_few_rows(spark, tmp_path, rows):
     spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
