@@ -26,15 +26,20 @@ TOKENS = 49_409
 CELLS = 1 << 20
 #: Cells added up together when tasks' counts meet.
 STRETCH = 1 << 12
+#: Texts whose cells are counted at a time.
+TEXTS = 256
 #: How many pairs' worth of evidence the single-token model counts for.
 PRIOR = 50.0
 
 
 def _cells(ids: np.ndarray) -> np.ndarray:
     """Cell of each token together with the one before it."""
-    before = np.concatenate(([TOKENS - 1], ids[:-1]))
-    pair = (before.astype(np.uint64) * np.uint64(TOKENS) + ids) * np.uint64(0x9E3779B97F4A7C15)
-    return (pair >> np.uint64(64 - (CELLS.bit_length() - 1))).astype(np.int64)
+    pair = ids.astype(np.uint64)
+    pair[1:] += pair[:-1] * np.uint64(TOKENS)
+    pair[0] += np.uint64((TOKENS - 1) * TOKENS)
+    pair *= np.uint64(0x9E3779B97F4A7C15)
+    pair >>= np.uint64(64 - (CELLS.bit_length() - 1))
+    return pair.view(np.int64)
 
 
 @dataclass
@@ -44,13 +49,21 @@ class Models:
     pairs: np.ndarray
     single: np.ndarray
 
-    def losses(self, ids: np.ndarray) -> np.ndarray:
-        """Bits that the target and the background model need for each token."""
-        before = np.concatenate(([TOKENS - 1], ids[:-1])).astype(np.int64)
+    def __post_init__(self):
         sizes = self.single.sum(1, keepdims=True)
         scale = np.minimum(1.0, sizes[0] / np.maximum(sizes, 1))
-        alone = (self.single[:, ids] * scale + 1) / (sizes * scale + TOKENS)
-        return -np.log2((self.pairs[:, _cells(ids)] * scale + PRIOR * alone) / (self.single[:, before] * scale + PRIOR))
+        alone = PRIOR * (self.single * scale + 1) / (sizes * scale + TOKENS)
+        # Both models' figures lie side by side, so that a token needs one look into each table.
+        tables = (self.pairs * scale, alone, self.single * scale + PRIOR)
+        self.pair, self.alone, self.first = (np.ascontiguousarray(t.T, np.float32) for t in tables)
+
+    def losses(self, ids: np.ndarray) -> np.ndarray:
+        """Bits that the target and the background model need for each token."""
+        likely = self.pair[_cells(ids)]
+        likely += self.alone[ids]
+        likely[1:] /= self.first[ids[:-1]]
+        likely[0] /= self.first[TOKENS - 1]
+        return -np.log2(likely, out=likely)
 
 
 def fit_models(df: DataFrame, target: Column, text: str = "text", vocabulary: str | None = None) -> Models:
@@ -66,15 +79,25 @@ def fit_models(df: DataFrame, target: Column, text: str = "text", vocabulary: st
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts = word_tokens(vocabulary), np.zeros((2, extent), np.uint32)
+        cells: tuple[list, list] = ([], [])
+
+        def add_up() -> None:
+            for row, found in enumerate(cells):
+                if found:
+                    counts[row] += np.bincount(np.concatenate(found), minlength=extent).astype(np.uint32)
+                    found.clear()
+
         for batch in batches:
             for value, wanted in zip(batch.column(0), batch.column(1), strict=True):
                 ids = np.frombuffer(tokens.ids(value.as_py() or ""), "<u4")
                 if len(ids):
-                    cells = np.concatenate([_cells(ids), CELLS + ids.astype(np.int64), [CELLS + TOKENS - 1]])
-                    cell, times = np.unique(cells, return_counts=True)
-                    counts[1, cell] += times.astype(np.uint32)
+                    own = np.concatenate([_cells(ids), CELLS + ids.astype(np.int64), [CELLS + TOKENS - 1]])
+                    cells[1].append(own)
                     if wanted.as_py():
-                        counts[0, cell] += times.astype(np.uint32)
+                        cells[0].append(own)
+                if len(cells[1]) == TEXTS:
+                    add_up()
+        add_up()
         parts = counts.reshape(2, -1, STRETCH)
         used = np.flatnonzero(parts[1].any(axis=1))
         blobs = [np.ascontiguousarray(parts[:, i]).tobytes() for i in used]
@@ -112,7 +135,7 @@ def score_texts(df: DataFrame, models: Models, text: str = "text", result: str =
             ids = np.frombuffer(tokens.ids(value), "<u4")
             if not len(ids):
                 return 0, 0.0, 0.0, 0.0
-            target, background = shared.value.losses(ids).mean(axis=1).tolist()
+            target, background = shared.value.losses(ids).mean(axis=0, dtype=np.float64).tolist()
             return len(ids), target, background, target - background
 
         return each
@@ -125,5 +148,6 @@ def quality_likeness(spark: SparkSession, root: str) -> DataFrame:
     """How much better a model of the documents labelled good predicts each document than one of all documents."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct().withColumn("_good", F.lit(True))
-    models = fit_models(documents.join(good, "doc_id", "left"), F.col("_good"))
+    # A merge join at every size: labels grow with the documents, so they are not for broadcasting.
+    models = fit_models(documents.join(good.hint("merge"), "doc_id", "left"), F.col("_good"))
     return score_texts(documents, models).select("doc_id", "scores.*")
