@@ -54,8 +54,3 @@ def approx_distinct_count(
     sketch = F.hll_sketch_agg(F.col(value), lg_config_k)
     agg = F.hll_sketch_estimate(sketch).cast("double").alias(name)
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
-
-
-def dedup_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep one row per distinct combination of ``cols`` (nulls compare equal)."""
-    return df.dropDuplicates(list(cols))

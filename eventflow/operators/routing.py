@@ -63,7 +63,7 @@ def seeded_shuffle(
     rank = F.row_number().over(Window.partitionBy("_group").orderBy("_salt", unique))
     offset = F.pmod(F.xxhash64(F.col("_group"), F.lit(seed)), F.lit(n))
     dealt = salted.withColumn("target", F.pmod(rank + offset, F.lit(n)).cast("int"))
-    return dealt.drop("_salt", "_group").repartition(n, "target")
+    return dealt.drop("_salt", "_group").repartitionById(n, "target")
 
 
 def partition_ids(df: DataFrame, name: str = "partition_id") -> DataFrame:

@@ -235,14 +235,6 @@ def first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str], f
     )
 
 
-def last_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """The latest row (in ``order``) of each group, map-side combined."""
-    best = F.max_by(F.struct(*[F.col(f) for f in fields]), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*group).agg(best.alias("_row")).select(
-        *group, *[F.col("_row")[f].alias(f) for f in fields if f not in group]
-    )
-
-
 def segments_by_previous(
     df: DataFrame,
     key: Sequence[str],

@@ -1,7 +1,7 @@
 """Feed ingest jobs: typed rows and quarantined lines per topic of the raw feed.
 
-The batch jobs return the typed rows; :func:`ingest` also writes both
-outputs. The streaming form (reading the feed as a stream from its
+The batch jobs write both outputs from one parse (:func:`ingest`) and
+return the typed rows. The streaming form (reading the feed as a stream from its
 earliest offsets and writing both tables with exactly-once batches) is
 :func:`eventflow.streaming.ingest.run_feed_ingest`.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.session import fresh_path
 from eventflow.sources import feed as FD
 from eventflow.sources.tables import read_table
 
@@ -45,6 +46,13 @@ def _typed(spark: SparkSession, root: str, fmt: FD.FeedFormat) -> DataFrame:
     return rows
 
 
+def _ingested(spark: SparkSession, root: str, fmt: FD.FeedFormat) -> DataFrame:
+    """Write both tables of a topic to fresh folders and return the typed rows."""
+    rows_path = fresh_path(spark, f"{fmt.topic}-rows")
+    ingest(spark, root, fmt.topic, rows_path, fresh_path(spark, f"{fmt.topic}-quarantine"))
+    return spark.read.parquet(rows_path)
+
+
 def quarantine(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """Malformed lines of one topic: feed_partition, feed_offset, payload."""
     _, bad = FD.split_feed(read_table(spark, root, "raw_lines"), FD.FORMATS[topic])
@@ -64,17 +72,17 @@ def sensor_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def order_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed order events from the feed (an empty tx_id becomes null)."""
-    return _typed(spark, root, FD.ORDER)
+    return _ingested(spark, root, FD.ORDER)
 
 
 def receipt_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed bank receipts from the feed."""
-    return _typed(spark, root, FD.RECEIPT)
+    return _ingested(spark, root, FD.RECEIPT)
 
 
 def adclick_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed ad clicks from the feed."""
-    return _typed(spark, root, FD.ADCLICK)
+    return _ingested(spark, root, FD.ADCLICK)
 
 
 def ingest(spark: SparkSession, root: str, topic: str, rows_path: str, quarantine_path: str) -> None:

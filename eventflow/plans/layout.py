@@ -30,25 +30,25 @@ def shuffle_rows(spark: SparkSession, root: str, n: int = 64, seed: int = 7) ->
     """Behaviour events placed pseudo-randomly (reproducible for a seed): seq, partition_id."""
     rows = read_table(spark, root, "behavior_log").select("seq")
     placed = routing.seeded_shuffle(rows, n, seed, "seq")
-    return placed.select("seq", F.col("target").alias("partition_id"))
+    return routing.partition_ids(placed).select("seq", "partition_id")
 
 
-def resize(df: DataFrame, n: int) -> DataFrame:
-    """Change the partition count: ``coalesce`` going down (merges whole
-    partitions, no shuffle), ``repartition`` going up."""
-    if n < df.rdd.getNumPartitions():
-        return df.coalesce(n)
-    return df.repartition(n)
+def resize(df: DataFrame, start: int, n: int) -> DataFrame:
+    """Change the partition count from ``start`` to ``n``: ``coalesce`` going down
+    (merges whole partitions, no shuffle), ``repartition`` going up."""
+    return df.coalesce(n) if n < start else df.repartition(n)
 
 
 def resize_partitions(spark: SparkSession, root: str, start: int = 2, n: int = 4) -> DataFrame:
     """Readings laid out in ``start`` partitions, then resized to ``n``: seq, partition_id."""
     rows = read_table(spark, root, "sensor_readings").select("seq").repartition(start)
-    return routing.partition_ids(resize(rows, n))
+    # The first placement stays in the rows, or Spark would drop that step as useless.
+    before = rows.withColumn("before", F.spark_partition_id())
+    return routing.partition_ids(resize(before, start, n)).where("before >= 0").select("seq", "partition_id")
 
 
 def resize_partitions_down(spark: SparkSession, root: str) -> DataFrame:
     """Readings in 4 partitions coalesced to 2: seq, before (the 4-way id), partition_id."""
     rows = read_table(spark, root, "sensor_readings").select("seq").repartition(4)
     before = rows.withColumn("before", F.spark_partition_id())
-    return routing.partition_ids(resize(before, 2))
+    return routing.partition_ids(resize(before, 4, 2))

@@ -49,18 +49,15 @@ def stream_table(
 ) -> DataFrame:
     """Read one table as a stream with its fixed schema.
 
-    The file source watches the table's folder and picks up only files whose
-    name matches the table, so new files dropped next to it arrive as new
-    micro-batches while the query runs or after a restart.
+    The table is a folder of part files or one file. Files added to the
+    folder arrive as new micro-batches while the query runs or after a
+    restart; tables with similar names are left alone.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root.rstrip("/"))
+    # Spark streams a single file only if the path is a pattern; this one matches just the table.
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def read_lines(

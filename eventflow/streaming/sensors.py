@@ -27,9 +27,11 @@ def window_counts(readings: DataFrame, size: str = "5 seconds", delay: str = "3
     )
 
 
-def run_window_counts(spark: SparkSession, root: str, out: str, checkpoint: str) -> None:
+def run_window_counts(
+    spark: SparkSession, root: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
     """Append closed window counts to a Parquet table (the file sink commits each batch once)."""
-    readings = stream_table(spark, root, "sensor_readings", max_files_per_trigger=1)
+    readings = stream_table(spark, root, "sensor_readings", max_files_per_trigger)
     writer = window_counts(readings).writeStream.outputMode("append").format("parquet").option("path", out)
     run_available(writer, checkpoint)
 

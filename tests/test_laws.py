@@ -33,6 +33,13 @@ def test_rebalance_and_shuffle_are_even(spark, odd):
         assert min(counts) >= int(0.9 * n / 64) and max(counts) <= -(-int(1.1 * n) // 64) + 1
 
 
+def test_shuffled_rows_are_where_they_say(spark, odd):
+    placed = layout.shuffle_rows(spark, odd)
+    assert placed.rdd.getNumPartitions() == 64
+    actual = placed.withColumn("now", F.spark_partition_id())
+    assert actual.where("now != partition_id").count() == 0
+
+
 def test_shuffle_is_seeded_and_reproducible(spark, small):
     a = sorted(layout.shuffle_rows(spark, small, seed=1).collect())
     b = sorted(layout.shuffle_rows(spark, small, seed=1).collect())

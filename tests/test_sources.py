@@ -18,10 +18,10 @@ def _write(folder, name, text):
 def test_csv_lines_fill_a_fixed_schema(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     # Made-up order log lines for the test; the empty field is an empty transaction id.
-    path = _write(folder, "orders.csv", "1,create,,1558430842\n1,pay,tx9,1558430900\n2,create,,1558430843")
+    path = _write(folder, "orders.csv", "71,create,,1772600000\n71,pay,txa1,1772600042\n88,refund,,1772611111")
     df = read_lines(spark, path, "order_id bigint, event_type string, tx_id string, event_time bigint")
     rows = sorted(tuple(r) for r in df.collect())
-    assert rows == [(1, "create", None, 1558430842), (1, "pay", "tx9", 1558430900), (2, "create", None, 1558430843)]
+    assert rows == [(71, "create", None, 1772600000), (71, "pay", "txa1", 1772600042), (88, "refund", None, 1772611111)]
 
 
 def test_malformed_csv_fails_by_default(spark):

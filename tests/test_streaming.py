@@ -17,7 +17,10 @@ def _halves(table_name, src_root):
     table = pq.read_table(os.path.join(src_root, f"{table_name}.parquet"))
     half = table.num_rows // 2
     folder = tempfile.mkdtemp(prefix="stream-in-")
-    pq.write_table(table.slice(0, half), os.path.join(folder, f"{table_name}-0.parquet"))
+    os.mkdir(os.path.join(folder, f"{table_name}.parquet"))
+    pq.write_table(table.slice(0, half), os.path.join(folder, f"{table_name}.parquet", "part-0.parquet"))
+    # A table with a similar name, which no stream may read.
+    pq.write_table(table, os.path.join(folder, f"{table_name}_old.parquet"))
     return folder, table.slice(half)
 
 
@@ -27,7 +30,7 @@ def test_word_count_survives_restarts(spark):
     work = tempfile.mkdtemp(prefix="wc-")
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     stream_words.run_word_count(spark, folder, out, ck)
-    pq.write_table(rest, os.path.join(folder, "text_lines-1.parquet"))
+    pq.write_table(rest, os.path.join(folder, "text_lines.parquet", "part-1.parquet"))
     stream_words.run_word_count(spark, folder, out, ck)
     stream_words.run_word_count(spark, folder, out, ck)
     got = stream_words.current_counts(spark, out)
@@ -42,7 +45,7 @@ def test_feed_ingest_survives_restarts(spark):
     work = tempfile.mkdtemp(prefix="ingest-")
     rows, bad, ck = (os.path.join(work, p) for p in ("rows", "bad", "ck"))
     ingest.run_feed_ingest(spark, folder, "sensor", rows, bad, ck)
-    pq.write_table(rest, os.path.join(folder, "raw_lines-1.parquet"))
+    pq.write_table(rest, os.path.join(folder, "raw_lines.parquet", "part-1.parquet"))
     ingest.run_feed_ingest(spark, folder, "sensor", rows, bad, ck)
     got = ingest.read_output(spark, rows)
     expected = feeds.sensor_feed(spark, src)
@@ -97,8 +100,9 @@ def _arrival_parts(src_root, parts=3):
     )
     folder = tempfile.mkdtemp(prefix="arrivals-")
     step = -(-table.num_rows // parts)
+    os.mkdir(os.path.join(folder, "sensor_readings.parquet"))
     for i in range(parts):
-        path = os.path.join(folder, f"sensor_readings-{i}.parquet")
+        path = os.path.join(folder, "sensor_readings.parquet", f"part-{i}.parquet")
         pq.write_table(table.slice(i * step, step), path)
         # The file source takes files in modification-time order (millisecond
         # precision); space them out so the parts arrive in order.
