@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.text import text_udf, word_tokens
-from eventflow.session import ship_package
+from eventflow.session import materialize, ship_package
 from eventflow.sources.tables import read_table
 
 #: Ids of the vocabulary, and one more that stands before a text's first token.
@@ -66,11 +66,22 @@ class Models:
         return -np.log2(likely, out=likely)
 
 
-def fit_models(df: DataFrame, target: Column, text: str = "text", vocabulary: str | None = None) -> Models:
+def token_ids(spark: SparkSession, text: Column, vocabulary: str | None = None) -> Column:
+    """Token ids of a text column as little-endian 16-bit integers (null: none)."""
+    ship_package(spark)
+
+    def make():
+        tokens = word_tokens(vocabulary)
+        return lambda value: (np.frombuffer(tokens.ids(value), "<u4").astype("<u2").tobytes(),)
+
+    return text_udf(make, "ids binary")(text)["ids"]
+
+
+def fit_models(df: DataFrame, target: Column, ids: str = "ids") -> Models:
     """Count token pairs over all texts, and over those where ``target`` holds.
 
     Tasks add up their own counts and send them in stretches of cells; the
-    driver receives the sums, whose number CELLS fixes. Null texts have no
+    driver receives the sums, whose number CELLS fixes. Null ``ids`` are no
     tokens and a null ``target`` is false. A token's first-of-a-pair count is
     taken as its own count, so a text's last token is counted too.
     """
@@ -78,7 +89,7 @@ def fit_models(df: DataFrame, target: Column, text: str = "text", vocabulary: st
     extent = CELLS + -(-TOKENS // STRETCH) * STRETCH
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, counts = word_tokens(vocabulary), np.zeros((2, extent), np.uint32)
+        counts = np.zeros((2, extent), np.uint32)
         cells: tuple[list, list] = ([], [])
 
         def add_up() -> None:
@@ -89,9 +100,9 @@ def fit_models(df: DataFrame, target: Column, text: str = "text", vocabulary: st
 
         for batch in batches:
             for value, wanted in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.frombuffer(tokens.ids(value.as_py() or ""), "<u4")
-                if len(ids):
-                    own = np.concatenate([_cells(ids), CELLS + ids.astype(np.int64), [CELLS + TOKENS - 1]])
+                tokens = np.frombuffer(value.as_py() or b"", "<u2").astype(np.int64)
+                if len(tokens):
+                    own = np.concatenate([_cells(tokens), CELLS + tokens, [CELLS + TOKENS - 1]])
                     cells[1].append(own)
                     if wanted.as_py():
                         cells[0].append(own)
@@ -109,7 +120,7 @@ def fit_models(df: DataFrame, target: Column, text: str = "text", vocabulary: st
             total += np.frombuffer(blob.as_py(), np.uint32)
         return pa.table({"stretch": table.column("stretch")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    rows = df.select(F.col(text), F.coalesce(target, F.lit(False)).alias("_target"))
+    rows = df.select(F.col(ids), F.coalesce(target, F.lit(False)).alias("_target"))
     sums = rows.mapInArrow(count, "stretch int, counts binary").groupBy("stretch").applyInArrow(add, "stretch int, counts binary")
     counts = np.zeros((2, extent // STRETCH, STRETCH), np.float32)
     for stretch, blob in sums.collect():
@@ -118,7 +129,7 @@ def fit_models(df: DataFrame, target: Column, text: str = "text", vocabulary: st
     return Models(np.ascontiguousarray(counts[:, :CELLS]), counts[:, CELLS : CELLS + TOKENS].astype(np.float64))
 
 
-def score_texts(df: DataFrame, models: Models, text: str = "text", result: str = "scores", vocabulary: str | None = None) -> DataFrame:
+def score_texts(df: DataFrame, models: Models, ids: str = "ids", result: str = "scores") -> DataFrame:
     """Add a struct ``result``: ``n_tokens``, mean ``target_loss`` and ``background_loss`` in bits, and their ``difference``.
 
     A negative difference means that the target model fits better. Texts
@@ -129,24 +140,24 @@ def score_texts(df: DataFrame, models: Models, text: str = "text", result: str =
     shared = df.sparkSession.sparkContext.broadcast(models)
 
     def make():
-        tokens = word_tokens(vocabulary)
-
-        def each(value: str) -> tuple:
-            ids = np.frombuffer(tokens.ids(value), "<u4")
-            if not len(ids):
+        def each(value: bytes) -> tuple:
+            tokens = np.frombuffer(value or b"", "<u2").astype(np.int64)
+            if not len(tokens):
                 return 0, 0.0, 0.0, 0.0
-            target, background = shared.value.losses(ids).mean(axis=0, dtype=np.float64).tolist()
-            return len(ids), target, background, target - background
+            target, background = shared.value.losses(tokens).mean(axis=0, dtype=np.float64).tolist()
+            return len(tokens), target, background, target - background
 
         return each
 
     schema = "n_tokens bigint, target_loss double, background_loss double, difference double"
-    return df.withColumn(result, text_udf(make, schema)(F.col(text)))
+    return df.withColumn(result, text_udf(make, schema)(F.col(ids)))
 
 
 def quality_likeness(spark: SparkSession, root: str) -> DataFrame:
     """How much better a model of the documents labelled good predicts each document than one of all documents."""
-    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    documents = read_table(spark, root, "documents").select("doc_id", token_ids(spark, F.col("text")).alias("ids"))
+    # Tokens are read three times; finding them costs more than keeping them.
+    documents = materialize(documents)
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct().withColumn("_good", F.lit(True))
     # A merge join at every size: labels grow with the documents, so they are not for broadcasting.
     models = fit_models(documents.join(good.hint("merge"), "doc_id", "left"), F.col("_good"))

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventflow.llm.lm_scores import PRIOR, TOKENS, fit_models, score_texts
+from eventflow.llm.lm_scores import PRIOR, TOKENS, fit_models, score_texts, token_ids
 from eventflow.llm.text import word_tokens
 
 
@@ -25,6 +25,7 @@ def test_losses_and_held_out_accuracy(spark):
     rng = random.Random(6)
     rows = [(i, made_up(rng, i % 3 == 0), i % 3 == 0) for i in range(300)] + [(900, None, True), (901, "", None)]
     frame = spark.createDataFrame(rows, "doc_id int, text string, scores boolean").repartition(3)
+    frame = frame.withColumn("ids", token_ids(spark, F.col("text")))
     models = fit_models(frame.where("doc_id < 200 or doc_id >= 900"), F.col("scores"))
 
     tokens = word_tokens()
@@ -52,5 +53,5 @@ def test_losses_and_held_out_accuracy(spark):
 
 
 def test_no_rows(spark):
-    empty = spark.createDataFrame([], "text string, good boolean")
+    empty = spark.createDataFrame([], "ids binary, good boolean")
     assert score_texts(empty, fit_models(empty, F.col("good"))).count() == 0
