@@ -24,6 +24,8 @@ from eventflow.session import ship_package
 from eventflow.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
+#: This vocabulary is quick, and its memory of words adds to that of the other one in the same worker.
+CACHED_WORDS = 200_000
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
@@ -98,7 +100,7 @@ def piece_tokens(vocabulary: str | None = None) -> tuple[WordTokens, np.ndarray]
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     pieces = sentencepiece.SentencePieceProcessor(model_file=path)
     is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
-    return WordTokens(lambda words: pieces.encode(words, num_threads=1)), is_byte
+    return WordTokens(lambda words: pieces.encode(words, num_threads=1), limit=CACHED_WORDS), is_byte
 
 
 def measure_texts(spark: SparkSession, text: Column, vocabulary: str | None = None) -> Column:

@@ -18,8 +18,8 @@ from eventflow.operators.scan import Measure, running
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD = re.compile(WORD_PATTERN)
 
-#: Words whose tokens a Python worker remembers before it starts afresh (about 80 MB).
-CACHED_WORDS = 400_000
+#: Words whose tokens a Python worker remembers before it starts afresh (about 160 MB).
+CACHED_WORDS = 800_000
 #: File of the vocabulary that counts and cuts training text.
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Marks that end a word and are tokenised by themselves if a letter or digit comes before them.
