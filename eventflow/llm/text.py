@@ -7,6 +7,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from eventflow.operators.scan import Measure, running
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD = re.compile(WORD_PATTERN)
 
-#: Words whose tokens a Python worker remembers before it starts afresh (about 160 MB).
+#: Words whose tokens a Python worker remembers before it drops the rarer ones (about 160 MB).
 CACHED_WORDS = 800_000
 #: File of the vocabulary that counts and cuts training text.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -65,7 +66,8 @@ class WordTokens:
         except KeyError:
             distinct = set(words)
             if len(self.known) + len(distinct) > self.limit:
-                self.known = {}
+                # Words met first are mostly common ones, so a quarter of those stays.
+                self.known = dict(islice(self.known.items(), self.limit // 4))
             self._learn(distinct.difference(self.known))
             return b"".join([self.known[word] for word in words])
 
