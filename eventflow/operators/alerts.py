@@ -89,7 +89,9 @@ def rearming_alerts(
     row at or before the deadline, which is always the row walked just
     before the alert fired.
     """
-    bounds = _run_bounds(runs, key, t).select(*key, "run_no", "close_t")
+    # A run that closes before its first deadline has passed cannot alert.
+    lasting = F.col("close_t").isNull() | (F.col("close_t") > F.col("first_rise") + F.lit(duration))
+    bounds = _run_bounds(runs, key, t).where(lasting).select(*key, "run_no", "close_t")
     rows = runs.join(bounds, on=[*key, "run_no"], how="inner").select(
         *key, "run_no", *[c for c in order if c not in key], F.col(t).alias("_t"),
         F.col(value).alias("_v"), "rise", "close_t",

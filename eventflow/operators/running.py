@@ -11,12 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.scan import BUCKET, Measure, running, with_order_bucket
-from eventflow.operators.walk import ordered_walk, typed_series
+from eventflow.operators.scan import BUCKET, GROUP, Measure, group_of, over_buckets, running, with_order_bucket
 
 
 def with_bucket(df: DataFrame, order: Sequence[str], target_rows: int | None = None) -> DataFrame:
@@ -144,83 +142,51 @@ def count_window_sliding(df, key, order, value: str, size: int, slide: int, **kw
     return grouped.where(F.col("seq").isNotNull())
 
 
+def _with_top(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
+    """Add ``_top``: the ``k`` largest ``_v`` of the group's rows so far, descending.
+
+    The first place is a running maximum. A row's value, or the maximum it
+    displaces, whichever is smaller, competes for the next place.
+    """
+    window = Window.partitionBy(*group).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    places = [f"_p{i}" for i in range(k)]
+    out = df.withColumn("_c", F.col("_v"))
+    for place in places:
+        out = out.select("*", F.max("_c").over(so_far).alias(place), F.max("_c").over(before).alias("_held"))
+        passed_on = F.when(F.col("_held").isNotNull() & F.col("_c").isNotNull(), F.least("_c", "_held"))
+        out = out.withColumn("_c", passed_on).drop("_held")
+    return out.withColumn("_top", F.array_compact(F.array(*places))).drop("_c", *places)
+
+
 def running_top_k(
     df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, k: int = 3,
     target_rows: int | None = None,
 ) -> DataFrame:
     """After every row, the key's ``k`` largest values so far, descending, repeats kept.
 
-    Three steps, each bounded: the top-k of every (key, bucket); an ordered
-    walk over those small lists giving the top-k carried into each bucket;
-    and an ordered walk over each (key, bucket)'s rows holding only ``k``
-    values. Returns key, ``seq`` and ``top<k>``.
+    The top k of every (key, bucket) give, over a key's buckets, the values
+    carried into each bucket. These join the bucket's rows as its first
+    rows, so that running maxima inside the bucket finish the job.
+    ``value`` must not be null. Returns key, ``seq`` and ``top<k>``.
     """
     if "seq" not in order:
         raise ValueError("order must include seq")
-    key = list(key)
-    name = f"top{k}"
     rows = with_bucket(df, order, target_rows).select(
-        *key, F.col(BUCKET).alias("_bucket"), *order, F.col(value).alias("_v")
-    )
-    # Top k of each (key, bucket): a ranked filter that Spark applies inside
-    # each task before the shuffle (window group limit), so at most k values
-    # per group are ever collected.
-    ranked = rows.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*key, "_bucket").orderBy(F.col("_v").desc()))
-    ).where(F.col("_r") <= k)
-    summary = ranked.groupBy(*key, "_bucket").agg(
-        F.slice(F.sort_array(F.collect_list("_v"), asc=False), 1, k).alias("_top")
-    )
-    types = dict(rows.dtypes)
-    key_schema = ", ".join(f"{c} {types[c]}" for c in key)
-
-    # The walkers are self-contained so they pickle by value for the workers.
-    def carry_walk(batches):
-        out = {c: [] for c in key}
-        buckets, carried = [], []
-        current, held = None, []
-        for pdf in batches:
-            keys = list(zip(*[pdf[c].tolist() for c in key]))
-            for kv, b, top in zip(keys, pdf["_bucket"].tolist(), pdf["_top"].tolist()):
-                if kv != current:
-                    current, held = kv, []
-                for i, c in enumerate(key):
-                    out[c].append(kv[i])
-                buckets.append(b)
-                carried.append(list(held))
-                held = sorted(held + [int(v) for v in top], reverse=True)[:k]
-        cols = {c: typed_series(out[c], types[c]) for c in key}
-        cols["_bucket"] = typed_series(buckets, "bigint")
-        cols["_carry"] = pd.Series(carried, dtype="object")
-        yield pd.DataFrame(cols)
-
-    carry = ordered_walk(
-        summary, key, ["_bucket"], carry_walk, f"{key_schema}, _bucket bigint, _carry array<int>"
+        *key, *[c for c in order if c not in key], BUCKET, F.col(value).alias("_v")
     )
-    seeded = rows.join(carry, on=[*key, "_bucket"], how="inner")
-    rest = [c for c in order if c not in key]
-
-    def row_walk(batches):
-        out = {c: [] for c in key}
-        seqs, tops = [], []
-        current, held = None, []
-        for pdf in batches:
-            keys = list(zip(*[pdf[c].tolist() for c in [*key, "_bucket"]]))
-            for kv, carry_in, s, v in zip(keys, pdf["_carry"].tolist(), pdf["seq"].tolist(), pdf["_v"].tolist()):
-                if kv != current:
-                    current, held = kv, [int(x) for x in carry_in]
-                if len(held) < k or v > held[-1]:
-                    held = sorted(held + [int(v)], reverse=True)[:k]
-                for i, c in enumerate(key):
-                    out[c].append(kv[i])
-                seqs.append(s)
-                tops.append(list(held))
-        cols = {c: typed_series(out[c], types[c]) for c in key}
-        cols["seq"] = typed_series(seqs, "bigint")
-        cols[name] = pd.Series(tops, dtype="object")
-        yield pd.DataFrame(cols)
-
-    return ordered_walk(seeded, [*key, "_bucket"], rest, row_walk, f"{key_schema}, seq bigint, {name} array<int>")
+    group = [*key, BUCKET]
+    # A ranked filter that Spark applies inside each task before the shuffle.
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.col("_v").desc()))
+    best = rows.select(*group, "_v", rank.alias("_r")).where(F.col("_r") <= k)
+    tops = _with_top(best, key, [BUCKET, "_r"], k).groupBy(*group).agg(F.max_by("_top", "_r").alias("_top"))
+    carried = F.lag("_top").over(Window.partitionBy(*key).orderBy(BUCKET))
+    seeds = tops.select(*group, carried.alias("_top"))
+    first = seeds.select(*group, F.explode("_top").alias("_v"), F.lit(False).alias("_own"))
+    seeded = rows.withColumn("_own", F.lit(True)).unionByName(first, allowMissingColumns=True)
+    out = _with_top(seeded, group, ["_own", *order], k)
+    return out.where("_own").select(*key, "seq", F.col("_top").alias(f"top{k}"))
 
 
 def first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -258,8 +224,8 @@ def segments_by_previous(
     key gives each bucket's carried-in previous row and openings before it.
     """
     bucketed = df if BUCKET in df.columns else with_bucket(df, order, target_rows)
-    part = [*key, BUCKET]
-    w = Window.partitionBy(*part).orderBy(*order)
+    bucketed = bucketed.withColumn(GROUP, group_of(key, F.col(BUCKET)))
+    w = Window.partitionBy(GROUP).orderBy(*order)
     cur = F.struct(*[F.col(f).alias(f) for f in fields])
     rn = F.row_number().over(w)
     prev_in = F.lag(cur).over(w)
@@ -270,13 +236,13 @@ def segments_by_previous(
         F.sum(F.col("_open_local").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     order_struct = F.struct(*[F.col(c) for c in order])
-    summary = staged.groupBy(*part).agg(
+    summary = staged.groupBy(GROUP).agg(
         F.min_by("_cur", order_struct).alias("_first"),
         F.max_by("_cur", order_struct).alias("_last"),
         F.max("_opens_in").alias("_local"),
     )
-    sw = Window.partitionBy(*key).orderBy(BUCKET) if key else Window.orderBy(BUCKET)
-    carry = summary.select(*part, "_first", "_local", F.lag("_last").over(sw).alias("_prev_last"))
+    sw = over_buckets(key)
+    carry = summary.select(GROUP, "_first", "_local", F.lag("_last").over(sw).alias("_prev_last"))
     carry = carry.withColumn("_first_open", opens(F.col("_prev_last"), F.col("_first")).cast("long"))
     carry = carry.withColumn(
         "_before",
@@ -284,12 +250,12 @@ def segments_by_previous(
             F.sum(F.col("_local") + F.col("_first_open")).over(sw.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
-    ).select(*part, "_prev_last", "_first_open", "_before")
-    joined = staged.join(carry, on=part, how="inner")
+    ).select(GROUP, "_prev_last", "_first_open", "_before")
+    joined = staged.join(carry, on=GROUP, how="inner")
     opened = F.when(F.col("_rn") == 1, F.col("_first_open") == 1).otherwise(F.col("_open_local"))
     out = joined.withColumn("opened", opened).withColumn(
         name, F.col("_before") + F.col("_first_open") + F.col("_opens_in")
     )
-    drop = ["_cur", "_prev_in", "_rn", "_open_local", "_opens_in", "_prev_last", "_first_open", "_before"]
+    drop = [GROUP, "_cur", "_prev_in", "_rn", "_open_local", "_opens_in", "_prev_last", "_first_open", "_before"]
     out = out.drop(*drop)
     return out if BUCKET in df.columns else out.drop(BUCKET)

@@ -13,7 +13,7 @@ join combines the two. Only associative combines are allowed (sum, max,
 min, first, last), which is what makes the split exact.
 
 Buckets are ranges of the order column with about ``target_rows`` rows each
-(default 1,000,000, or the session setting ``eventflow.scan.targetRows``):
+(default 10,000,000, or the session setting ``eventflow.scan.targetRows``):
 their bounds are approximate quantiles of the order column, so bursts of
 arrivals get narrow buckets and quiet periods wide ones, hot keys are
 spread over many buckets, and no group grows with the table. For a unique
@@ -30,15 +30,18 @@ from dataclasses import dataclass
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-DEFAULT_TARGET_ROWS = 1_000_000
+DEFAULT_TARGET_ROWS = 10_000_000
+CUTS = 1000
 TARGET_ROWS_CONF = "eventflow.scan.targetRows"
 BUCKET = "_scan_bucket"
+GROUP = "_scan_group"
 KINDS = ("sum", "max", "min", "first", "last")
 
 
 def target_rows_for(df: DataFrame, target_rows: int | None) -> int:
-    """Rows per bucket: the argument, else the session setting, else 1,000,000."""
+    """Rows per bucket: the argument, else the session setting, else 10,000,000."""
     if target_rows:
         return target_rows
     conf = df.sparkSession.conf.get(TARGET_ROWS_CONF, None)
@@ -67,36 +70,36 @@ class Measure:
 def with_order_bucket(df: DataFrame, column: str, target_rows: int | None = None) -> DataFrame:
     """Add ``_scan_bucket``: ranges of ``column`` holding about ``target_rows`` rows each.
 
-    ``column`` is a timestamp or a number. One count decides how many
-    buckets are needed; with more than one, approximate quantiles of the
-    column give the bounds (a single pass with a fixed-size sketch per
-    task, returning one number per bucket to the driver) and Spark's
-    ``Bucketizer`` assigns each row by binary search over them.
+    ``column`` is a timestamp or a number. One aggregation gives the row
+    count and up to ``CUTS`` approximate quantiles, so the driver holds the
+    same few numbers for a table of any size. Where more buckets are needed
+    than there are quantiles, each range between two of them is divided
+    evenly. Null values get a bucket of their own.
     """
     target = target_rows_for(df, target_rows)
     dtype = dict(df.dtypes)[column]
-    value = F.unix_micros(F.col(column)) if dtype.startswith("timestamp") else F.col(column)
-    staged = df.withColumn("_order_value", value.cast("double"))
-    rows = staged.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    pieces = math.ceil(rows / target) if rows else 1
-    if pieces <= 1:
-        # One bucket (nulls apart, as Bucketizer keeps them): still a column
-        # expression, so the scan keeps a keyed exchange instead of a
-        # constant partitioning that the optimizer would fold away.
-        one = F.when(F.col("_order_value").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
-        return staged.withColumn(BUCKET, one).drop("_order_value")
-    probabilities = [i / pieces for i in range(1, pieces)]
-    # Rank error of a quarter bucket (at least a millionth of the rows, which
-    # keeps the merged sketch small on the largest inputs).
-    error = max(1e-6, min(0.01, 0.25 / pieces))
-    cuts = staged.approxQuantile("_order_value", probabilities, error)
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    number = F.unix_micros(F.col(column)) if dtype.startswith("timestamp") else F.col(column)
+    value = number.cast("double")
+    ranks = [i / CUTS for i in range(CUTS + 1)]
+    rows, found = df.agg(
+        F.count(F.lit(1)), F.percentile_approx(value, ranks, 10 * CUTS)
+    ).first()
+    found = found or [0.0] * (CUTS + 1)
+    pieces = max(1, math.ceil(rows / target))
+    ranges = min(pieces, CUTS)
+    cuts = sorted({found[i * CUTS // ranges] for i in range(1, ranges + 1)})
+    parts = math.ceil(pieces / ranges)
+    splits = [-math.inf, *cuts, math.inf]
     bucketed = Bucketizer(
-        splits=splits, inputCol="_order_value", outputCol="_order_bucket", handleInvalid="keep"
-    ).transform(staged)
-    return bucketed.withColumn(BUCKET, F.col("_order_bucket").cast("long")).drop(
-        "_order_value", "_order_bucket"
-    )
+        splits=splits, inputCol="_order_value", outputCol="_order_range", handleInvalid="keep"
+    ).transform(df.withColumn("_order_value", value))
+    at = F.col("_order_range").cast("int")
+    low = F.get(F.lit([found[0], *cuts]), at)
+    high = F.get(F.lit([*cuts, cuts[-1]]), at)
+    share = F.try_divide(F.col("_order_value") - low, high - low)
+    part = F.least(F.greatest(F.floor(share * parts), F.lit(0)), F.lit(parts - 1))
+    bucket = F.col("_order_range").cast("long") * parts + F.coalesce(part, F.lit(0))
+    return bucketed.withColumn(BUCKET, bucket).drop("_order_value", "_order_range")
 
 
 def number_bucket(
@@ -112,6 +115,20 @@ def number_bucket(
     return F.floor(F.col(col) / F.lit(width)).cast("long")
 
 
+def group_of(keys: Sequence[str], bucket: Column) -> Column:
+    """A (key, bucket) group as one struct: equal nulls in it are equal in joins too."""
+    fields = [F.col(key).alias(f"k{i}") for i, key in enumerate(keys)]
+    return F.struct(*fields, bucket.alias("bucket"))
+
+
+def over_buckets(keys: Sequence[str]) -> WindowSpec:
+    """Window over the group summaries of each key, in bucket order."""
+    order = F.col(f"{GROUP}.bucket")
+    if not keys:
+        return Window.orderBy(order)
+    return Window.partitionBy(*[F.col(f"{GROUP}.k{i}") for i in range(len(keys))]).orderBy(order)
+
+
 def _within(kind: str, v: Column, frame) -> Column:
     if kind == "sum":
         return F.sum(v).over(frame)
@@ -174,13 +191,12 @@ def running(
     (end it with a unique column).
     """
     keys = list(keys)
-    part = keys + ["_bucket"]
     if isinstance(bucket, str):
         bucket = F.col(bucket)
-    base = df.withColumn("_bucket", bucket).select(
+    base = df.withColumn(GROUP, group_of(keys, bucket)).select(
         "*", *[m.value.alias(f"_v_{m.name}") for m in measures]
     )
-    w_in = Window.partitionBy(*part).orderBy(*order)
+    w_in = Window.partitionBy(GROUP).orderBy(*order)
     inclusive = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exclusive = w_in.rowsBetween(Window.unboundedPreceding, -1)
     within = base.select(
@@ -192,24 +208,20 @@ def running(
         ],
     )
     order_struct = F.struct(*[F.col(c) for c in order])
-    summary = base.groupBy(*part).agg(
+    summary = base.groupBy(GROUP).agg(
         *[
             _bucket_total(m.kind, F.col(f"_v_{m.name}"), order_struct).alias(f"_b_{m.name}")
             for m in measures
         ]
     )
-    w_prev = (
-        Window.partitionBy(*keys).orderBy("_bucket")
-        if keys
-        else Window.orderBy("_bucket")
-    ).rowsBetween(Window.unboundedPreceding, -1)
+    w_prev = over_buckets(keys).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *part,
+        GROUP,
         *[_carry(m.kind, F.col(f"_b_{m.name}"), w_prev).alias(f"_c_{m.name}") for m in measures],
     )
-    joined = within.join(carry, on=part, how="inner")
+    joined = within.join(carry, on=GROUP, how="inner")
     out = joined.select(
-        *[c for c in df.columns if c != "_bucket"],
+        *df.columns,
         *[
             _combine(m.kind, F.col(f"_c_{m.name}"), F.col(f"_w_{m.name}")).alias(m.name)
             for m in measures

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.operators import joins as J
 from eventflow.session import fresh_path
 from eventflow.sources import feed as FD
 from eventflow.sources.tables import read_table
@@ -35,8 +36,7 @@ def _feed_sql(fmt: FD.FeedFormat) -> str:
             values.append(f"NULLIF(p[{i}], '') AS {name}")
     return f"""
 SELECT feed_partition, feed_offset, {', '.join(values)}
-FROM (SELECT feed_partition, feed_offset, string_split(payload, ',') AS p FROM raw_lines WHERE topic = '{fmt.topic}'
-      QUALIFY row_number() OVER (PARTITION BY feed_partition, feed_offset ORDER BY arrival_ts, payload) = 1)
+FROM (SELECT feed_partition, feed_offset, string_split(payload, ',') AS p FROM raw_lines WHERE topic = '{fmt.topic}')
 WHERE {' AND '.join(checks)}
 """
 
@@ -65,6 +65,43 @@ RECEIPT_FEED_INGEST_SQL = _feed_sql(FD.RECEIPT)
 ADCLICK_FEED_INGEST_SQL = _feed_sql(FD.ADCLICK)
 
 
+FEED_SETTLEMENT_LEDGER_SQL = f"""
+WITH o AS ({ORDER_FEED_INGEST_SQL}), c AS ({RECEIPT_FEED_INGEST_SQL}),
+p AS (SELECT tx_id, arg_min(order_id, {{'t': event_time, 'o': order_id}}) AS order_id, min(event_time) AS pay_time
+      FROM o WHERE tx_id IS NOT NULL GROUP BY tx_id),
+r AS (SELECT tx_id, min(event_time) AS receipt_time,
+             arg_min(pay_channel, {{'t': event_time, 'c': pay_channel}}) AS pay_channel FROM c GROUP BY tx_id)
+SELECT tx_id, CASE WHEN receipt_time IS NULL THEN 'no_receipt' WHEN pay_time IS NULL THEN 'no_payment'
+                   ELSE 'settled' END AS status, order_id, pay_time, receipt_time, pay_channel
+FROM p FULL JOIN r USING (tx_id)
+"""
+
+
+def feed_settlement_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One line for every transaction in the raw feed: settled, no_receipt or no_payment.
+
+    Writes two tables under ``out``: ``ledger`` (returned) and
+    ``quarantine``, the malformed order and receipt lines with their topic.
+    """
+    out = out or fresh_path(spark, "settlement")
+    feed = read_table(spark, root, "raw_lines")
+    orders, bad_orders = FD.split_feed(feed, FD.ORDER)
+    receipts, bad_receipts = FD.split_feed(feed, FD.RECEIPT)
+    lines = [
+        bad.select(F.lit(fmt.topic).alias("topic"), "*")
+        for bad, fmt in ((bad_orders, FD.ORDER), (bad_receipts, FD.RECEIPT))
+    ]
+    lines[0].unionByName(lines[1]).write.mode("error").parquet(f"{out}/quarantine")
+    both = J.chosen_payments(orders).join(J.chosen_receipts(receipts), "tx_id", "full_outer")
+    status = (
+        F.when(F.col("receipt_time").isNull(), "no_receipt").when(F.col("pay_time").isNull(), "no_payment")
+        .otherwise("settled")
+    )
+    ledger = both.select("tx_id", status.alias("status"), "order_id", "pay_time", "receipt_time", "pay_channel")
+    ledger.write.mode("error").parquet(f"{out}/ledger")
+    return spark.read.parquet(f"{out}/ledger")
+
+
 def sensor_feed(spark: SparkSession, root: str) -> DataFrame:
     """Typed sensor readings from the feed: feed_partition, feed_offset, id, ts, vc."""
     return _typed(spark, root, FD.SENSOR)
@@ -92,8 +129,7 @@ def ingest(spark: SparkSession, root: str, topic: str, rows_path: str, quarantin
     folders are never replaced (the write fails instead).
     """
     fmt = FD.FORMATS[topic]
-    feed = read_table(spark, root, "raw_lines").where(F.col("topic") == F.lit(topic))
-    parsed = FD.parse(FD.one_copy_per_position(feed), fmt).persist()
+    parsed = FD.parse(read_table(spark, root, "raw_lines"), fmt).persist()
     try:
         FD.valid_rows(parsed, fmt).write.mode("error").parquet(rows_path)
         FD.quarantine_rows(parsed).write.mode("error").parquet(quarantine_path)

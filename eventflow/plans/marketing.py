@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.time import hour_window_of_ms, hour_window_of_seconds, utc_day_of_seconds
 from eventflow.operators.counts import approx_distinct_count, count_by
+from eventflow.operators.running import with_running
+from eventflow.operators.scan import Measure
 from eventflow.sources.tables import read_table
 
 CHANNEL_BEHAVIOR_COUNTS_SQL = """
@@ -108,3 +110,34 @@ def ad_click_heavy_pairs(spark: SparkSession, root: str, limit: int = 20) -> Dat
         clicks, [utc_day_of_seconds("ts").alias("click_day"), "user_id", "ad_id"], "clicks"
     )
     return per_day.where(F.col("clicks") > limit)
+
+
+INSTALL_CHANNEL_PURCHASES_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id, category_id, ts, ts * 1000 AS ms FROM behavior_log WHERE behavior = 'buy'),
+i AS (SELECT user_id, ts AS ms, min(channel) AS channel FROM marketing_events WHERE behavior = 'install'
+      GROUP BY user_id, ts)
+SELECT CAST(make_timestamp(b.ts * 1000000) AS DATE) AS purchase_day, i.channel, count(*) AS purchases,
+       count(DISTINCT b.user_id) AS buyers
+FROM b ASOF LEFT JOIN i ON b.user_id = i.user_id AND b.ms >= i.ms GROUP BY ALL
+"""
+
+
+def install_channel_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases per UTC day and marketing channel of the buyer's latest install before them.
+
+    Installs and purchases are merged into one order per user, and the
+    latest install is carried forward to the purchases, so a busy user is
+    spread over many tasks. Resent purchases count once; purchases without
+    an earlier install have a null channel.
+    """
+    bought = read_table(spark, root, "behavior_log").where(F.col("behavior") == F.lit("buy")).drop("seq").distinct()
+    installs = read_table(spark, root, "marketing_events").where(F.col("behavior") == F.lit("install"))
+    latest = installs.groupBy("user_id", F.col("ts").alias("ms")).agg(F.struct(F.min("channel").alias("channel")).alias("install"))
+    purchases = bought.select("user_id", "ts", (F.col("ts") * 1000).alias("ms"), F.lit(True).alias("is_purchase"))
+    both = purchases.unionByName(latest.withColumn("is_purchase", F.lit(False)), allowMissingColumns=True)
+    carried = with_running(
+        both, ["user_id"], ["ms", "is_purchase"], [Measure("latest", "last", F.col("install"))]
+    ).where("is_purchase")
+    return carried.groupBy(
+        utc_day_of_seconds("ts").alias("purchase_day"), F.col("latest.channel").alias("channel")
+    ).agg(F.count(F.lit(1)).alias("purchases"), F.count_distinct("user_id").alias("buyers"))

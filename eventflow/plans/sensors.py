@@ -8,10 +8,10 @@ Running values skip readings with a null level.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.time import hour_window_of_ms
+from eventflow.functions.time import floor_to, hour_window_of_ms
 from eventflow.operators import running as R
 from eventflow.operators.routing import split_routes, tag_routes
 from eventflow.operators.windows import sessions, sliding_counts, tumbling
@@ -259,16 +259,16 @@ def sensor_event_sessions(spark: SparkSession, root: str, gap_ms: int = 3000) ->
 
     Readings exactly one gap apart share a session.
     """
-    rows = readings(spark, root).select(
-        "id", "seq", F.col("ts").alias("_start"), (F.col("ts") + F.lit(gap_ms)).alias("_end")
-    )
-    out = sessions(rows, KEY, "_start", "_end", "seq")
-    return out.select(
-        "id",
-        F.timestamp_millis("session_start").alias("session_start"),
-        F.timestamp_millis("session_end").alias("session_end"),
-        "n",
-    )
+    def opens(previous: Column, current: Column) -> Column:
+        return previous.isNull() | (current["ts"] - previous["ts"] > gap_ms)
+
+    rows = readings(spark, root).select("id", "seq", "ts")
+    numbered = R.segments_by_previous(rows, KEY, ["ts", "seq"], ["ts"], opens, "session")
+    return numbered.groupBy("id", "session").agg(
+        F.timestamp_millis(F.min("ts")).alias("session_start"),
+        F.timestamp_millis(F.max("ts") + F.lit(gap_ms)).alias("session_end"),
+        F.count(F.lit(1)).alias("n"),
+    ).drop("session")
 
 
 LEVEL_GAP_SESSIONS_SQL = """
@@ -333,3 +333,31 @@ def sensor_hourly_health(spark: SparkSession, root: str, threshold: int = 10) ->
         F.avg("vc").alias("avg_vc"),
         F.coalesce(F.sum(jump), F.lit(0)).cast("long").alias("jumps"),
     )
+
+
+SENSOR_MINUTE_LEVELS_SQL = """
+WITH r AS (SELECT id, ts, arg_max(vc, {'a': arrival_ts, 's': seq}) AS vc,
+                  lead(ts) OVER (PARTITION BY id ORDER BY ts) AS next_ts
+           FROM sensor_readings WHERE vc IS NOT NULL GROUP BY id, ts)
+SELECT id, make_timestamp(m * 1000) AS minute, vc AS level, m - ts AS age_ms
+FROM (SELECT *, unnest(range(((ts + 59999) // 60000) * 60000,
+                             least(ts + 600001, coalesce(next_ts, ts + 600001)), 60000)) AS m FROM r)
+"""
+
+
+def sensor_minute_levels(spark: SparkSession, root: str, step_ms: int = 60_000, carry_ms: int = 600_000) -> DataFrame:
+    """Each sensor's level at every full minute, carried over silences of up to 10 minutes.
+
+    Only a minute's last reading can set the level at later minutes. It is
+    copied to the minutes in its reach, and each minute keeps the youngest
+    copy: two aggregations without an ordering over a sensor's history.
+    """
+    tick = floor_to(F.col("ts") + F.lit(step_ms - 1), step_ms)
+    youngest = F.max(F.struct("ts", "arrival_ts", "seq", "vc")).alias("r")
+    last = levels(spark, root).groupBy("id", tick.alias("tick")).agg(youngest)
+    reach = F.sequence("tick", floor_to(F.col("r.ts") + F.lit(carry_ms), step_ms), F.lit(step_ms).cast("long"))
+    series = last.select("id", "r", F.explode(reach).alias("minute")).groupBy("id", "minute").agg(F.max("r").alias("r"))
+    return series.select(
+        "id", F.timestamp_millis("minute").alias("minute"), F.col("r.vc").alias("level"),
+        (F.col("minute") - F.col("r.ts")).alias("age_ms"),
+    )

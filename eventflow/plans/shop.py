@@ -7,7 +7,7 @@ is ascending ``seq``; event time ``ts`` is in epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import hour_window_of_seconds, utc_day_of_seconds
@@ -177,3 +177,39 @@ def hot_items_sliding_top3(
     """
     views = _log(spark, root).where(is_pv() & F.col("item_id").isNotNull()).select("item_id", "ts")
     return sliding_top_k(views, "item_id", "ts", size, slide, k)
+
+
+DAILY_PURCHASE_FUNNEL_SQL = """
+WITH s AS (SELECT DISTINCT user_id, behavior, ts, CAST(make_timestamp(ts * 1000000) AS DATE) AS day
+           FROM behavior_log WHERE behavior IN ('pv', 'cart', 'buy')),
+v AS (SELECT day, user_id, min(ts) AS ts FROM s WHERE behavior = 'pv' GROUP BY day, user_id),
+c AS (SELECT s.day, s.user_id, min(s.ts) AS ts FROM s JOIN v USING (day, user_id)
+      WHERE s.behavior = 'cart' AND s.ts >= v.ts GROUP BY s.day, s.user_id),
+b AS (SELECT DISTINCT s.day, s.user_id FROM s JOIN c USING (day, user_id) WHERE s.behavior = 'buy' AND s.ts >= c.ts)
+SELECT day, count(v.user_id) AS viewers, count(c.user_id) AS carters, count(b.user_id) AS buyers
+FROM v LEFT JOIN c USING (day, user_id) LEFT JOIN b USING (day, user_id) GROUP BY day
+"""
+
+
+def daily_purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, visitors who viewed, then put something in the cart, then bought.
+
+    The order of the steps is judged by event time, equal seconds allowed.
+    A visitor's cart times are kept as a set of seconds, so even the busiest
+    visitor holds at most a day's 86,400 of them.
+    """
+
+    def at(step: str) -> Column:
+        return F.when(F.col("behavior") == F.lit(step), F.col("ts"))
+
+    steps = _log(spark, root).where(F.col("behavior").isin("pv", "cart", "buy"))
+    visits = steps.groupBy(utc_day_of_seconds("ts").alias("day"), "user_id").agg(
+        F.min(at("pv")).alias("viewed"), F.collect_set(at("cart")).alias("carts"), F.max(at("buy")).alias("bought")
+    )
+    carted = F.exists("carts", lambda t: t >= F.col("viewed"))
+    bought = F.exists("carts", lambda t: (t >= F.col("viewed")) & (t <= F.col("bought")))
+    return visits.where(F.col("viewed").isNotNull()).groupBy("day").agg(
+        F.count("user_id").alias("viewers"),
+        F.count(F.when(carted, F.col("user_id"))).alias("carters"),
+        F.count(F.when(bought, F.col("user_id"))).alias("buyers"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -33,6 +34,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     )
@@ -44,14 +46,15 @@ def build_session(
 def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` (on-disk Parquet).
 
-    Scan splits and shuffle partitions both target ``partition_bytes`` so a
-    task's share fits in executor memory with room to sort; adaptive
-    execution then merges small shuffle partitions and splits skewed ones.
-    Broadcasts stay capped at 64 MB, above which joins shuffle instead.
-    Pass the result as ``extra`` to :func:`build_session`.
+    Scan splits target ``partition_bytes``. Every map task writes a block
+    for every shuffle partition, so their number grows with the square root
+    of the input: 200 up to 50 GB, about 9,000 for 100 TB. Large partitions
+    sort and aggregate on disk; adaptive execution merges small ones and
+    splits skewed ones. Broadcasts stay capped at 64 MB, above which joins
+    shuffle instead. Pass the result as ``extra`` to :func:`build_session`.
     """
-    # Parquet expands several-fold in memory and in shuffle files.
-    shuffle_partitions = max(200, -(-4 * input_bytes // partition_bytes))
+    scan_tasks = max(1, -(-input_bytes // partition_bytes))
+    shuffle_partitions = max(200, round(14 * math.sqrt(scan_tasks)))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),

@@ -1,106 +1,110 @@
 """Writing through caller-supplied connection code, exactly once per batch.
 
 The caller provides a *connection factory*: called once per task with the
-(partition id, batch id), it returns an object with ``insert(row)`` and
-``close()``. The writer opens it once per task, inserts each row, and closes
-it in a ``finally`` block so a failing task still releases its connection.
-Connections decide what a batch id means for idempotence. The file
-connection below writes each task attempt to its own file, named by
-(batch, partition, attempt), made visible by an atomic rename once
-complete; its reader keeps one attempt per (batch, partition), so a retried
-task or batch is read once and nothing is ever deleted.
+(partition id, batch id), it returns an object with
+
+* ``insert(row)``: takes one row as a dict;
+* ``commit()``: called after the task's last row, returns a name for what
+  was written (a file, a transaction id);
+* ``close()``: always called, also after a failure; must not publish.
+
+The committed names are the output rows of the writing tasks, and Spark
+writes them as one small file: the record of the batch. A task that fails
+midway never commits, a repeated task leaves one name, and a batch that has
+a record is skipped, however the replay is partitioned. Readers take only
+what the records name, so left-overs of failed attempts do not count.
 """
 
 from __future__ import annotations
 
 import json
-import os
-import time
 import uuid
-from urllib.parse import urlparse
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyarrow import RecordBatch
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.sinks import files
 
-def write_with(df: DataFrame, connect: Callable[[int, int], Any], batch_id: int) -> None:
-    """Run ``connect(partition_id, batch_id)`` once per task and insert every row."""
+Connect = Callable[[int, int], Any]
 
-    def write_partition(rows: Iterable) -> None:
+
+def write_with(df: DataFrame, connect: Connect, records: str, batch_id: int) -> bool:
+    """Insert every row of a batch through one connection per task.
+
+    ``records`` is a shared folder holding the records of finished batches.
+    Returns False, and writes nothing, if the batch already has a record.
+    """
+    if files.has_batch(df.sparkSession, records, batch_id):
+        return False
+
+    def write_partition(batches):
         from pyspark import TaskContext
 
-        conn = connect(TaskContext.get().partitionId(), batch_id)
+        connection = connect(TaskContext.get().partitionId(), batch_id)
         try:
-            for row in rows:
-                conn.insert(row.asDict())
+            for batch in batches:
+                for row in batch.to_pylist():
+                    connection.insert(row)
+            name = connection.commit()
         finally:
-            conn.close()
+            connection.close()
+        yield RecordBatch.from_pydict({"name": [name]})
+
+    # One file, so that the record of a batch appears whole or not at all.
+    written = df.mapInArrow(write_partition, "name string").repartition(1)
+    files.write_batch(written, records, batch_id)
+    return True
+
+
+def batch_writer(connect: Connect, records: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch of a stream once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_with(batch, connect, records, batch_id)
 
-    df.foreachPartition(write_partition)
+    return write
 
 
-def local_path(folder: str) -> str:
-    """A ``file:`` URI as a plain path; other schemes need their own connection."""
+def open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
+    """File system and path of a local path or a URI (``file:``, ``hdfs:``, ``s3:``, ``gs:``)."""
     if folder.startswith("file:"):
-        return urlparse(folder).path
-    if "://" in folder:
-        raise ValueError(f"file connections write to mounted paths, not {folder}")
-    return folder
+        folder = "/" + folder.removeprefix("file:").lstrip("/")
+    if folder.startswith("/"):
+        return arrow_fs.LocalFileSystem(), folder
+    return arrow_fs.FileSystem.from_uri(folder)
 
 
 class FileConnection:
-    """A JSON-lines file per (batch, partition, attempt), made visible by atomic rename."""
+    """One JSON-lines file per task attempt in a shared folder."""
 
     def __init__(self, folder: str, partition_id: int, batch_id: int):
-        folder = local_path(folder)
-        os.makedirs(folder, exist_ok=True)
-        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        name = f"batch-{batch_id:08d}-part-{partition_id:05d}-attempt-{attempt}.jsonl"
-        self.final = os.path.join(folder, name)
-        self.temp = os.path.join(folder, f".{name}.tmp")
-        self.handle = open(self.temp, "w", encoding="utf-8")
+        system, path = open_folder(folder)
+        system.create_dir(path, recursive=True)
+        self.name = f"batch-{batch_id:08d}-part-{partition_id:05d}-{uuid.uuid4().hex}.jsonl"
+        self.stream = system.open_output_stream(f"{path}/{self.name}", buffer_size=1 << 20)
 
     def insert(self, row: dict) -> None:
-        self.handle.write(json.dumps(row, ensure_ascii=False) + "\n")
+        self.stream.write((json.dumps(row, ensure_ascii=False) + "\n").encode("utf-8"))
+
+    def commit(self) -> str:
+        self.stream.close()
+        return self.name
 
     def close(self) -> None:
-        self.handle.close()
-        os.rename(self.temp, self.final)
+        if not self.stream.closed:
+            self.stream.close()
 
 
-def file_connector(folder: str) -> Callable[[int, int], FileConnection]:
+def file_connector(folder: str) -> Connect:
     return lambda partition_id, batch_id: FileConnection(folder, partition_id, batch_id)
 
 
-def read_files(spark, folder: str, schema: str) -> DataFrame:
-    """Read back what file connections wrote, one attempt per (batch, partition)."""
-    rows = spark.read.schema(schema).json(os.path.join(folder, "batch-*.jsonl"))
-    name = F.input_file_name()
-    tagged = rows.select(
-        "*",
-        F.regexp_extract(name, r"batch-(\d+)-part-(\d+)-attempt-", 0).alias("_task"),
-        F.regexp_extract(name, r"attempt-([0-9a-f-]+)\.jsonl", 1).alias("_attempt"),
-    )
-    newest = tagged.groupBy("_task").agg(F.max("_attempt").alias("_attempt"))
-    return tagged.join(newest, ["_task", "_attempt"], "left_semi").drop("_task", "_attempt")
-
-
-class ForeachConnection:
-    """``writeStream.foreach`` adapter: open/process/close around a connection factory."""
-
-    def __init__(self, connect: Callable[[int, int], Any]):
-        self.connect = connect
-        self.conn = None
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        self.conn = self.connect(partition_id, epoch_id)
-        return True
-
-    def process(self, row) -> None:
-        self.conn.insert(row.asDict())
-
-    def close(self, error) -> None:
-        if self.conn is not None:
-            self.conn.close()
+def read_files(spark: SparkSession, folder: str, records: str, schema: str) -> DataFrame:
+    """The rows of all recorded batches that file connections wrote to ``folder``."""
+    names = files.read_batches(spark, records, "name string").select("name")
+    rows = spark.read.schema(schema).json(folder).withColumn("_file", F.col("_metadata.file_name"))
+    return rows.join(names, rows["_file"] == names["name"], "left_semi").drop("_file")

@@ -210,15 +210,23 @@ def test_window_apply_hands_whole_windows(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("a", 0, "1,2,3"), ("a", 5, "4"), ("b", 0, "2")]
 
 
-def test_sliding_top_k_pruning_is_exact(spark, odd):
-    """The pruned path and the plain path give the same ranking."""
+def test_sliding_top_k_counts_every_window(spark, odd):
     import os
+    from collections import Counter
 
     from eventflow.operators.windows import sliding_top_k
 
     log = spark.read.parquet(os.path.join(odd, "behavior_log.parquet"))
     views = log.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull()).select("item_id", "ts")
-    plain = sliding_top_k(views, "item_id", "ts", 3600, 300, 3)
-    pruned = sliding_top_k(views, "item_id", "ts", 3600, 300, 3, prune_above=0)
-    assert plain.count() == pruned.count()
-    assert plain.exceptAll(pruned).count() == 0
+    windows = {}
+    for item, ts in views.collect():
+        for start in range(ts // 300 * 300 - 3300, ts + 1, 300):
+            windows.setdefault(start, Counter())[item] += 1
+    expected = [
+        (start, rank, item, n)
+        for start, counts in windows.items()
+        for rank, (item, n) in enumerate(sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:3], 1)
+    ]
+    got = sliding_top_k(views, "item_id", "ts", 3600, 300, 3)
+    rows = got.select(F.unix_seconds("window_start"), "item_rank", "item_id", "views").collect()
+    assert sorted(map(tuple, rows)) == sorted(expected)

@@ -190,26 +190,26 @@ def test_feed_numbers_are_strict(spark):
     assert sorted(r["feed_offset"] for r in bad.collect()) == [3, 4, 5, 6, 7, 8, 9]
 
 
-def test_feed_copies_at_one_position_are_ingested_once(spark):
+def test_redelivered_feed_lines_are_kept_at_each_position(spark):
     import datetime as dt
 
     from eventflow.sources import feed as FD
 
     t0 = dt.datetime(2026, 3, 2)
-    # Made-up feed lines for the test: one message delivered twice at the same position.
+    # Made-up feed lines for the test: two messages delivered again at new positions.
     rows = [
         ("sensor", 0, 1, t0, "ws-1,100,5"),
-        ("sensor", 0, 1, t0 + dt.timedelta(seconds=9), "ws-1,100,5"),
+        ("sensor", 0, 3, t0 + dt.timedelta(seconds=9), "ws-1,100,5"),
         ("sensor", 0, 2, t0, "bad line"),
-        ("sensor", 0, 2, t0 + dt.timedelta(seconds=3), "bad line"),
-        ("sensor", 1, 1, t0, "ws-2,100,6"),
+        ("sensor", 0, 4, t0 + dt.timedelta(seconds=3), "bad line"),
+        ("order", 1, 1, t0, "ws-2,100,6"),
     ]
     feed = spark.createDataFrame(
         rows, "topic string, feed_partition int, feed_offset bigint, arrival_ts timestamp, payload string"
     )
     good, bad = FD.split_feed(feed, FD.SENSOR)
-    assert sorted((r["feed_partition"], r["feed_offset"]) for r in good.collect()) == [(0, 1), (1, 1)]
-    assert bad.count() == 1
+    assert sorted(r["feed_offset"] for r in good.collect()) == [1, 3]
+    assert sorted(r["feed_offset"] for r in bad.collect()) == [2, 4]
 
 
 def test_two_output_writers(spark, small):

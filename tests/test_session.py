@@ -7,7 +7,11 @@ def test_scale_settings_grow_with_input():
     small = scale_settings(10 * 2**30)
     large = scale_settings(100 * 2**40)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(large["spark.sql.shuffle.partitions"]) == 4 * 100 * 2**40 // (256 * 2**20)
+    partitions = int(large["spark.sql.shuffle.partitions"])
+    # A partition's share stays below what one task can sort on disk, and the
+    # blocks between scan tasks and partitions stay few enough to track.
+    assert 100 * 2**40 / partitions < 16 * 2**30
+    assert partitions * 100 * 2**40 / (256 * 2**20) < 5e9
 
 
 def test_fresh_paths_live_under_the_checkpoint_folder(spark):
