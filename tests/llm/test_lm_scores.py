@@ -52,6 +52,28 @@ def test_losses_and_held_out_accuracy(spark):
     assert found[900] == found[901] == (0, 0.0, 0.0, 0.0) and len(found) == len(rows)
 
 
+def test_rare_pairs_share_no_counts(spark):
+    """Random token ids, nearly every pair of which occurs once: each pair has its own count, unseen ones have none."""
+    rng = np.random.default_rng(3)
+    texts = rng.integers(0, TOKENS - 1, (400, 1000))
+    rows = [(i, t.astype("<u2").tobytes(), i % 2 == 0) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id int, ids binary, good boolean")
+    models = fit_models(frame.where("doc_id < 390"), F.col("good"))
+    known = [t.tolist() for t in texts[:390]]
+    single = Counter(x for t in known for x in [TOKENS - 1, *t])
+    pairs = Counter(p for t in known for p in zip([TOKENS - 1, *t], t))
+    size = single.total()
+    half = Counter(x for t in known[::2] for x in [TOKENS - 1, *t]).total() / size
+    found = {r.doc_id: r.scores.background_loss for r in score_texts(frame, models).where("doc_id >= 380").collect()}
+    for i in range(380, 400):
+        t = texts[i].tolist()
+        losses = [
+            -math.log2((pairs[a, b] * half + PRIOR * (single[b] * half + 1) / (size * half + TOKENS)) / (single[a] * half + PRIOR))
+            for a, b in zip([TOKENS - 1, *t], t)
+        ]
+        assert math.isclose(found[i], np.mean(losses), rel_tol=1e-5)
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "ids binary, good boolean")
     assert score_texts(empty, fit_models(empty, F.col("good"))).count() == 0
