@@ -43,6 +43,8 @@ NOISE_NAMES = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 NOISE_ROLES = frozenset("banner complementary contentinfo form menu navigation search".split())
+#: Elements that may lay out a whole page, whatever their class or id says.
+LAYOUT = frozenset(("div", "form", "section"))
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|template)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
@@ -53,26 +55,32 @@ ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"
 LONGEST_GROUP = 12
 
 
-def _is_noise(name: str, attributes: str, in_article: bool) -> bool:
+def _noise(name: str, attributes: str, in_article: bool) -> int:
+    """2 if an element is noise, 1 if it is unless it lays out the page's article, else 0."""
     if name in ARTICLE or name in ("html", "body"):
-        return False
-    if name in NOISE and not (name == "header" and in_article):
-        return True
+        return 0
+    if name in NOISE and name not in LAYOUT and not (name == "header" and in_article):
+        return 2
+    found = int(name in NOISE and name in LAYOUT)
     for key, value in ATTRIBUTE.findall(attributes):
         words = re.findall("[a-z]+", value.lower())
         key = key.lower()
         if key == "hidden" and not value or key == "aria-hidden" and words == ["true"]:
-            return True
-        if not NOISE_NAMES.isdisjoint(words) if key in ("class", "id") else key == "role" and not NOISE_ROLES.isdisjoint(words):
-            return True
-    return False
+            return 2
+        if key == "role" and not NOISE_ROLES.isdisjoint(words):
+            return 2
+        if key in ("class", "id") and not NOISE_NAMES.isdisjoint(words):
+            found = max(found, 1 if name in LAYOUT else 2)
+    return found
 
 
 def page_tokens(html: str) -> tuple[list[str], list[str]]:
     """Tokens of a page and the texts that they stand for.
 
     Tokens are tags of blocks, ``#`` for a text inside an article, and
-    ``@`` with a hash for one outside. Texts in noise are left out.
+    ``@`` with a hash for one outside. Texts in noise are left out. A div,
+    section or form around the page's first article lays out the page: its
+    articles count, whatever its name, and only its other texts are noise.
     """
     import xxhash
 
@@ -80,7 +88,8 @@ def page_tokens(html: str) -> tuple[list[str], list[str]]:
     texts: list[str] = []
     line: list[str] = []
     open_: list[tuple[str, bool, bool]] = []
-    noise = article = False
+    kinds: list[int] = []
+    noise = article = met = False
 
     def flush() -> None:
         text = " ".join(unescape("".join(line)).split())
@@ -96,7 +105,7 @@ def page_tokens(html: str) -> tuple[list[str], list[str]]:
             continue
         name = (match["name"] or "").lower()
         if not name or name in INLINE:
-            if name in INLINE and not match["end"] and not noise and _is_noise(name, match["rest"], article):
+            if name in INLINE and not match["end"] and not noise and _noise(name, match["rest"], article):
                 name = f"inline {name}"
             elif not (match["end"] and open_ and open_[-1][0] == f"inline {name}"):
                 continue
@@ -109,13 +118,19 @@ def page_tokens(html: str) -> tuple[list[str], list[str]]:
             if at is not None:
                 closes = not noise or not open_[at][1]
                 _, noise, article = open_[at]
-                del open_[at:]
+                del open_[at:], kinds[at:]
                 if closes and not noise and name not in ("p", "li"):
                     tokens.append(f"</{name}>")
         elif name not in VOID and not match["rest"].endswith("/"):
             open_.append((name, noise, article))
-            noise = noise or _is_noise(name.removeprefix("inline "), match["rest"], article)
-            article = article or name in ARTICLE
+            kinds.append(_noise(name.removeprefix("inline "), match["rest"], article))
+            noise = noise or kinds[-1] > 0
+            if name in ARTICLE:
+                if max(kinds) < (1 if met else 2):
+                    kinds = [0] * len(kinds)
+                    noise = False
+                met = met or not noise
+                article = True
             if not noise:
                 tokens.append(f"<{name}>")
     if not noise:

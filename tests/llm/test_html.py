@@ -7,7 +7,7 @@ import re
 import pytest
 import regex
 
-from eventflow.llm.html import expression, extract_main_text, fold, infer_wrapper, page_tokens
+from eventflow.llm.html import expression, extract_main_text, fold, infer_wrapper, main_text, page_tokens
 from eventflow.sources.tables import read_table
 
 ARTICLE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="<p>no</p>";</script></head>
@@ -27,6 +27,17 @@ def test_article_without_noise(spark):
     assert plain(spark, pages) == ["A & B one two three four five <six> seven eight nine", "", "", "A & B one two three four five <six> seven eight nine", "only text"]
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="layout has-sidebar">', "</div>"), ("<form action=x>", "</form>"), ('<div id="header-and-content">', "</div>"),
+    ('<form><section class="no-comments">', "</section></form>"),
+])
+def test_layout_around_articles(start, end):
+    other = '<div class="related"><article>No</article></div>'
+    page = f"<body>{start}<p>No</p><article><p>one</p><div id=comments><article>No</article></div></article><article>two</article>{other}{end}{other}</body>"
+    assert main_text(page, None, None) == "one two"
+    assert main_text(f"<div hidden>{page}</div><aside><article>No</article></aside>", None, None) == ""
+
+
 def test_template_text_outside_articles(spark):
     page = "<body><div>Welcome to our site</div><div class=x><h2>{}</h2>{}</div><div>All rights kept</div></body>"
     texts = [(f"Title {i}", [f"line {i} {k}" for k in range(i % 4)]) for i in range(9)]
