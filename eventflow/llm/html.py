@@ -15,6 +15,7 @@ import json
 import re
 from collections.abc import Iterable
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -212,20 +213,77 @@ def infer_wrapper(pages: Iterable[list]) -> list:
     return wrapper or []
 
 
+@lru_cache(maxsize=16)
+def _steps(wrapper: str) -> list[str | tuple[int, int]]:
+    """A wrapper's items in a row; a pair stands for a choice of two places to go on, the preferred one first."""
+    steps: list = []
+
+    def add(items: list) -> None:
+        for item in items:
+            at = len(steps)
+            if isinstance(item, str):
+                steps.append(item)
+            elif item[0] == "?":
+                steps.append(None)
+                add(item[1])
+                steps[at] = (at + 1, len(steps))
+            else:
+                add(item[1])
+                steps.append((at, len(steps) + 1))
+
+    add(json.loads(wrapper))
+    return steps
+
+
+def slot_places(wrapper: str, tokens: list[str]) -> set[int] | None:
+    """Places of the tokens that fill slots of the wrapper (JSON), or None if it doesn't match.
+
+    Finds what ``expression`` would capture, but follows all ways to match
+    side by side: the time is at most that of one look at each step for each token.
+    """
+    steps = _steps(wrapper)
+
+    def reach(ways: Iterable[tuple[int, tuple | None]]) -> list[tuple[int, tuple | None]]:
+        seen: set[int] = set()
+        out = []
+        for way in ways:
+            ahead = [way]
+            while ahead:
+                at, found = ahead.pop()
+                if at in seen:
+                    continue
+                seen.add(at)
+                if at < len(steps) and isinstance(steps[at], tuple):
+                    ahead += [(steps[at][1], found), (steps[at][0], found)]
+                else:
+                    out.append((at, found))
+        return out
+
+    ways = reach([(0, None)])
+    for place, token in enumerate(tokens):
+        kind = token[0] if token[0] in "#@" else ""
+        ways = reach([
+            (at + 1, (place, found) if steps[at] == kind else found)
+            for at, found in ways
+            if at < len(steps) and steps[at] in (token, kind)
+        ])
+    for at, found in ways:
+        if at == len(steps):
+            places = set()
+            while found:
+                place, found = found
+                places.add(place)
+            return places
+    return None
+
+
 def main_text(html: str, wrapper: str | None, n_shapes: int | None) -> str:
     """Text of the page's slots. With nothing to compare a page to, all its text outside noise counts."""
-    import regex
-
     tokens, texts = page_tokens(html)
     if wrapper and (n_shapes or 0) > 1 and any(t[0] == "@" for t in tokens):
-        try:
-            match = regex.fullmatch(expression(json.loads(wrapper)), "".join(tokens), timeout=2)
-        except TimeoutError:
-            match = None
-        if match:
-            stream = "".join(tokens)
-            found = set(match.starts("slot")) if "slot" in match.re.groupindex else set()
-            places = [m.start() for m in re.finditer(r"#|@[0-9a-f]{8}", stream)]
+        found = slot_places(wrapper, tokens)
+        if found is not None:
+            places = [i for i, t in enumerate(tokens) if t[0] in "#@"]
             texts = [text for place, text in zip(places, texts, strict=True) if place in found]
     return " ".join(texts)
 

@@ -7,7 +7,7 @@ import re
 import pytest
 import regex
 
-from eventflow.llm.html import expression, extract_main_text, fold, infer_wrapper, main_text, page_tokens
+from eventflow.llm.html import expression, extract_main_text, fold, infer_wrapper, main_text, page_tokens, slot_places
 from eventflow.sources.tables import read_table
 
 ARTICLE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="<p>no</p>";</script></head>
@@ -38,6 +38,18 @@ def test_layout_around_articles(start, end):
     assert main_text(f"<div hidden>{page}</div><aside><article>No</article></aside>", None, None) == ""
 
 
+def test_matching_always_finishes():
+    """Many optional groups that all fit the same tokens, and an end that doesn't or does."""
+    wrapper = ["@00000000", *[["?", ["<p>", "@"]]] * 60, ["+", [["+", ["<p>", "@"]]]], "<hr>"]
+    page = "<div>same</div>" + "".join(f"<p>text {i}</p>" for i in range(60))
+    tokens = ["@00000000", *["<p>", "@00000001"] * 60]
+    assert slot_places(json.dumps(wrapper), tokens) is None
+    assert slot_places(json.dumps(wrapper), [*tokens, "<hr>"]) == set(range(2, 121, 2))
+    shape = page_tokens(page)[0]
+    slow = [*shape[:3], *[["?", ["<p>", "@"]]] * 60, *[["?", ["@", "<p>"]]] * 60, ["+", [["?", ["<p>"]], ["?", ["@"]]]]]
+    assert main_text(page, json.dumps(slow), 2) == " ".join(f"text {i}" for i in range(60))
+
+
 def test_template_text_outside_articles(spark):
     page = "<body><div>Welcome to our site</div><div class=x><h2>{}</h2>{}</div><div>All rights kept</div></body>"
     texts = [(f"Title {i}", [f"line {i} {k}" for k in range(i % 4)]) for i in range(9)]
@@ -64,6 +76,8 @@ def test_wrapper_matches_all_its_pages(seed):
         for p in pages:
             match = regex.fullmatch(expression(wrapper), "".join(p))
             assert match and len(match.starts("slot")) == sum(t[0] in "#@" for t in p) - 1
+            starts = {sum(map(len, p[:i])): i for i in range(len(p))}
+            assert slot_places(json.dumps(wrapper), p) == {starts[m] for m in match.starts("slot")}
 
 
 def test_pages_table_keeps_article_text(spark, odd):
