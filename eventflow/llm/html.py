@@ -43,6 +43,12 @@ NOISE_NAMES = frozenset(
     "header masthead menu modal nav navbar navigation newsletter notice notices popup promo related replies respond share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say how noise is laid out, as in "ad-slot" or "share-buttons".
+FILL_NAMES = frozenset(
+    "area bar block body box btn button buttons container content form group icons inner item items link links list main "
+    "post posts section slot top unit wrap wrapper".split()
+)
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 NOISE_ROLES = frozenset("banner complementary contentinfo form menu navigation search".split())
 #: Elements that may lay out a whole page, whatever their class or id says.
 LAYOUT = frozenset(("div", "form", "section"))
@@ -56,6 +62,15 @@ ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"
 LONGEST_GROUP = 12
 
 
+def _names_noise(value: str) -> bool:
+    """Whether one of the class names as a whole means noise: "ad-slot" does, "ad-hoc" does not."""
+    for name in value.lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if not NOISE_NAMES.isdisjoint(words) and words <= NOISE_NAMES | FILL_NAMES:
+            return True
+    return False
+
+
 def _noise(name: str, attributes: str, in_article: bool) -> int:
     """2 if an element is noise, 1 if it is unless it lays out the page's article, else 0."""
     if name in ARTICLE or name in ("html", "body"):
@@ -70,7 +85,9 @@ def _noise(name: str, attributes: str, in_article: bool) -> int:
             return 2
         if key == "role" and not NOISE_ROLES.isdisjoint(words):
             return 2
-        if key in ("class", "id") and not NOISE_NAMES.isdisjoint(words):
+        if key not in ("class", "id") or in_article and name in HEADINGS:
+            continue
+        if _names_noise(value.strip("\"'")) if in_article else not NOISE_NAMES.isdisjoint(words):
             found = max(found, 1 if name in LAYOUT else 2)
     return found
 

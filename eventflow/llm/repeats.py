@@ -358,13 +358,24 @@ def _ask(packed: DataFrame, find: Callable[[dict], np.ndarray], slots: int) -> D
     return materialize(answers.groupBy("batch").agg(each.alias("answers")))
 
 
-def remove_repeats(df: DataFrame, text: str = "text", result: str = "repeats") -> DataFrame:
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` widened so that a UTF-8 character that loses a byte goes as a whole."""
+    first = (data & 0xC0) != 0x80
+    first[:1] = True
+    starts = np.flatnonzero(first)
+    return np.repeat(np.logical_or.reduceat(gone, starts), np.diff(starts, append=len(data)))
+
+
+def remove_repeats(
+    df: DataFrame, text: str = "text", result: str = "repeats", whole_characters: bool = False
+) -> DataFrame:
     """Add a struct column ``result``: ``n_bytes``, removed ``spans`` and the ``kept`` bytes.
 
     Every byte inside a WIDTH-byte passage that also starts anywhere else,
     in the same text or another, is removed, overlapping occurrences too;
     all copies go, none is spared. Spans are (start, length) byte runs in
-    order. Null and empty texts, and those shorter than WIDTH, lose nothing.
+    order. With ``whole_characters``, they grow to whole UTF-8 characters.
+    Null and empty texts, and those shorter than WIDTH, lose nothing.
     Repeated rows count as separate texts. All other columns stay; one named
     ``result`` is replaced.
     """
@@ -394,6 +405,8 @@ def remove_repeats(df: DataFrame, text: str = "text", result: str = "repeats") -
             spans, kept = [], []
             for start, end in zip([0, *ends[:-1]], ends, strict=True):
                 own = gone[start:end]
+                if whole_characters and own.any():
+                    own = _whole_characters(data[start:end], own)
                 turns = np.flatnonzero(np.diff(own, prepend=False, append=False))
                 spans.append([{"start": a, "length": b - a} for a, b in turns.reshape(-1, 2).tolist()])
                 kept.append(data[start:end][~own].tobytes())
@@ -410,12 +423,12 @@ def remove_repeats(df: DataFrame, text: str = "text", result: str = "repeats") -
 def without_repeats(df: DataFrame, text: str = "text") -> DataFrame:
     """The same rows with repeated passages cut out of their texts.
 
-    A character that loses some of its bytes goes as a whole. Null texts
-    become empty, and so do texts that consist of repeated passages only.
+    A character that loses some of its bytes goes as a whole; all others
+    stay as they are. Null texts become empty, and so do texts that consist
+    of repeated passages only.
     """
-    cut = remove_repeats(df, text, "_repeats")
-    valid = F.make_valid_utf8(F.col("_repeats")["kept"].cast("string"))
-    return cut.withColumn(text, F.replace(valid, F.lit("\ufffd"), F.lit(""))).select(*df.columns)
+    cut = remove_repeats(df, text, "_repeats", whole_characters=True)
+    return cut.withColumn(text, F.col("_repeats")["kept"].cast("string")).select(*df.columns)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

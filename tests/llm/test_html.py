@@ -38,6 +38,12 @@ def test_layout_around_articles(start, end):
     assert main_text(f"<div hidden>{page}</div><aside><article>No</article></aside>", None, None) == ""
 
 
+def test_class_words_do_not_cut_articles():
+    page = """<article><h2 id="related-work">Related work</h2><table class="ad-hoc"><tr><td>cell</table>
+    <p class="notice-period">notice</p><div class="ad-slot">No</div><div class="share-buttons">No</div><p id=sidebar>No</p></article>"""
+    assert main_text(page, None, None) == "Related work cell notice"
+
+
 def test_matching_always_finishes():
     """Many optional groups that all fit the same tokens, and an end that doesn't or does."""
     wrapper = ["@00000000", *[["?", ["<p>", "@"]]] * 60, ["+", [["+", ["<p>", "@"]]]], "<hr>"]

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from eventflow.llm import repeats
-from eventflow.llm.repeats import WIDTH, remove_repeats
+from eventflow.llm.repeats import WIDTH, remove_repeats, without_repeats
 
 
 def kept_by_hand(texts):
@@ -90,3 +90,11 @@ def test_batches_agree_with_one_look_at_all(seed):
 
 def test_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "text string, n int")).count() == 0
+
+
+def test_texts_keep_every_other_character(spark):
+    shared = "é" * 150
+    texts = ["caf� au lait", f"x{shared}�end", f"yz{shared}éa", None, ""]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [r.text for r in without_repeats(frame).orderBy("doc_id").collect()]
+    assert found == ["caf� au lait", "x�end", "yza", "", ""]
