@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import streams
@@ -93,3 +94,20 @@ def test_matches_survive_restarts(spark):
         add(i)
         found = streams.reconcile_time_bounded_stream(spark, folder, out)
     assert_same(found, streams.RECONCILE_TIME_BOUNDED_STREAM_SQL, src)
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_alerts_survive_restarts_and_late_settings(spark, name):
+    """Both streams arrive in parts, the settings one part behind the readings."""
+    src = data_root(name)
+    folder, add_readings = _split(["sensor_readings"], src, ["arrival_ts", "seq"])
+    settings, add_settings = _split(["control_lines"], src, ["arrival_ts", "seq"])
+    os.symlink(os.path.join(settings, "control_lines.parquet"), os.path.join(folder, "control_lines.parquet"))
+    out = tempfile.mkdtemp(prefix="alerts-")
+    for i in range(4):
+        if i < 3:
+            add_readings(i)
+        if i:
+            add_settings(i - 1)
+        found = streams.live_sensor_alerts(spark, folder, out)
+    assert_same(found, streams.LIVE_SENSOR_ALERTS_SQL, src)
