@@ -17,7 +17,7 @@ from eventflow.operators.joins import payments
 from eventflow.sinks import files
 from eventflow.sources.tables import stream_table
 from eventflow.streaming.runner import run_available
-from eventflow.streaming.sensors import matched_within, with_event_time
+from eventflow.streaming.sensors import matched_within, unmatched_within, with_event_time
 
 DASHBOARD = "metric string, label string, behavior string, n bigint"
 COUNTS = "id string, start bigint, readings bigint, late bigint"
@@ -168,3 +168,19 @@ def matches(spark: SparkSession, out: str) -> DataFrame:
     """The distinct matches so far: tx_id, order_id, pay_time, receipt_time, pay_channel."""
     schema = "tx_id string, order_id bigint, pay_time bigint, receipt_time bigint, pay_channel string"
     return spark.read.schema(schema).parquet(f"{out}/rows").distinct()
+
+
+def run_unmatched(
+    spark: SparkSession, root: str, out: str, bound_s: int = 900, max_files_per_trigger: int | None = None
+) -> None:
+    """Append payments and receipts that waited ``bound_s`` for a counterpart in vain to a table under ``out``."""
+    paid = payments(stream_table(spark, root, "order_events", max_files_per_trigger))
+    received = stream_table(spark, root, "receipts", max_files_per_trigger)
+    writer = unmatched_within(paid, received, bound_s).writeStream.outputMode("append").format("parquet")
+    run_available(writer.option("path", f"{out}/rows"), f"{out}/checkpoint")
+
+
+def unmatched(spark: SparkSession, out: str) -> DataFrame:
+    """The distinct rows reported so far: side, tx_id, event_time, order_id, pay_channel."""
+    schema = "side string, tx_id string, event_time bigint, order_id bigint, pay_channel string"
+    return spark.read.schema(schema).parquet(f"{out}/rows").distinct()

@@ -50,10 +50,8 @@ def first_copies(readings: DataFrame, delay: str = "5 minutes") -> DataFrame:
     )
 
 
-def matched_within(
-    payments: DataFrame, receipts: DataFrame, bound_s: int = 900, delay: str = "20 minutes"
-) -> DataFrame:
-    """Stream-stream join of payments and receipts within ``bound_s`` either way.
+def _joined_within(payments: DataFrame, receipts: DataFrame, bound_s: int, delay: str, how: str) -> DataFrame:
+    """Stream-stream join of payments (p_tx, pay_time) and receipts (r_tx, receipt_time) within ``bound_s`` either way.
 
     Both sides carry a watermark, and the join condition bounds how far
     apart matching rows can be, so Spark drops buffered rows once no future
@@ -72,11 +70,34 @@ def matched_within(
         & (F.col("r_ts") >= F.col("p_ts") - F.expr(f"INTERVAL {bound_s} SECONDS"))
         & (F.col("r_ts") <= F.col("p_ts") + F.expr(f"INTERVAL {bound_s} SECONDS"))
     )
-    return p.join(r, cond, "inner").select(
+    return p.join(r, cond, how)
+
+
+def matched_within(
+    payments: DataFrame, receipts: DataFrame, bound_s: int = 900, delay: str = "20 minutes"
+) -> DataFrame:
+    """Payments matched with receipts at most ``bound_s`` apart."""
+    return _joined_within(payments, receipts, bound_s, delay, "inner").select(
         F.col("p_tx").alias("tx_id"), "order_id", "pay_time", "receipt_time", "pay_channel"
     )
 
 
+def unmatched_within(
+    payments: DataFrame, receipts: DataFrame, bound_s: int = 900, delay: str = "1 millisecond"
+) -> DataFrame:
+    """Payments and receipts without a counterpart at most ``bound_s`` away, each when its waiting time ends.
+
+    The clock is the earlier of both sides' latest times, less ``delay``; by
+    default rows may come at the latest time once more, but not before it.
+    """
+    both = _joined_within(payments, receipts, bound_s, delay, "full_outer")
+    paid = F.col("p_tx").isNotNull()
+    return both.where(F.col("p_tx").isNull() | F.col("r_tx").isNull()).select(
+        F.when(paid, "payment").otherwise("receipt").alias("side"), F.coalesce("p_tx", "r_tx").alias("tx_id"),
+        F.coalesce("pay_time", "receipt_time").alias("event_time"), "order_id", "pay_channel",
+    )
+
+
 def event_time_timers(readings: DataFrame, delay_ms: int = 5, watermark: str = "3 seconds") -> DataFrame:
     """Event-time follow-ups ``ts + delay`` per sensor, each firing once when the watermark passes it.
 

@@ -11,7 +11,7 @@ from eventflow.plans import streams
 from eventflow.plans.sensors import dedup_resent_readings
 from eventflow.streaming import live
 from tests.conftest import data_root
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
 
 def _split(names, src, order=None, parts=3):
@@ -111,3 +111,19 @@ def test_alerts_survive_restarts_and_late_settings(spark, name):
             add_settings(i - 1)
         found = streams.live_sensor_alerts(spark, folder, out)
     assert_same(found, streams.LIVE_SENSOR_ALERTS_SQL, src)
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_unmatched_payments_are_reported_when_their_time_ends(spark, name):
+    src = data_root(name)
+    folder, add = _split(["order_events", "receipts"], src, ["event_time"])
+    out = tempfile.mkdtemp(prefix="unmatched-")
+    con = duck(src)
+    everything = {tuple(r) for r in rows_of_duck(con, streams.LIVE_UNMATCHED_PAYMENTS_SQL)[1]}
+    for i in range(3):
+        add(i)
+        found = rows_of_spark(streams.live_unmatched_payments(spark, folder, out))
+        assert len(found) == len(set(found)) and set(found) <= everything
+    ends = "SELECT least((SELECT max(event_time) FROM order_events WHERE tx_id <> ''), (SELECT max(event_time) FROM receipts))"
+    clock = con.execute(ends).fetchone()[0]
+    assert {r for r in everything if r[2] < clock - 900} <= set(found)
