@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.time import floor_to, hour_window_of_ms
 from eventflow.operators import running as R
 from eventflow.operators.routing import split_routes, tag_routes
+from eventflow.operators.segments import steady_segments
 from eventflow.operators.windows import sessions, sliding_counts, tumbling
 from eventflow.sources.tables import read_table
 
@@ -361,3 +362,12 @@ def sensor_minute_levels(spark: SparkSession, root: str, step_ms: int = 60_000,
         "id", F.timestamp_millis("minute").alias("minute"), F.col("r.vc").alias("level"),
         (F.col("minute") - F.col("r.ts")).alias("age_ms"),
     )
+
+
+def sensor_level_segments(spark: SparkSession, root: str, band: int = 10) -> DataFrame:
+    """Each sensor's history as steady stretches, in which the level stays within ``band`` units."""
+    found = steady_segments(levels(spark, root), "id", ["ts", "arrival_ts", "seq"], "vc", band)
+    return found.select(
+        "id", "segment_no", F.col("first.ts").alias("start_ts"), F.col("last.ts").alias("end_ts"), "n",
+        F.col("low").cast("int").alias("min_vc"), F.col("high").cast("int").alias("max_vc"), (F.col("total") / F.col("n")).alias("avg_vc"),
+    )
