@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.functions.time import utc_day_of_seconds
 from eventflow.operators import joins as J
+from eventflow.session import fresh_path
+from eventflow.sinks.buckets import write_buckets
 from eventflow.sources.tables import read_table
 
 _CHOSEN = """
@@ -132,3 +135,44 @@ def receipt_delay_by_channel(spark: SparkSession, root: str, bound_s: int = 900)
         F.count_if(delay < 0).alias("receipts_first"),
         F.count_if(F.abs(delay) > bound_s).alias("beyond_15_min"),
     )
+
+
+def store_by_transaction(spark: SparkSession, root: str, out: str, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store payments and receipts under ``out``, both in buckets of tx_id, and return the two tables.
+
+    Every later match by transaction (:func:`eventflow.operators.joins.reconcile`
+    and others) reads them without a shuffle. ``buckets`` defaults to the
+    session's number of shuffle partitions.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    paid = J.payments(read_table(spark, root, "order_events")).select("tx_id", "order_id", "event_time")
+    received = read_table(spark, root, "receipts")
+    return write_buckets(paid, f"{out}/payments", "tx_id", buckets), write_buckets(received, f"{out}/receipts", "tx_id", buckets)
+
+
+ORDER_TO_CASH_DAILY_SQL = """
+WITH o AS (SELECT order_id, min(event_time) FILTER (WHERE event_type = 'create') AS created,
+                  max(CASE WHEN tx_id <> '' THEN 1 ELSE 0 END) AS paid,
+                  max(CASE WHEN tx_id <> '' AND tx_id IN (SELECT tx_id FROM receipts) THEN 1 ELSE 0 END) AS settled
+           FROM order_events GROUP BY order_id)
+SELECT CAST(make_timestamp((created // 86400) * 86400000000) AS DATE) AS day, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(paid) AS BIGINT) AS paid, CAST(sum(settled) AS BIGINT) AS settled
+FROM o WHERE created IS NOT NULL GROUP BY 1
+"""
+
+
+def order_to_cash_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per day of creation: orders, those with a payment, and those with a payment that the bank received."""
+    paid, received = store_by_transaction(spark, root, out or fresh_path(spark, "by-transaction"))
+    settled = paid.hint("merge").join(received.hint("merge"), "tx_id", "left_semi")
+
+    def fact(rows: DataFrame, created=None, is_paid: bool = False, is_settled: bool = False) -> DataFrame:
+        time = F.lit(None).cast("bigint") if created is None else F.col(created)
+        return rows.select("order_id", time.alias("created"), F.lit(is_paid).alias("paid"), F.lit(is_settled).alias("settled"))
+
+    created = read_table(spark, root, "order_events").where(F.col("event_type") == F.lit("create"))
+    facts = fact(created, "event_time").unionByName(fact(paid, is_paid=True)).unionByName(fact(settled, is_settled=True))
+    orders = facts.groupBy("order_id").agg(F.min("created").alias("created"), *[F.max(c).alias(c) for c in ("paid", "settled")])
+    return orders.where("created is not null").groupBy(utc_day_of_seconds("created").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("paid").alias("paid"), F.count_if("settled").alias("settled")
+    )
