@@ -20,23 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventflow.operators.joins import config_of, latest_control
-from eventflow.session import ROCKSDB_PROVIDER, ship_package
+from eventflow.session import ship_package
 from eventflow.sinks import files
 from eventflow.sources.tables import SCHEMAS, stream_table
-from eventflow.streaming.runner import run_available
+from eventflow.streaming.runner import run_available, stateful_session, timer_ms
 
 ALERT = "kind string, id string, alert_us bigint, seq bigint, level int"
 RUN = "level int, seq bigint, open boolean, deadline_us bigint"
 
 
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """A session beside the caller's whose streams keep their state in RocksDB, which timers need."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", "UTC")
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    return session
-
-
 class LevelAlerts(StatefulProcessor):
     """Jumps and lasting rises of one sensor.
 
@@ -72,14 +64,14 @@ class LevelAlerts(StatefulProcessor):
         self.run.update((level, last, is_open, deadline))
         if timer != deadline:
             if timer is not None:
-                self.handle.deleteTimer(_timer_ms(timer))
+                self.handle.deleteTimer(timer_ms(timer))
             if deadline is not None:
-                self.handle.registerTimer(_timer_ms(deadline))
+                self.handle.registerTimer(timer_ms(deadline))
         yield _alerts(alerts)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         level, last, is_open, deadline = self.run.get()
-        if deadline is not None and _timer_ms(deadline) <= expiredTimerInfo.getExpiryTimeInMs():
+        if deadline is not None and timer_ms(deadline) <= expiredTimerInfo.getExpiryTimeInMs():
             self.run.update((level, last, is_open, None))
             yield _alerts([("rise", key[0], deadline, last, level)])
 
@@ -87,11 +79,6 @@ class LevelAlerts(StatefulProcessor):
         pass
 
 
-def _timer_ms(deadline_us: int) -> int:
-    """The first full millisecond after a deadline: readings that arrive at the deadline still count."""
-    return deadline_us // 1000 + 1
-
-
 def _alerts(rows: list[tuple]) -> pd.DataFrame:
     found = pd.DataFrame(rows, columns=[field.split(" ")[0] for field in ALERT.split(", ")])
     return found.astype({"alert_us": "int64", "seq": "int64", "level": "int32"})

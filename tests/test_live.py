@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import streams
-from eventflow.plans.sensors import dedup_resent_readings
+from eventflow.plans.sensors import LEVEL_GAP_SESSIONS_SQL, dedup_resent_readings
 from eventflow.streaming import live
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
@@ -127,3 +127,29 @@ def test_unmatched_payments_are_reported_when_their_time_ends(spark, name):
     ends = "SELECT least((SELECT max(event_time) FROM order_events WHERE tx_id <> ''), (SELECT max(event_time) FROM receipts))"
     clock = con.execute(ends).fetchone()[0]
     assert {r for r in everything if r[2] < clock - 900} <= set(found)
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_live_sessions_are_written_once(spark, name):
+    src = data_root(name)
+    folder, add = _split(["sensor_readings"], src, ["arrival_ts", "seq"])
+    out = tempfile.mkdtemp(prefix="sessions-")
+    for i in range(3):
+        add(i)
+        found = rows_of_spark(streams.live_level_sessions(spark, folder, out))
+    con = duck(src)
+    everything = set(rows_of_duck(con, LEVEL_GAP_SESSIONS_SQL)[1])
+    last = con.execute("SELECT epoch_us(max(arrival_ts)) FROM sensor_readings").fetchone()[0]
+    assert len(found) == len(set(found)) and set(found) <= everything
+    assert {s for s in everything if s[2] <= last - 1_000_000} <= set(found)
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_word_totals_of_closed_windows(spark, name):
+    src = data_root(name)
+    folder, add = _split(["text_lines"], src, ["arrival_ts", "seq"])
+    out = tempfile.mkdtemp(prefix="totals-")
+    for i in range(3):
+        add(i)
+        found = streams.live_word_totals(spark, folder, out)
+    assert_same(found, streams.LIVE_WORD_TOTALS_SQL, src)
