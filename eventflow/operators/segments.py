@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.running import segments_by_previous
 from eventflow.operators.scan import BUCKET, Measure, running, with_order_bucket
-from eventflow.session import ship_package
+from eventflow.session import materialize, ship_package
 
 
 class BandWalk:
@@ -47,7 +47,8 @@ def steady_segments(df: DataFrame, key: str, order: Sequence[str], value: str, b
     Per key, in ``order`` (a total order that begins with a number), a row
     joins the open segment if the segment's highest and lowest value with it
     are at most ``band`` apart, and else opens the next. ``first`` and
-    ``last`` are structs of the order columns of those rows.
+    ``last`` are structs of the order columns of those rows, times in
+    microseconds.
     """
     ship_package(df.sparkSession)
 
@@ -55,14 +56,17 @@ def steady_segments(df: DataFrame, key: str, order: Sequence[str], value: str, b
         return previous.isNotNull() & (F.abs(current[value] - previous[value]) > band)
 
     pieces = segments_by_previous(df, [key], order, [value], cut, "piece", target_rows)
-    at = F.struct(*[F.col(c) for c in order])
+    kinds = dict(df.dtypes)
+    # Times travel as numbers, which Python takes much faster.
+    at = F.struct(*[(F.unix_micros(c) if kinds[c].startswith("timestamp") else F.col(c)).alias(c) for c in order])
     rows = pieces.select(F.col(key).alias("key"), "piece", at.alias("at"), F.col(value).cast("bigint").alias("value"))
     types = dict(rows.dtypes)
     walk = F.udtf(
         BandWalk,
         returnType=f"key {types['key']}, first {types['at']}, last {types['at']}, n bigint, low bigint, high bigint, total bigint",
     )
-    found = walk(rows.asTable().partitionBy("key", "piece").orderBy("at"), F.lit(band))
+    # Numbering reads the segments three times; they are walked once.
+    found = materialize(walk(rows.asTable().partitionBy("key", "piece").orderBy("at"), F.lit(band)))
     starts = [F.col("first")[c].alias(f"_{c}") for c in order]
     bucketed = with_order_bucket(found.select("*", *starts), f"_{order[0]}", target_rows)
     numbered = running(bucketed, ["key"], [f"_{c}" for c in order], BUCKET, [Measure("segment_no", "sum", F.lit(1).cast("bigint"))])
