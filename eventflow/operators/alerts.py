@@ -13,12 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators.running import segments_by_previous
-from eventflow.operators.walk import ordered_walk, typed_series
 
 
 def follow_ups(df: DataFrame, keys: Sequence[str], fire_at: Column, name: str) -> DataFrame:
@@ -45,18 +43,30 @@ def rising_runs(
     return runs.withColumn("rise", ~F.col("opened")).drop("opened")
 
 
-def _run_bounds(runs: DataFrame, key: Sequence[str], t: str) -> DataFrame:
-    """Per (key, run): first rise time, and the time of the non-rise that closes it."""
-    per_run = runs.groupBy(*key, "run_no").agg(
-        F.min(F.when(F.col("rise"), F.col(t))).alias("first_rise"),
-        F.min(F.col(t)).alias("first_t"),
-    )
-    closers = per_run.select(
-        *key, (F.col("run_no") - 1).alias("run_no"), F.col("first_t").alias("close_t")
+def _lasting_runs(
+    runs: DataFrame, key: Sequence[str], order: Sequence[str], t: str, value: str, duration: int
+) -> DataFrame:
+    """Runs that no non-rise interrupts at or before their first rise + duration, as arrays, in one aggregation.
+
+    A non-rise opens its own run and closes the one before, so it is counted
+    in both. Levels rise strictly within a run, which bounds its length by
+    the number of levels. Returns key, ``first_rise``, ``close_t`` and
+    ``rows``: (t, value, rise) in order.
+    """
+    opens = F.array(F.col("run_no"))
+    in_runs = F.when(F.col("rise"), opens).otherwise(F.array(F.col("run_no"), F.col("run_no") - 1))
+    parts = runs.select(
+        *key, F.explode(in_runs).alias("_run"), "run_no",
+        F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.col(t).alias("t"), F.col(value).alias("value"), "rise").alias("_row"),
     )
-    return per_run.join(closers, on=[*key, "run_no"], how="left").where(
-        F.col("first_rise").isNotNull()
+    closes = F.col("_run") < F.col("run_no")
+    own = F.when(~closes, F.col("_row"))
+    found = parts.groupBy(*key, "_run").agg(
+        F.min(F.when(~closes & F.col("_row.rise"), F.col("_row.t"))).alias("first_rise"),
+        F.min(F.when(closes, F.col("_row.t"))).alias("close_t"), F.collect_list(own).alias("rows"),
     )
+    lasting = F.col("close_t").isNull() | (F.col("close_t") > F.col("first_rise") + F.lit(duration))
+    return found.where(F.col("first_rise").isNotNull() & lasting).withColumn("rows", F.sort_array("rows"))
 
 
 def alert_once_per_run(
@@ -67,86 +77,46 @@ def alert_once_per_run(
     Returns key, ``alert_t`` (the deadline, in ``t`` units) and ``level``,
     the value of the key's last row at or before the deadline.
     """
-    bounds = _run_bounds(runs, key, t).withColumn("alert_t", F.col("first_rise") + F.lit(duration))
-    alerting = bounds.where(F.col("close_t").isNull() | (F.col("close_t") > F.col("alert_t")))
-    rows = runs.join(alerting.select(*key, "run_no", "alert_t"), on=[*key, "run_no"], how="inner")
-    reached = rows.where(F.col(t) <= F.col("alert_t")).groupBy(*key, "run_no", "alert_t").agg(
-        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("level")
-    )
-    return reached.select(*key, "alert_t", "level")
+    alerting = _lasting_runs(runs, key, order, t, value, duration).withColumn("alert_t", F.col("first_rise") + F.lit(duration))
+    upto = F.filter("rows", lambda row: row["t"] <= F.col("alert_t"))
+    return alerting.select(*key, "alert_t", F.element_at(upto, -1)["value"].alias("level"))
 
 
 def rearming_alerts(
     runs: DataFrame, key: Sequence[str], order: Sequence[str], t: str, value: str, duration: int
 ) -> DataFrame:
-    """Alerts of a re-arming rise timer, walked run by run in arrival order.
-
-    Inside a run every row after the opening non-rise is a rise. A rise with
-    no pending deadline sets ``t + duration``; a row arriving after the
-    deadline first fires it (and, being a rise, re-arms); the non-rise that
-    closes the run cancels a deadline it does not pass. A deadline left at
-    the end of the input fires. The level reported is the value of the last
-    row at or before the deadline, which is always the row walked just
-    before the alert fired.
+    """Alerts of a re-arming rise timer, each run folded in arrival order.
+
+    A rise with no pending deadline sets ``t + duration``; a row arriving
+    after the deadline first fires it (and, being a rise, re-arms); the
+    non-rise that closes the run cancels a deadline it does not pass. A
+    deadline left at the end of the input fires. The level reported is the
+    value of the last row at or before the deadline, which is always the
+    row just before the alert fired.
     """
-    # A run that closes before its first deadline has passed cannot alert.
-    lasting = F.col("close_t").isNull() | (F.col("close_t") > F.col("first_rise") + F.lit(duration))
-    bounds = _run_bounds(runs, key, t).where(lasting).select(*key, "run_no", "close_t")
-    rows = runs.join(bounds, on=[*key, "run_no"], how="inner").select(
-        *key, "run_no", *[c for c in order if c not in key], F.col(t).alias("_t"),
-        F.col(value).alias("_v"), "rise", "close_t",
-    )
-    key_types = dict(runs.dtypes)
-    key_schema = ", ".join(f"{c} {key_types[c]}" for c in key)
-    key_cols = list(key)
-
-    # Self-contained so it pickles by value for the Python workers.
-    def walk(batches):
-        out_keys, out_t, out_v = [], [], []
-        current = None
-        deadline = None
-        prev_v = None
-        close = None
-
-        def finish():
-            if deadline is not None and (close is None or deadline < close):
-                out_keys.append(current[:-1])
-                out_t.append(deadline)
-                out_v.append(prev_v)
-
-        for pdf in batches:
-            ids = list(zip(*[pdf[c].tolist() for c in key_cols], pdf["run_no"].tolist()))
-            times = pdf["_t"].tolist()
-            vals = pdf["_v"].tolist()
-            rises = pdf["rise"].tolist()
-            closes = pdf["close_t"].tolist()
-            for gid, tt, v, rise, cl in zip(ids, times, vals, rises, closes):
-                if gid != current:
-                    if current is not None:
-                        finish()
-                    current, deadline, prev_v = gid, None, None
-                    close = None if cl is None or cl != cl else int(cl)
-                if deadline is not None and deadline < tt:
-                    out_keys.append(current[:-1])
-                    out_t.append(deadline)
-                    out_v.append(prev_v)
-                    deadline = None
-                if rise and deadline is None:
-                    deadline = int(tt) + duration
-                elif not rise:
-                    deadline = None
-                prev_v = int(v)
-        if current is not None:
-            finish()
-        columns = {c: typed_series([k[i] for k in out_keys], key_types[c]) for i, c in enumerate(key_cols)}
-        columns["alert_t"] = pd.Series(out_t, dtype="int64")
-        columns["level"] = pd.Series(out_v, dtype="Int32")
-        yield pd.DataFrame(columns)
-
-    return ordered_walk(
-        rows, [*key, "run_no"], [c for c in order if c not in key], walk,
-        f"{key_schema}, alert_t bigint, level int",
-    )
+    kind = dict(runs.dtypes)[value]
+    none = F.lit(None)
+
+    def alert(state: Column) -> Column:
+        return F.struct(state["deadline"].alias("alert_t"), state["level"].alias("level"))
+
+    def state(deadline: Column, level: Column, alerts: Column) -> Column:
+        return F.struct(deadline.cast("bigint").alias("deadline"), level.cast(kind).alias("level"), alerts.alias("alerts"))
+
+    def step(before: Column, row: Column) -> Column:
+        fires = before["deadline"] < row["t"]
+        pending = F.when(~fires, before["deadline"])
+        armed = F.when(row["rise"], F.coalesce(pending, row["t"] + F.lit(duration)))
+        alerts = F.when(fires, F.array_append(before["alerts"], alert(before))).otherwise(before["alerts"])
+        return state(armed, row["value"], alerts)
+
+    def finish(last: Column) -> Column:
+        left = last["deadline"].isNotNull() & (F.col("close_t").isNull() | (last["deadline"] < F.col("close_t")))
+        return F.when(left, F.array_append(last["alerts"], alert(last))).otherwise(last["alerts"])
+
+    start = state(none, none, F.array().cast(f"array<struct<alert_t: bigint, level: {kind}>>"))
+    found = _lasting_runs(runs, key, order, t, value, duration)
+    return found.select(*key, F.inline(F.aggregate("rows", start, step, finish)))
 
 
 def failure_bursts(

@@ -1,7 +1,8 @@
 """Feed ingest jobs: typed rows and quarantined lines per topic of the raw feed.
 
-The batch jobs write both outputs from one parse (:func:`ingest`) and
-return the typed rows. The streaming form (reading the feed as a stream from its
+The batch jobs parse each line once and write it into one table, divided
+into typed rows and quarantined lines (:func:`ingest`), and return the typed
+rows. The streaming form (reading the feed as a stream from its
 earliest offsets and writing both tables with exactly-once batches) is
 :func:`eventflow.streaming.ingest.run_feed_ingest`.
 """
@@ -47,10 +48,8 @@ def _typed(spark: SparkSession, root: str, fmt: FD.FeedFormat) -> DataFrame:
 
 
 def _ingested(spark: SparkSession, root: str, fmt: FD.FeedFormat) -> DataFrame:
-    """Write both tables of a topic to fresh folders and return the typed rows."""
-    rows_path = fresh_path(spark, f"{fmt.topic}-rows")
-    ingest(spark, root, fmt.topic, rows_path, fresh_path(spark, f"{fmt.topic}-quarantine"))
-    return spark.read.parquet(rows_path)
+    """Write a topic's table to a fresh folder and return its typed rows."""
+    return ingest(spark, root, fmt.topic, fresh_path(spark, f"{fmt.topic}-feed"))[0]
 
 
 def quarantine(spark: SparkSession, root: str, topic: str) -> DataFrame:
@@ -84,13 +83,9 @@ def feed_settlement_ledger(spark: SparkSession, root: str, out: str | None = Non
     ``quarantine``, the malformed order and receipt lines with their topic.
     """
     out = out or fresh_path(spark, "settlement")
-    feed = read_table(spark, root, "raw_lines")
-    orders, bad_orders = FD.split_feed(feed, FD.ORDER)
-    receipts, bad_receipts = FD.split_feed(feed, FD.RECEIPT)
-    lines = [
-        bad.select(F.lit(fmt.topic).alias("topic"), "*")
-        for bad, fmt in ((bad_orders, FD.ORDER), (bad_receipts, FD.RECEIPT))
-    ]
+    orders, bad_orders = ingest(spark, root, "order", f"{out}/order-feed")
+    receipts, bad_receipts = ingest(spark, root, "receipt", f"{out}/receipt-feed")
+    lines = [bad.select(F.lit(topic).alias("topic"), "*") for topic, bad in (("order", bad_orders), ("receipt", bad_receipts))]
     lines[0].unionByName(lines[1]).write.mode("error").parquet(f"{out}/quarantine")
     both = J.chosen_payments(orders).join(J.chosen_receipts(receipts), "tx_id", "full_outer")
     status = (
@@ -122,16 +117,16 @@ def adclick_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _ingested(spark, root, FD.ADCLICK)
 
 
-def ingest(spark: SparkSession, root: str, topic: str, rows_path: str, quarantine_path: str) -> None:
-    """Write one topic's typed rows and its quarantine as new Parquet tables.
+def ingest(spark: SparkSession, root: str, topic: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse one topic's lines into a new table under ``path``; returns (typed rows, quarantined lines).
 
-    The raw feed is parsed once (persisted) for both writes; existing
-    folders are never replaced (the write fails instead).
+    One pass over the feed writes both, in a folder each, so reading one
+    leaves the other alone. Typed rows don't repeat their payload. An
+    existing folder is never replaced (the write fails instead).
     """
     fmt = FD.FORMATS[topic]
-    parsed = FD.parse(read_table(spark, root, "raw_lines"), fmt).persist()
-    try:
-        FD.valid_rows(parsed, fmt).write.mode("error").parquet(rows_path)
-        FD.quarantine_rows(parsed).write.mode("error").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    parsed = FD.parse(read_table(spark, root, "raw_lines"), fmt)
+    kept = parsed.withColumn("payload", F.when(~F.col("_valid"), F.col("payload")))
+    kept.write.mode("error").partitionBy("_valid").parquet(path)
+    written = spark.read.schema(kept.schema).parquet(path)
+    return FD.valid_rows(written, fmt), FD.quarantine_rows(written)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 RUNNING_SCHEMA = (
@@ -114,7 +115,9 @@ def late_routes(readings: DataFrame, size_ms: int, lateness_ms: int) -> DataFram
             out = pdf[["seq", "id", "ts", "vc"]].assign(route=late.map({True: "late", False: "main"}))
             yield out.astype({"seq": "int64", "ts": "int64", "vc": "Int32"})
 
-    return readings.groupBy("id").applyInPandasWithState(
+    # A row's route depends on its time alone, so rows are dealt evenly, whatever their sensor.
+    shares = readings.withColumn("share", F.pmod(F.xxhash64("seq"), F.lit(1024)))
+    return shares.groupBy("share").applyInPandasWithState(
         route, "seq bigint, id string, ts bigint, vc int, route string", "unused int", "append",
         GroupStateTimeout.NoTimeout,
     )

@@ -78,13 +78,13 @@ def count_with_corrections(out: str, size_ms: int, hold_ms: int):
 
     A window accepts readings, which correct its count, until an earlier
     batch has seen a reading ``hold_ms`` past the window's end. The largest
-    time seen is written with each batch, so a replay judges as before.
+    time seen so far is written with each batch for the next one to read, so
+    a replay judges as before.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marks = files.read_batches(spark, f"{out}/marks", "max_ts bigint").where(F.col("batch_id") < batch_id)
-        seen = marks.agg(F.max("max_ts")).first()[0]
+        seen = files.read_batch(spark, f"{out}/marks", batch_id - 1, "max_ts bigint").agg(F.max("max_ts")).first()[0]
         start = floor_to("ts", size_ms)
         late = F.lit(False) if seen is None else F.lit(seen) >= start + F.lit(size_ms + hold_ms)
         rows = batch.select("seq", "id", "ts", "vc", start.alias("start"), late.alias("is_late")).persist()
@@ -94,7 +94,8 @@ def count_with_corrections(out: str, size_ms: int, hold_ms: int):
             )
             files.write_batch(counts, f"{out}/counts", batch_id)
             files.write_batch(rows.where("is_late").select("seq", "id", "ts", "vc"), f"{out}/late", batch_id)
-            files.write_batch(rows.agg(F.max("ts").alias("max_ts")), f"{out}/marks", batch_id)
+            newest = F.greatest(F.max("ts"), F.lit(seen).cast("bigint"))
+            files.write_batch(rows.agg(newest.alias("max_ts")), f"{out}/marks", batch_id)
         finally:
             rows.unpersist()
 
