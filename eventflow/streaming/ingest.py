@@ -12,6 +12,7 @@ once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventflow.sinks import files
 from eventflow.sources import feed as FD
@@ -20,21 +21,19 @@ from eventflow.streaming.runner import run_available
 
 
 def kafka_feed(spark: SparkSession, servers: str, topics: str, starting: str = "earliest") -> DataFrame:
-    """The feed from Kafka in the raw-feed shape (needs the spark-sql-kafka package).
-
-    The message value is the payload; the Kafka partition and offset give
-    the feed position.
-    """
-    from pyspark.sql import functions as F
-
-    raw = (
+    """The feed from Kafka in the raw-feed shape (needs the spark-sql-kafka package)."""
+    return feed_columns(
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topics)
         .option("startingOffsets", starting)
         .load()
     )
-    return raw.select(
+
+
+def feed_columns(records: DataFrame) -> DataFrame:
+    """Kafka's columns in the raw-feed shape: the value is the payload, partition and offset give the feed position."""
+    return records.select(
         F.col("topic"),
         F.col("partition").alias("feed_partition"),
         F.col("offset").alias("feed_offset"),
