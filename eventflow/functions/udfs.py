@@ -8,6 +8,8 @@ per row, and each keeps the work partitioned by Spark.
   (a pandas UDF over column batches);
 * zero or more rows per row -> ``explode`` of a column holding an array,
   or ``vectorized`` returning arrays;
+* rows from a whole partitioned, ordered table -> a table function, as
+  :class:`eventflow.operators.segments.BandWalk`;
 * per-task set-up and tear-down around a row mapper -> ``map_with_resource``;
 * a custom fold per group -> ``fold_groups`` (a grouped-aggregate pandas UDF);
 * per-key sequential logic with state -> :func:`eventflow.operators.walk.ordered_walk`

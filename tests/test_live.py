@@ -119,7 +119,7 @@ def test_unmatched_payments_are_reported_when_their_time_ends(spark, name):
     folder, add = _split(["order_events", "receipts"], src, ["event_time"])
     out = tempfile.mkdtemp(prefix="unmatched-")
     con = duck(src)
-    everything = {tuple(r) for r in rows_of_duck(con, streams.LIVE_UNMATCHED_PAYMENTS_SQL)[1]}
+    everything = {tuple(r) for r in rows_of_duck(con, streams.NEVER_MATCHED_SQL)[1]}
     for i in range(3):
         add(i)
         found = rows_of_spark(streams.live_unmatched_payments(spark, folder, out))
