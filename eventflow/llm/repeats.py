@@ -190,7 +190,7 @@ class Shared:
         batch has the group without the run, and any batch that has both.
         """
         at, group = self.find(runs.ids), self.find(runs.group)
-        speaks = self.lead[at] & (self.batches[group] > self.batches[at]) | np.isin(runs.group, mixed)
+        speaks = self.lead[at] & (self.batches[group] > self.batches[at]) | _among(mixed, runs.group)
         return self.again[group] & (speaks | ~self.again[at] & ~runs.settled)
 
 
@@ -198,6 +198,12 @@ def _join(arrays: list[np.ndarray]) -> np.ndarray:
     return np.concatenate(arrays) if arrays else np.empty(0, np.uint64)
 
 
+def _among(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values are in an array in ascending order."""
+    at = np.searchsorted(ordered, values)
+    return np.append(ordered, 0)[at] == values if len(ordered) else np.zeros(len(values), bool)
+
+
 def _mixed(runs: list[Runs]) -> np.ndarray:
     """Groups of which a batch has different runs."""
     group, ids = _join([r.group for r in runs]), _join([r.ids for r in runs])
