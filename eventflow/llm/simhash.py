@@ -158,7 +158,10 @@ def near_links(prints: DataFrame) -> DataFrame:
     near fingerprints gives links in proportion to its size.
     """
     ship_package(prints.sparkSession)
-    met = variants(prints.select("bits").distinct()).repartition("variant").sortWithinPartitions("variant")
+    # Fingerprints are few bytes and become many variants, so they are dealt over all tasks, however few bytes they are.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.select("bits").distinct().repartition(tasks, "bits")
+    met = variants(spread).repartition("variant").sortWithinPartitions("variant")
     return met.mapInArrow(_link_sorted, "a bigint, b bigint")
 
 
