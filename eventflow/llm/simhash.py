@@ -160,7 +160,7 @@ def near_links(prints: DataFrame) -> DataFrame:
     ship_package(prints.sparkSession)
     # Fingerprints are few bytes and become many variants, so they are dealt over all tasks, however few bytes they are.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = prints.select("bits").distinct().repartition(tasks, "bits")
+    spread = prints.select("bits").distinct().repartition(tasks)
     met = variants(spread).repartition("variant").sortWithinPartitions("variant")
     return met.mapInArrow(_link_sorted, "a bigint, b bigint")
 
