@@ -170,10 +170,9 @@ def hot_items_sliding_top3(
 ) -> DataFrame:
     """The k most viewed items per one-hour window sliding every five minutes.
 
-    Views are counted per (item, 5-minute pane); only items that can still
-    reach a window's top k are counted for that window (see
-    :func:`eventflow.operators.windows.sliding_top_k`), and the per-window
-    ranking keeps k rows per window.
+    Views are counted per (item, 5-minute pane), then per window in tasks of
+    bounded size (see :func:`eventflow.operators.windows.sliding_top_k`), and
+    the per-window ranking keeps k rows per window.
     """
     views = _log(spark, root).where(is_pv() & F.col("item_id").isNotNull()).select("item_id", "ts")
     return sliding_top_k(views, "item_id", "ts", size, slide, k)

@@ -5,6 +5,7 @@ of every window size used here.
 """
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -230,3 +231,15 @@ def test_sliding_top_k_counts_every_window(spark, odd):
     got = sliding_top_k(views, "item_id", "ts", 3600, 300, 3)
     rows = got.select(F.unix_seconds("window_start"), "item_rank", "item_id", "views").collect()
     assert sorted(map(tuple, rows)) == sorted(expected)
+
+
+def test_sliding_top_k_gets_more_tasks_for_more_rows(spark, monkeypatch):
+    from eventflow.operators import windows
+
+    monkeypatch.setattr(windows, "COPIES_PER_TASK", 1000)
+    views = spark.range(2000).selectExpr("id % 100 AS item_id", "id * 30 AS ts")
+    got = windows.sliding_top_k(views, "item_id", "ts", 3600, 300, 3)
+    # 2000 views in 12 windows each are 24 times 1000 rows.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(item_id#\d+L?, 24\)", plan)
+    assert got.where("item_rank = 1").count() == got.select("window_start").distinct().count() == 211
