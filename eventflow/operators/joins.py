@@ -97,7 +97,7 @@ def latest_control(
         F.col(control_value).cast("string").alias("_ctl"),
         *[F.lit(None).cast(t).alias(n) for n, t in data.select(*data_cols).dtypes],
     )
-    merged = with_order_bucket(d.unionByName(c), "_t", target_rows)
+    merged = with_order_bucket(d.unionByName(c), "_t", target_rows, keyed=False)
     out = running(merged, [], ["_t", "_rank", "_seq"], BUCKET, [Measure(name, "last", F.col("_ctl"))])
     return out.where(F.col("_rank") == 1).select(*data_cols, name)
 

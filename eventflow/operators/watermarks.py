@@ -30,7 +30,7 @@ def max_time_before(
     target_rows: int | None = None,
 ) -> DataFrame:
     """Add the largest ``time`` among rows strictly earlier in ``order`` (null for the first)."""
-    bucketed = with_order_bucket(df, order[0], target_rows)
+    bucketed = with_order_bucket(df, order[0], target_rows, keyed=False)
     return running(
         bucketed, [], list(order), BUCKET, [Measure(name, "max", F.col(time), exclusive=True)]
     ).drop(BUCKET)

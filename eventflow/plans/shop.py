@@ -51,9 +51,8 @@ def page_views_per_event(spark: SparkSession, root: str) -> DataFrame:
     """
     log = _log(spark, root).select("seq", "behavior")
     flagged = log.withColumn("_pv", F.when(is_pv(), 1).otherwise(0).cast("long"))
-    out = running(
-        flagged, [], ["seq"], number_bucket(flagged, "seq"), [Measure("pv_so_far", "sum", F.col("_pv"))]
-    )
+    bucket = number_bucket(flagged, "seq", keyed=False)
+    out = running(flagged, [], ["seq"], bucket, [Measure("pv_so_far", "sum", F.col("_pv"))])
     return out.select("seq", "pv_so_far")
 
 
@@ -89,9 +88,8 @@ def unique_visitors_running(spark: SparkSession, root: str) -> DataFrame:
         "seq", F.lit(0).alias("_kind"), F.lit(1).cast("long").alias("_first")
     )
     events = views.select("seq", F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("_first")).unionByName(firsts)
-    out = running(
-        events, [], ["seq", "_kind"], number_bucket(events, "seq"), [Measure("uv_so_far", "sum", F.col("_first"))]
-    )
+    bucket = number_bucket(events, "seq", keyed=False)
+    out = running(events, [], ["seq", "_kind"], bucket, [Measure("uv_so_far", "sum", F.col("_first"))])
     return out.where(F.col("_kind") == 1).select("seq", "uv_so_far")
 
 
