@@ -6,7 +6,13 @@ from eventflow.operators import scan, watermarks
 from eventflow.plans import lateness
 
 
-@pytest.mark.parametrize("job", [lateness.sliding_counts_with_lateness, lateness.watermark_bounded, lateness.watermark_monotonic, lateness.sensor_window_avg])
+JOBS = [
+    lateness.sliding_counts_with_lateness, lateness.watermark_bounded, lateness.watermark_monotonic,
+    lateness.sensor_window_avg,
+]
+
+
+@pytest.mark.parametrize("job", JOBS)
 def test_arrivals_of_all_sensors_are_dealt_over_tasks(spark, small, monkeypatch, job):
     dealt = []
 
