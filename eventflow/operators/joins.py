@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.operators.scan import BUCKET, Measure, running, with_order_bucket
+from eventflow.operators.scan import BUCKET, Measure, bucket_tasks, running, with_order_bucket
 
 
 def earliest_per_id(df: DataFrame, key: str, order: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -97,8 +97,12 @@ def latest_control(
         F.col(control_value).cast("string").alias("_ctl"),
         *[F.lit(None).cast(t).alias(n) for n, t in data.select(*data_cols).dtypes],
     )
-    merged = with_order_bucket(d.unionByName(c), "_t", target_rows, keyed=False)
-    out = running(merged, [], ["_t", "_rank", "_seq"], BUCKET, [Measure(name, "last", F.col("_ctl"))])
+    both = d.unionByName(c)
+    merged = with_order_bucket(both, "_t", target_rows, keyed=False)
+    out = running(
+        merged, [], ["_t", "_rank", "_seq"], BUCKET, [Measure(name, "last", F.col("_ctl"))],
+        bucket_tasks(both, target_rows),
+    )
     return out.where(F.col("_rank") == 1).select(*data_cols, name)
 
 

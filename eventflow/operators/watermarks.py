@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import floor_to
-from eventflow.operators.scan import BUCKET, Measure, running, with_order_bucket
+from eventflow.operators.scan import BUCKET, Measure, bucket_tasks, running, with_order_bucket
 
 
 def max_time_before(
@@ -32,7 +32,8 @@ def max_time_before(
     """Add the largest ``time`` among rows strictly earlier in ``order`` (null for the first)."""
     bucketed = with_order_bucket(df, order[0], target_rows, keyed=False)
     return running(
-        bucketed, [], list(order), BUCKET, [Measure(name, "max", F.col(time), exclusive=True)]
+        bucketed, [], list(order), BUCKET, [Measure(name, "max", F.col(time), exclusive=True)],
+        bucket_tasks(df, target_rows),
     ).drop(BUCKET)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.time import hour_window_of_seconds, utc_day_of_seconds
 from eventflow.operators.counts import approx_distinct_count, count_rows, distinct_count
-from eventflow.operators.scan import Measure, number_bucket, running
+from eventflow.operators.scan import Measure, bucket_tasks, number_bucket, running
 from eventflow.operators.windows import sliding_top_k
 from eventflow.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def page_views_per_event(spark: SparkSession, root: str) -> DataFrame:
     log = _log(spark, root).select("seq", "behavior")
     flagged = log.withColumn("_pv", F.when(is_pv(), 1).otherwise(0).cast("long"))
     bucket = number_bucket(flagged, "seq", keyed=False)
-    out = running(flagged, [], ["seq"], bucket, [Measure("pv_so_far", "sum", F.col("_pv"))])
+    out = running(flagged, [], ["seq"], bucket, [Measure("pv_so_far", "sum", F.col("_pv"))], bucket_tasks(log))
     return out.select("seq", "pv_so_far")
 
 
@@ -89,7 +89,8 @@ def unique_visitors_running(spark: SparkSession, root: str) -> DataFrame:
     )
     events = views.select("seq", F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("_first")).unionByName(firsts)
     bucket = number_bucket(events, "seq", keyed=False)
-    out = running(events, [], ["seq", "_kind"], bucket, [Measure("uv_so_far", "sum", F.col("_first"))])
+    tasks = bucket_tasks(_log(spark, root))
+    out = running(events, [], ["seq", "_kind"], bucket, [Measure("uv_so_far", "sum", F.col("_first"))], tasks)
     return out.where(F.col("_kind") == 1).select("seq", "uv_so_far")
 
 
