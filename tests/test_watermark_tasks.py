@@ -43,3 +43,17 @@ def test_a_task_counts_one_range_of_page_views(spark, small, monkeypatch):
     monkeypatch.setattr(scan, "KEYLESS_TARGET_ROWS", 100)
     sizes = rows_per_task(shop.page_views_per_event(spark, small))
     assert len(sizes) > 10 and max(sizes) <= 100
+
+
+@pytest.mark.parametrize("job", [lateness.watermark_monotonic])
+def test_a_job_replays_one_range_of_arrivals_per_task(spark, small, monkeypatch, job):
+    replayed = []
+
+    def running(*args):
+        replayed.append(scan.running(*args))
+        return replayed[0]
+
+    monkeypatch.setattr(scan, "KEYLESS_TARGET_ROWS", 100)
+    monkeypatch.setattr(watermarks, "running", running)
+    job(spark, small)
+    assert max(rows_per_task(replayed[0])) <= 110
