@@ -45,7 +45,7 @@ def test_a_task_counts_one_range_of_page_views(spark, small, monkeypatch):
     assert len(sizes) > 10 and max(sizes) <= 100
 
 
-@pytest.mark.parametrize("job", [lateness.watermark_monotonic])
+@pytest.mark.parametrize("job", [lateness.watermark_monotonic, lateness.sensor_window_avg])
 def test_a_job_replays_one_range_of_arrivals_per_task(spark, small, monkeypatch, job):
     replayed = []
 
