@@ -35,32 +35,38 @@ class WordTokens:
     ids of a text are those of its words in order, and frequent words are
     tokenised once instead of once per use. With ``marks``, a word and the
     marks at its end are remembered apart, and ASCII words in lower case.
+
+    Words are kept as UTF-8: ``bytes.split`` cuts at exactly the white space
+    that ends a ``WORD`` and is faster than the expression.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], marks: str = "", limit: int = CACHED_WORDS):
         self.encode = encode
-        self.marks = marks
+        self.marks = marks.encode()
         self.limit = limit
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def _parts(self, word: str) -> tuple[str, ...]:
+    def _parts(self, word: bytes) -> tuple[bytes, ...]:
         stem = word.rstrip(self.marks)
-        if not self.marks or not stem or not stem[-1].isalnum():
+        if not self.marks or not stem:
+            return (word,)
+        plain = stem.isascii()
+        if not (stem[-1:] if plain else stem.decode()[-1]).isalnum():
             return (word,)
-        small = stem.lower() if stem.isascii() else stem
+        small = stem.lower() if plain else stem
         return (small, word[len(stem) :]) if len(stem) < len(word) else (small,)
 
-    def _learn(self, words: Iterable[str]) -> None:
+    def _learn(self, words: Iterable[bytes]) -> None:
         parts = {word: self._parts(word) for word in words}
         new = list({part for own in parts.values() for part in own if part not in self.known})
-        for part, ids in zip(new, self.encode(new), strict=True):
+        for part, ids in zip(new, self.encode([part.decode() for part in new]), strict=True):
             self.known[part] = array("I", ids).tobytes()
         for word, own in parts.items():
             self.known[word] = b"".join([self.known[part] for part in own])
 
     def ids(self, text: str) -> bytes:
         """The text's ids as unsigned 32-bit integers in the machine's order, which is little-endian on all that Spark runs on."""
-        words = WORD.findall(text)
+        words = text.encode().split()
         try:
             return b"".join([self.known[word] for word in words])
         except KeyError:

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from eventflow.llm.packing import pack_pieces, pack_texts, place_table, plan_sequences
-from eventflow.llm.text import WORD_VOCABULARY
+from eventflow.llm.text import WORD, WORD_VOCABULARY, WordTokens
 from eventflow.sources.tables import read_table
 
 
@@ -84,5 +84,14 @@ def test_texts_are_tokenised_whole(spark, odd):
     assert check_sequences(found, 4096) <= 1.01 * sum(r.length for r in found) / 4096 + 1
 
 
+def test_only_six_ascii_characters_end_a_word():
+    """The others of Unicode's white space stay inside words."""
+    met = []
+    tokens = WordTokens(lambda words: met.extend(words) or [[len(w)] for w in words])
+    text = "a\tb\nc\x0bd\x0ce\rf  g\x1ch\x1fi\x85j\xa0k\u2003l\u3000m "
+    assert np.frombuffer(tokens.ids(text), "<u4").tolist() == [len(w) for w in WORD.findall(text)]
+    assert sorted(met) == sorted(WORD.findall(text))
+
+
 def test_no_rows(spark):
     assert pack_texts(spark.createDataFrame([], "doc_id int, text string, length int")).count() == 0
