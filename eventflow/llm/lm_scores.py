@@ -104,27 +104,32 @@ def _parts(batch: pa.RecordBatch, ids: str) -> Iterator[tuple[pa.RecordBatch, in
         start = end
 
 
-def fit_models(df: DataFrame, target: Column, ids: str = "ids") -> Models:
+def fit_models(df: DataFrame, target: Column | str, ids: str = "ids", packed: bool = False) -> Models:
     """Count token pairs over all texts, and over those where ``target`` holds.
 
     Tasks add up their own counts before these meet. Null ``ids`` are no
     tokens and a null ``target`` is false. A token's first-of-a-pair count is
     taken as its own count, so a text's last token is counted too.
+
+    With ``packed``, ``df`` holds packed batches, and ``target`` names a column
+    of their rows. The function that counts also unpacks them: with two
+    functions in a task, an executor would need twice as many Python workers.
     """
     ship_package(df.sparkSession)
+    ids_column, target_column = (ids, target) if packed else ("ids", "target")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, _ in _parts(batch, "ids"):
-                pairs, sizes = _token_pairs(part.column("ids"))
+        for batch in unpack_batches(batches) if packed else batches:
+            for part, _ in _parts(batch, ids_column):
+                pairs, sizes = _token_pairs(part.column(ids_column))
                 found, total = np.unique(pairs, return_counts=True)
-                wanted = np.repeat(part.column("target").to_numpy(zero_copy_only=False), sizes)
+                wanted = np.repeat(part.column(target_column).fill_null(False).to_numpy(zero_copy_only=False), sizes)
                 own, times = np.unique(pairs[wanted], return_counts=True)
                 among = np.zeros_like(total)
                 among[np.searchsorted(found, own)] = times
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (found, among, total)], names=["pair", "target", "background"])
 
-    rows = df.select(F.col(ids).alias("ids"), F.coalesce(target, F.lit(False)).alias("target"))
+    rows = df.select("rows") if packed else df.select(F.col(ids).alias("ids"), F.coalesce(target, F.lit(False)).alias("target"))
     counts = rows.mapInArrow(count, "pair bigint, target bigint, background bigint").groupBy("pair")
     pairs = materialize(counts.agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
     # Every token is the second of one pair; the mark before texts is the first of one pair a text.
@@ -161,15 +166,11 @@ def _unpack(rows: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(rows.as_buffer()).read_all()
 
 
-def unpack_batches(packed: DataFrame, schema: T.StructType) -> DataFrame:
-    """The rows of packed batches."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in batch.column(0):
-                yield from _unpack(rows).to_batches()
-
-    return packed.select("rows").mapInArrow(unpack, schema)
+def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of packed batches, for functions that run in tasks."""
+    for batch in batches:
+        for rows in batch.column("rows"):
+            yield from _unpack(rows).to_batches()
 
 
 def _slots(pairs, slots: int):
@@ -263,5 +264,5 @@ def quality_likeness(spark: SparkSession, root: str) -> DataFrame:
     marked = documents.join(good.hint("merge"), "doc_id", "left")
     # Tokens are read three times; finding them costs more than keeping them.
     packed = pack_batches(marked)
-    models = fit_models(unpack_batches(packed, marked.schema), F.col("_good"))
+    models = fit_models(packed, "_good", packed=True)
     return score_batches(packed, marked.schema, models).select("doc_id", "scores.*")

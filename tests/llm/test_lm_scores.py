@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventflow.llm.lm_scores import PRIOR, TOKENS, fit_models, score_texts, token_ids
+from eventflow.llm import lm_scores
+from eventflow.llm.lm_scores import PRIOR, TOKENS, fit_models, pack_batches, score_texts, token_ids
 from eventflow.llm.text import word_tokens
 
 
@@ -77,3 +78,26 @@ def test_rare_pairs_share_no_counts(spark):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "ids binary, good boolean")
     assert score_texts(empty, fit_models(empty, F.col("good"))).count() == 0
+
+
+def test_packed_texts_give_the_same_models(spark):
+    rng = np.random.default_rng(4)
+    rows = [(rng.integers(0, 50, n).astype("<u2").tobytes(), good) for n, good in ((30, True), (0, True), (200, None), (90, False))]
+    frame = spark.createDataFrame([*rows, (None, True)], "tokens binary, good boolean")
+    plain = fit_models(frame, F.col("good"), "tokens")
+    packed = fit_models(pack_batches(frame, "tokens"), "good", "tokens", packed=True)
+    assert sorted(packed.pairs.collect()) == sorted(plain.pairs.collect())
+    assert packed.single.sum() > 0 and (packed.single == plain.single).all()
+
+
+def test_a_task_needs_one_python_worker(spark, small, monkeypatch):
+    """Workers that have tokenised keep their words, so more of them than tasks fill an executor's memory."""
+    plans = []
+
+    def materialize(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.checkpoint()
+
+    monkeypatch.setattr(lm_scores, "materialize", materialize)
+    lm_scores.quality_likeness(spark, small)
+    assert [plan.count("MapInArrow") for plan in plans] == [1, 1]
