op13_personal_data: search each text once per pattern

Symptom: Finding personal data took 951 CPU seconds per GB of documents, nearly all of it in regular expressions.
Evidence: Every pattern went over every text twice, once to split it and once to extract matches, and most patterns looked behind every character. On one core, 4,000 texts took 13.9 s, and 2.4 s after the change.
Fix: Patterns take a digit or capital first and look behind it only then, and only texts that can hold a match of a kind are split. Spans stay the same, also for null, empty and very long texts.
Effect: at 0.6 GB of input CPU 758 -> 296 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 59 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7273 -> 1662 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 162 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 416 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,7 +5,9 @@ split at the matches of a pattern; the lengths of the pieces and matches
 give the places of the spans, in characters.
 
 Patterns are written so that they never go over the same characters twice:
-runs are possessive (``++``) and begin only where a run begins.
+runs are possessive (``++``) and begin only where a run begins. Where they
+can, patterns take a rare character first and then look behind it, as
+looking behind every character of a text is what takes longest.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ class Pattern:
 
     ``score`` is the confidence in a match that passes ``check``; ``words``
     is a pattern of words that raise it by NEARBY if they stand before the
-    match. ``hint`` is a pattern without which no match can exist.
+    match. ``hint`` is a part of every match. ``trace`` is a pattern that is
+    found faster than ``pattern`` and in every match that passes ``check``.
     """
 
     kind: str
@@ -42,31 +45,38 @@ class Pattern:
     score: float = 1.0
     words: str = ""
     hint: str = ""
+    trace: str = ""
 
 
 NAME = "A-Za-z0-9._%+-"
+KEY = "0-9A-Za-z+/_-"
 #: Plain forms: every match that passes its check counts.
 PLAIN = (
-    Pattern("email", rf"(?:\G|(?<![{NAME}]))[{NAME}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "any", hint="@"),
-    Pattern("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "ip"),
-    Pattern("card", r"[0-9](?:[\x20-]?[0-9])++", "card"),
+    Pattern(
+        "email", rf"(?:\G|(?<![{NAME}]))[{NAME}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "any", hint="@",
+        trace=r"@[A-Za-z0-9-]++\.[A-Za-z0-9-]",
+    ),
+    Pattern("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", "ip"),
+    Pattern("card", r"[0-9](?<![0-9][\x20-]?[0-9])(?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])", "card"),
     Pattern("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "phone", hint="+"),
 )
 #: Further forms, found beside the plain ones.
 FURTHER = (
-    Pattern("card", r"(?<![0-9A-Za-z.])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?![0-9A-Za-z])", "card"),
+    Pattern("card", r"[0-9](?<![0-9A-Za-z.][0-9])[0-9]{3}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?![0-9A-Za-z])", "card"),
     Pattern(
-        "phone", r"(?<![0-9A-Za-z+.-])\(?0?[0-9]{2,4}\)?[\x20/-][0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9A-Za-z])", "phone", 0.2,
+        "phone", r"(?=[(0-9])(?<![0-9A-Za-z+.-])\(?0?[0-9]{2,4}\)?[\x20/-][0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9A-Za-z])", "phone", 0.2,
         r"phone|mobile|cell|call|tel|fax|telefon|handy|téléphone|teléfono|móvil",
     ),
-    Pattern("iban", r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]{4}){2,7}(?:\x20?[0-9A-Z]{1,3})?(?![0-9A-Za-z])", "iban"),
+    Pattern("iban", r"[A-Z](?<![0-9A-Za-z][A-Z])[A-Z][0-9]{2}(?:\x20?[0-9A-Z]{4}){2,7}(?:\x20?[0-9A-Z]{1,3})?(?![0-9A-Za-z])", "iban"),
     Pattern(
-        "national_id", r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])", "any", 0.2,
+        "national_id", r"[0-9](?<![0-9A-Za-z-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])", "any", 0.2,
         r"ssn|social\x20security|tax\x20id|national\x20id|steuernummer|nif|dni",
     ),
     Pattern(
-        "secret", r"(?<![0-9A-Za-z+/_-])[0-9A-Za-z+/_-]{20,}+", "mixed", 0.2,
+        "secret", rf"(?<![{KEY}])[{KEY}]{{20,}}+", "mixed", 0.2,
         r"token|secret|password|passwd|api[_\x20-]?key|private[_\x20-]?key|access[_\x20-]?key|bearer|passwort|contraseña",
+        # A digit among 20 such characters has 10 of them behind or before it.
+        trace=rf"[0-9](?:[{KEY}]{{10}}|(?<=[{KEY}]{{10}}[0-9]))",
     ),
 )
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "secret")
@@ -124,13 +134,16 @@ def sums_before(values: Column) -> Column:
 def _matches(text: Column, pattern: Pattern) -> Column:
     """All matches in order, as (before, match): the text since the last match, and the match.
 
-    The last pair holds the text after the last match, and no match.
+    The last pair holds the text after the last match, and no match. Texts
+    in which no match can pass its check have no pairs: most have none of a
+    kind, and are neither searched to the end twice nor copied.
     """
     found = F.regexp_extract_all(text, F.lit(pattern.pattern), F.lit(0))
     pairs = F.zip_with(F.split(text, pattern.pattern, -1), found, lambda before, match: F.struct(before.alias("before"), match.alias("match")))
-    if not pattern.hint:
-        return pairs
-    return F.when(F.contains(text, F.lit(pattern.hint)), pairs).otherwise(F.array().cast("array<struct<before:string,match:string>>"))
+    possible = text.rlike(pattern.trace or pattern.pattern)
+    if pattern.hint:
+        possible = F.contains(text, F.lit(pattern.hint)) & possible
+    return F.when(possible, pairs).otherwise(F.array().cast("array<struct<before:string,match:string>>"))
 
 
 def _spans(pairs: Column, befores: Column, pattern: Pattern) -> Column:

@@ -3,10 +3,11 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from eventflow.llm.personal_data import BLOCK, document_personal_data, find_personal_data, spans_text, sums_before
+from eventflow.llm.personal_data import BLOCK, FURTHER, PLAIN, _matches, document_personal_data, find_personal_data, spans_text, sums_before
 from eventflow.sources.tables import read_table
 
 #: The plain forms as one would write them without care for speed.
@@ -16,6 +17,14 @@ FORMS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: The further forms likewise.
+FURTHER_FORMS = (
+    r"(?<![0-9A-Za-z.])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?![0-9A-Za-z])",
+    r"(?<![0-9A-Za-z+.-])\(?0?[0-9]{2,4}\)?[\x20/-][0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9A-Za-z])",
+    r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]{4}){2,7}(?:\x20?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+    r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
+    r"(?<![0-9A-Za-z+/_-])[0-9A-Za-z+/_-]{20,}+",
+)
 
 
 def luhn(digits):
@@ -36,9 +45,9 @@ def by_hand(text):
     return ",".join(out)
 
 
-def found_in(spark, texts, part="plain"):
+def found_in(spark, texts, part="plain", **patterns):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, text string")
-    found = find_personal_data(frame).select("n", spans_text(F.col("personal")[part]).alias("s")).orderBy("n")
+    found = find_personal_data(frame, **patterns).select("n", spans_text(F.col("personal")[part]).alias("s")).orderBy("n")
     return [r.s for r in found.collect()]
 
 
@@ -72,6 +81,27 @@ def test_further_spans(spark):
     ]
 
 
+def test_further_spans_of_random_texts(spark):
+    """Quick forms and traces find what the plainly written forms find."""
+    rng = random.Random(8)
+    pieces = [
+        " ", " ", " ", "-", ".", "(", ")", "/", "+", "_", "\n", "é", "A", "x", "7", "030", "078-05-1120", "(030) 1234 5678", "030/1234567",
+        "4111 1111 1111 1111", "4111111111111111", "5500-0000-0000-0004", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "call",
+        "token ", "ssn ", "password=", "0123456789abcdef0123", "abcdefghijklmnopqrstuvwxyz", "1abcdefghij", "abcdefghij", "abcdefghi2", "4" * 12,
+    ]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(3000)] + [None, ""]
+    plainly = tuple(replace(p, pattern=form, trace="") for p, form in zip(FURTHER, FURTHER_FORMS, strict=True))
+    found = found_in(spark, texts, "spans")
+    assert found == found_in(spark, texts, "spans", further=plainly)
+    assert all(any(kind in s for s in found) for kind in ("card", "phone", "iban", "national_id", "secret"))
+
+
+def test_texts_without_matches_are_not_split(spark):
+    text = "Mail a@b or call 12+3, in 2024-01-15 or so, at 10.5.1"
+    pairs = [_matches(F.col("text"), p).alias(f"m{i}") for i, p in enumerate([*PLAIN, *FURTHER])]
+    assert list(spark.createDataFrame([(text,)], "text string").select(*pairs).first()) == [[]] * len(pairs)
+
+
 def test_sums_before(spark):
     sizes = [0, 1, 2, BLOCK - 1, BLOCK, BLOCK + 1, 3 * BLOCK + 7]
     rows = [(n, [(7 * i) % 11 for i in range(n)]) for n in sizes]
