@@ -2,7 +2,9 @@
 
 import os
 import tempfile
+from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from eventflow.plans import streams
 from eventflow.plans.sensors import LEVEL_GAP_SESSIONS_SQL, dedup_resent_readings
 from eventflow.streaming import live
+from eventflow.streaming.words import WindowTotals
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
@@ -153,3 +156,29 @@ def test_word_totals_of_closed_windows(spark, name):
         add(i)
         found = streams.live_word_totals(spark, folder, out)
     assert_same(found, streams.LIVE_WORD_TOTALS_SQL, src)
+
+
+def test_totals_ask_for_a_words_state_once():
+    class Total:
+        value, calls = None, []
+
+        def exists(self):
+            self.calls.append("exists")
+            return self.value is not None
+
+        def get(self):
+            self.calls.append("get")
+            return self.value
+
+        def update(self, value):
+            self.calls.append("update")
+            self.value = value
+
+    total, totals = Total(), WindowTotals()
+    totals.init(SimpleNamespace(getValueState=lambda name, schema: total))
+    part = lambda *windows: pd.DataFrame([("a", *w) for w in windows], columns=["word", "start_us", "n"])
+    first = pd.concat(totals.handleInputRows(("a",), iter([part((30, 1), (10, 2)), part((20, 4))]), None))
+    assert first.values.tolist() == [["a", 10, 2, 2], ["a", 20, 4, 6], ["a", 30, 1, 7]]
+    then = pd.concat(totals.handleInputRows(("a",), iter([part((40, 5))]), None))
+    assert then.values.tolist() == [["a", 40, 5, 12]] and total.value == (12,)
+    assert total.calls == ["get", "update"] * 2
